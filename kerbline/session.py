@@ -1,0 +1,47 @@
+"""Building a Spark session, and running independent Spark jobs on it side by side."""
+
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# No result depends on these settings; they make output readable and large joins even.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a Python call site for every expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings, overridden by ``settings``."""
+    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("kerbline").config(map=merged).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Call ``work`` on all items at once, so that their Spark jobs share the cluster.
+
+    Results keep the order of ``items``. An error is raised only after every call has ended.
+    """
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
+    return [call.result() for call in calls]

@@ -1,0 +1,54 @@
+"""A streaming source that announces the files in a bucket.
+
+Spark's file source would never report a file whose name starts with an underscore. This module
+travels to Spark's Python workers by value.
+"""
+
+import hashlib
+from collections.abc import Iterator
+
+from pyarrow.fs import FileSystem
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.types import StructType
+
+from kerbline.schemas import BUCKET_FILE
+from kerbline.sources.file_tasks import list_files
+
+
+class BucketListing(DataSource):
+    """Emits a bucket's whole listing whenever it changes, so each file at least once.
+
+    Relying on neither name order nor modification times, it cannot miss a late or moved file.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "bucket_listing"
+
+    def schema(self) -> StructType:
+        return BUCKET_FILE
+
+    def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
+        return _ListingReader(self.options["uri"], self.options["prefixes"].split("\n"))
+
+
+class _ListingReader(SimpleDataSourceStreamReader):
+    def __init__(self, uri: str, prefixes: list[str]) -> None:
+        self._uri = uri
+        self._prefixes = prefixes
+
+    def initialOffset(self) -> dict:
+        return {"listing": ""}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        listing = self._listing()
+        end = {"listing": hashlib.sha256(repr(listing).encode()).hexdigest()}
+        return iter([] if end == start else listing), end
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        return iter(self._listing())
+
+    def _listing(self) -> list[tuple]:
+        files, root = FileSystem.from_uri(self._uri)
+        found = {tuple(file) for prefix in self._prefixes for file in list_files(files, root, prefix)}
+        return sorted(found)

@@ -1,0 +1,49 @@
+"""Folder operations on any file system that the Spark session can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, given as a path or URI, accessed with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(location)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The absolute, percent-encoded URI."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def contains(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
+    def names(self) -> list[str]:
+        """The names directly inside the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
+    def touch(self, name: str) -> None:
+        """Create an empty file inside the folder. It must not exist yet."""
+        self._files.create(self._new_path(self._path, name), False).close()
+
+
+class TemporaryFolder(Folder):
+    """A folder newly made under ``parent``, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent.rstrip('/')}/kerbline-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,0 +1,68 @@
+"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbline.sources.folder import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new location under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.location}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken in this block on leaving it; no DataFrame may outlive it."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    entered = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(entered)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table, and return a scan of that table.
+
+    This cuts the lineage without tying data to an executor. Unlike a checkpoint, the table can be
+    read column by column and tells the optimizer its true size.
+
+    Args:
+        reader: The session that the scan belongs to, if not that of ``rows``.
+    """
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    root = _shared_root(spark)
+    if root not in _application_folders:
+        _application_folders[root] = TemporaryFolder(spark, root)
+    return _application_folders[root]
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()
