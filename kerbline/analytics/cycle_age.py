@@ -7,9 +7,9 @@ from kerbline.functions.numbers import floor_div, total
 from kerbline.functions.times import DAY, elapsed_micros, period_no, shifted
 from kerbline.operators.asof import asof_join
 from kerbline.operators.joins import union_all
-from kerbline.operators.running import Frame, over_calendar
+from kerbline.operators.running import Frame, min_of, over_calendar
 from kerbline.plans.cycles import BY_START
-from kerbline.plans.holding import STINT, Stints
+from kerbline.plans.holding import STINT, innermost, numbered_cycles
 from kerbline.sources.scratch import materialize
 
 
@@ -19,16 +19,16 @@ def revenue_by_cycle_age(rides: DataFrame, deployments: DataFrame, pickups: Data
     ``cycles`` counts all closed cycles that reached that age. A ride counts in every cycle that
     holds it; rather than being repeated, it is weighted by its number of cycles of each age.
     """
-    stints = Stints(deployments, pickups)
+    cycles = numbered_cycles(deployments, pickups, stint_start=min_of("time_deployment", Frame.UP_TO))
     is_closed = F.isnotnull("time_pickup")
-    closed = stints.cycles.where(is_closed)
+    closed = cycles.where(is_closed)
 
     # Nearly every ride has one age in all of its cycles, and those are summed up straight away.
     age = _whole_days("time_deployment", "time_ride_start")
     has_one_age = age == _whole_days("stint_start", "time_ride_start")
     ride = F.struct(*STINT, "ride_id", "time_ride_start")
     held = materialize(
-        stints.innermost(rides)
+        innermost(rides, cycles)
         .where(is_closed)
         .groupBy(
             age.alias("age_days"),

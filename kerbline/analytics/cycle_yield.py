@@ -13,14 +13,24 @@ from kerbline.functions.times import HOUR, elapsed, elapsed_micros
 from kerbline.operators.joins import null_safe_join, union_all
 from kerbline.operators.ranking import top_per_group
 from kerbline.operators.running import Frame, count_of, min_of, over_calendar, sum_of
-from kerbline.plans.holding import CYCLE_BOUNDS, RIDE_BOUNDS, STINT, Stints
+from kerbline.plans.cycles import dated_cycles
+from kerbline.plans.holding import (
+    CYCLE_BOUNDS,
+    RIDE_BOUNDS,
+    STINT,
+    innermost,
+    numbered_cycles,
+    summarize_cycles,
+)
 from kerbline.plans.report import REPORT_ITEMS, best_ride_first
 
 
 def cycle_performance(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     """Every dated deployment with its length, rides, revenue, distance and wait for a ride."""
-    totals = Stints(deployments, pickups).summarize(
+    totals = summarize_cycles(
         rides,
+        deployments,
+        pickups,
         rides=count_of(Frame.FROM),
         revenue=sum_of("gross_amount", Frame.FROM),
         distance_km=sum_of(ride_km(), Frame.FROM),
@@ -41,18 +51,18 @@ def vehicle_utilization(rides: DataFrame, deployments: DataFrame, pickups: DataF
 
     Overlapping cycles, and the rides that they share, count once.
     """
-    stints = Stints(deployments, pickups)
+    cycles = dated_cycles(deployments, pickups)
     is_closed = F.isnotnull("time_pickup")
-    outermost = stints.cycles.where(is_closed & (F.col("position") == 1))
+    stints = cycles.where(is_closed).groupBy(*STINT).agg(F.max(_street_hours()).alias("street_hours"))
     duration = F.greatest(elapsed("time_ride_start", "time_ride_end", HOUR), F.lit(0.0))
     held = (
-        stints.innermost(rides)
+        innermost(rides, cycles)
         .where(is_closed)
         .groupBy("vehicle_id", "ride_id")
         .agg(F.first(duration).alias("ride_hours"), F.first("gross_amount").alias("revenue"))
     )
     return (
-        union_all([outermost.select("vehicle_id", _street_hours().alias("street_hours")), held])
+        union_all([stints, held])
         .groupBy("vehicle_id")
         .agg(
             total("street_hours").alias("street_hours"),
@@ -71,8 +81,10 @@ def deployment_spot_yield(rides: DataFrame, deployments: DataFrame, pickups: Dat
     Tasks record no position, so the spot is taken to be where the cycle's first ride starts.
     """
     spot = F.when(on_map("start_lat", "start_lng"), F.struct(*cell_of("start"))).alias("spot")
-    totals = Stints(deployments, pickups).summarize(
+    totals = summarize_cycles(
         rides,
+        deployments,
+        pickups,
         rides=count_of(Frame.FROM),
         revenue=sum_of("gross_amount", Frame.FROM),
         first_ride=min_of(F.struct("time_ride_start", "ride_id", spot), Frame.FROM),
@@ -95,8 +107,8 @@ def first_ride_survival(rides: DataFrame, deployments: DataFrame, pickups: DataF
 
     A cycle without rides is censored at its pickup or, if open, at the latest start of any ride.
     """
-    cycles = Stints(deployments, pickups).summarize(
-        rides, first_start=min_of("time_ride_start", Frame.FROM)
+    cycles = summarize_cycles(
+        rides, deployments, pickups, first_start=min_of("time_ride_start", Frame.FROM)
     )
     wait_end = F.coalesce("first_start", "time_pickup", latest_ride_start(rides))
     wait = F.greatest(elapsed_micros("time_deployment", wait_end), F.lit(0))
@@ -124,10 +136,10 @@ def top_rides_per_cycle(
     within blocks, and a cycle then chooses among the winners of its blocks. The usual stint of one
     cycle is one block, and a vehicle that is never picked up does not cost rides times cycles.
     """
-    stints = Stints(deployments, pickups)
+    cycles = numbered_cycles(deployments, pickups, stint_size=count_of(Frame.WHOLE))
     block = [*STINT, "block"]
     details = F.col("gross_amount").alias("revenue"), ride_km().alias("ride_distance")
-    entries = stints.innermost(rides.select(*RIDE_BOUNDS, *details)).select(
+    entries = innermost(rides.select(*RIDE_BOUNDS, *details), cycles).select(
         *STINT,
         F.explode(_blocks_tiling(F.col("position"))).alias("block"),
         "ride_id",
@@ -136,7 +148,7 @@ def top_rides_per_cycle(
         "ride_distance",
     )
     winners = top_per_group(entries, block, best_ride_first("revenue"), n, "block_rank")
-    memberships = stints.cycles.select(
+    memberships = cycles.select(
         *STINT,
         F.explode(_blocks_around(F.col("position"), F.col("stint_size"))).alias("block"),
         "deployment_task_id",

@@ -40,22 +40,25 @@ _ZONE_OFFSETS = {
     "pst": "-08",
 }
 
-# Applied in order, these bring each spelling (see the examples) to "year-month-day time zone".
+# Applied in order, these bring each spelling to "year|month|day time zone". No rule reads a date
+# with bars, so a date that one rule has rewritten is safe from the others.
 _REWRITES = (
+    (r"\|", "?"),
     (r"\A\s+|\s+\z", ""),
     (r"\s+", " "),
     (r"\Aepoch\z", "1970-01-01"),
     (rf"\A{_WEEKDAY},? ", ""),
-    (rf"\A{_MONTH} (\d\d?) (\d\d?:[\d:.]+) (\d{{4}})", "$4-$1-$2 $3"),  # Apr 1 13:05:00 2025
-    (rf"\A{_MONTH}{_GAP}(\d\d?){_GAP}{_YEAR}", "$3-$1-$2 "),  # April 1, 2025
-    (rf"\A(\d\d?){_GAP}{_MONTH}{_GAP}{_YEAR}(?!  | \z)", "$3-$2-$1 "),  # 01-Apr-25
-    (rf"\A(\d\d?)[-/.](\d\d?)[-/.]{_YEAR}", "$3-$1-$2 "),  # 4/1/2025, month first
-    (rf"\A(\d{{4}}){_GAP}(\d\d?|{_MONTH}){_GAP}(\d\d?)", "$1-$2-$4"),  # 2025/Apr/1
-    (r"\A(\d{4}|\d\d)(\d\d)(\d\d)(?!\d)", "$1-$2-$3"),  # 20250401
+    (rf"\A{_MONTH} (\d\d?) (\d\d?:[\d:.]+) (\d{{4}})", "$4|$1|$2 $3"),  # Apr 1 13:05:00 2025
+    (rf"\A{_MONTH}{_GAP}(\d\d?){_GAP}{_YEAR}", "$3|$1|$2"),  # April 1, 2025
+    (rf"\A(\d\d?){_GAP}{_MONTH}{_GAP}{_YEAR}", "$3|$2|$1"),  # 01-Apr-25
+    (rf"\A(\d{{4}}){_GAP}{_MONTH}{_GAP}(\d\d?)", "$1|$2|$3"),  # 2025-Apr-01
+    (rf"\A(\d\d?)[-/.](\d\d?)[-/.]{_YEAR}", "$3|$1|$2"),  # 4/1/2025
+    (r"\A(\d{4})[-/.](\d\d?)[-/.](\d\d?)", "$1|$2|$3"),  # 2025/4/1
+    (r"\A(\d{4}|\d\d)(\d\d)(\d\d)(?!\d)", "$1|$2|$3"),  # 20250401
     (r"(?<=[ T])(\d\d)(\d\d)(\d\d)(?!\d)", "$1:$2:$3"),  # 130500
 )
 _PARTS = (
-    r"\A(\d{4}|\d\d)-(\d\d?|[a-z]{3})[a-z]*-(\d\d?)(?!\d)"
+    r"\A(\d+)\|(\d+|[a-z]{3})[a-z]*\|(\d\d?)(?!\d)"
     r"(?:[ T,]+(\d\d?):(\d\d?)(?::(\d\d?(?:\.\d*)?))? ?([ap]m)?)?"
     r" *(?:([+-])(\d\d??):?(\d\d)?|([a-z]+(?:/[\w+-]+)*))?\z"
 )

@@ -1,16 +1,15 @@
 """Scoring every ride by how unlike the fleet's other rides it is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import cell_of, is_located, ride_km
+from kerbline.functions.geo import CELLS_PER_DEGREE, cell_of, is_located, ride_km
 from kerbline.functions.numbers import is_finite
 from kerbline.functions.times import utc_hour
 from kerbline.models.tariff import ride_minutes, with_expected_amount
 from kerbline.sources.scratch import materialize
 
 MEASURES = ("duration", "distance", "speed", "price")
-CATEGORIES = ("place", "hour")
 
 # Measures follow a Student t with this many degrees of freedom, so one wild value cannot swamp
 # the score. Its centre and width come from these quantiles, which outliers do not move.
@@ -19,7 +18,7 @@ _QUANTILES = (0.1, 0.5, 0.9)
 _WIDTHS_BETWEEN_QUANTILES = 3.07
 _MIN_WIDTH = 0.05
 
-# Categories rarer than one ride in this many all score alike, which bounds their broadcast.
+# Places rarer than one ride in this many all score alike, which bounds their broadcast.
 _RAREST = 200_000
 
 
@@ -42,8 +41,10 @@ def score_unusual_rides(rides: DataFrame) -> DataFrame:
         if_missing = F.log(F.lit((profile.rides + 1) / (profile[f"without_{name}"] + 1)))
         surprises[name] = F.coalesce(_measure_surprise(name, profile[name]), if_missing)
     scored = features
-    for name in CATEGORIES:
-        known = _category_surprises(features, name, profile.rides)
+    usage = {"place": _place_usage(features, profile.rides), "hour": features.groupBy("hour").count()}
+    for name, counts in usage.items():
+        surprise = F.log(counts.agg(F.max("count")).scalar() / F.col("count"))
+        known = counts.select(name, surprise.alias(f"{name}_surprise"))
         scored = scored.join(F.broadcast(known), name, "left")
         surprises[name] = F.coalesce(f"{name}_surprise", F.log(F.lit(_RAREST)))
 
@@ -64,9 +65,8 @@ def score_unusual_rides(rides: DataFrame) -> DataFrame:
 
 
 def _features(rides: DataFrame) -> DataFrame:
-    """Measures on a log scale, null where impossible, and categories, which are never null."""
-    has_start = is_located("start_lat", "start_lng")
-    km = F.when(has_start & is_located("end_lat", "end_lng"), ride_km())
+    """Measures on a log scale, null where impossible, and the place and hour, which never are."""
+    km = F.when(is_located("start_lat", "start_lng") & is_located("end_lat", "end_lng"), ride_km())
     minutes = F.when(ride_minutes() > 0, ride_minutes())
     amount = F.when(is_finite("gross_amount") & (F.col("gross_amount") >= 0), F.col("gross_amount"))
     return rides.select(
@@ -76,7 +76,7 @@ def _features(rides: DataFrame) -> DataFrame:
         F.log1p(km).alias("distance"),
         F.log1p(60 * km / minutes).alias("speed"),
         (F.log1p(amount) - F.log1p("estimated_amount")).alias("price"),
-        F.when(has_start, F.concat_ws(",", *cell_of("start"))).otherwise("").alias("place"),
+        F.struct(*cell_of("start")).alias("place"),
         F.coalesce(utc_hour("time_ride_start"), F.lit(-1)).alias("hour"),
     )
 
@@ -88,7 +88,14 @@ def _measure_surprise(name: str, quantiles: list[float] | None) -> Column:
     return F.log1p(deviation**2 / _DEGREES_OF_FREEDOM) * ((_DEGREES_OF_FREEDOM + 1) / 2)
 
 
-def _category_surprises(features: DataFrame, name: str, all_rides: int) -> DataFrame:
-    counts = features.groupBy(name).count().where(F.col("count") * _RAREST >= all_rides)
-    most = counts.agg(F.max("count")).scalar()
-    return counts.select(name, F.log(most / F.col("count")).alias(f"{name}_surprise"))
+def _place_usage(features: DataFrame, all_rides: int) -> DataFrame:
+    """The number of other rides that a ride finds in its cell, for cells where that is not tiny.
+
+    A cell also gets its part of the other rides in its square degree. That tells a quiet corner of
+    a town from a place where nobody else rides at all.
+    """
+    degrees = (F.floor(F.col("place")[axis] / CELLS_PER_DEGREE) for axis in ("cell_lat", "cell_lng"))
+    others_around = F.sum("count").over(Window.partitionBy(*degrees)) - 1
+    others = F.col("count") - 1 + others_around / CELLS_PER_DEGREE**2
+    usage = features.groupBy("place").count().withColumn("count", others)
+    return usage.where(F.col("count") * _RAREST >= all_rides)

@@ -12,7 +12,7 @@ from kerbline.functions.times import DAY, HOUR, elapsed
 from kerbline.operators.joins import union_all
 from kerbline.operators.running import Frame, count_of, max_of, running, sum_of
 from kerbline.operators.slices import Slices
-from kerbline.plans.holding import Stints
+from kerbline.plans.holding import summarize_cycles
 from kerbline.plans.report import REPORT_ITEMS
 from kerbline.sources.scratch import materialize
 
@@ -29,8 +29,7 @@ def predict_weak_cycles(
     the deployment's time and the vehicle's earlier events, which is all that a crew would know.
     """
     cycles = (
-        Stints(deployments, pickups)
-        .summarize(rides, rides=count_of(Frame.FROM))
+        summarize_cycles(rides, deployments, pickups, rides=count_of(Frame.FROM))
         .where(F.isnotnull("time_pickup"))
         .withColumn("is_weak", F.col("rides") < REPORT_ITEMS)
     )

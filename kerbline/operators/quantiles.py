@@ -14,6 +14,7 @@ def grouped_quantiles(
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
+    /,
     **totals: Callable[[str], Column],
 ) -> DataFrame:
     """One row per group, with quantiles of its non-null values, null if it has none.

@@ -9,6 +9,8 @@ The table is shuffled once, as it would be for a plain window.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -94,18 +96,20 @@ def max_of(value: ColumnOrName, frame: Frame) -> Aggregate:
 
 def nearest(value: ColumnOrName, frame: Frame) -> Aggregate:
     """The closest non-null value. Over ``Frame.BEFORE`` and ``AFTER`` this is lag and lead."""
+    if frame is Frame.WHOLE:
+        raise ValueError("The nearest value needs a frame with a direction")
     return Aggregate(as_column(value), frame, _last_value, F.coalesce, ordered=True)
 
 
 def running(
-    rows: DataFrame, slices: Slices, within: Sequence[str] = (), **aggregates: Aggregate
+    rows: DataFrame, slices: Slices, within: Sequence[str] = (), /, **aggregates: Aggregate
 ) -> DataFrame:
     """Add a column for each aggregate, over the groups and in the order that ``slices`` names.
 
     Args:
         rows: Read twice if a group is large; see ``Slices.settle``.
         slices: The grouping columns, the row order (ascending, nulls first) and the cuts.
-        within: Further grouping columns that subdivide each group.
+        within: Further grouping columns, which must divide each group into unbroken runs.
         aggregates: The new columns by name.
     """
     group = [*slices.keys, *within]
@@ -113,12 +117,8 @@ def running(
         results = {name: _over(each, group, slices.order) for name, each in aggregates.items()}
         return _with_results(rows, aggregates, results)
 
-    labelled = slices.label(rows)
-    carries = _carries(labelled, group, slices.order, aggregates)
-    # There is one carry per slice, unless subgroups multiply them; then Spark judges the size.
-    carried = null_safe_join(
-        labelled, carries if within else F.broadcast(carries), [*group, SLICE], "left"
-    )
+    carries = F.broadcast(_carries(_slice_totals(rows, slices, within, aggregates), group, aggregates))
+    carried = null_safe_join(slices.label(rows), carries, [*group, SLICE], "left")
     results = {
         name: each.merge(_over(each, [*group, SLICE], slices.order), F.col(_carry(name)))
         for name, each in aggregates.items()
@@ -134,16 +134,31 @@ def over_calendar(order: str, frame: Frame = Frame.UP_TO, group: Sequence[str] =
     return frame.window(group, [order])
 
 
-def _carries(
-    labelled: DataFrame, group: list[str], order: Sequence[str], aggregates: dict[str, Aggregate]
+def _slice_totals(
+    rows: DataFrame, slices: Slices, within: Sequence[str], aggregates: dict[str, Aggregate]
 ) -> DataFrame:
-    """For each slice of a large group, every aggregate over the other slices in its frame."""
-    place = F.struct(*order)
-    per_slice = (
-        labelled.where(F.isnotnull(SLICE))
-        .groupBy(*group, SLICE)
-        .agg(*(each.of_slice(place).alias(_carry(name)) for name, each in aggregates.items()))
-    )
+    """Every aggregate over each slice of the groups that have several: at most two rows a slice."""
+    group, place = [*slices.keys, *within], F.struct(*slices.order)
+
+    def totals_of(some_rows: DataFrame) -> DataFrame:
+        return (
+            slices.label(some_rows)
+            .where(F.isnotnull(SLICE))
+            .groupBy(*group, SLICE)
+            .agg(*(each.of_slice(place).alias(_carry(name)) for name, each in aggregates.items()))
+        )
+
+    if within:
+        # Only the first and the last run in a slice can reach beyond it.
+        reaches_beyond = F.count("*").over(Window.partitionBy(*group)) > 1
+        return totals_of(rows).withColumn("_reaches", reaches_beyond).where("_reaches").drop("_reaches")
+    # Leaving out rows without a value spares an as-of join a second scan of its left side.
+    has_value = reduce(or_, (each.value.isNotNull() for each in aggregates.values()))
+    return null_safe_join(slices.listed(), totals_of(rows.where(has_value)), [*group, SLICE], "left")
+
+
+def _carries(totals: DataFrame, group: list[str], aggregates: dict[str, Aggregate]) -> DataFrame:
+    """For each slice, every aggregate over those other slices of its group that its frame covers."""
 
     def other_slices(name: str, each: Aggregate) -> Column:
         def side(frame: Frame) -> Column:
@@ -153,7 +168,7 @@ def _carries(
             return each.merge(side(Frame.BEFORE), side(Frame.AFTER))
         return side(Frame.AFTER if each.frame.descending else Frame.BEFORE)
 
-    return per_slice.withColumns(
+    return totals.withColumns(
         {_carry(name): other_slices(name, each) for name, each in aggregates.items()}
     )
 

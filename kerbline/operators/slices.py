@@ -3,11 +3,12 @@
 Fleet data is skewed: many units report one default vehicle id, and a few QR codes get most of
 the requests. A window or join on such a key would leave one task with much of the table.
 ``Slices`` finds these keys in a sample and cuts their rows into ordered runs of similar size.
-All other keys stay in one slice, so they cost nothing extra.
+All other keys stay whole, and a table without large keys gets the plain window or join.
 
 The sample decides only where work runs. Any choice of cuts gives the same results.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,15 +21,20 @@ from kerbline.sources.scratch import materialize
 
 SLICE = "_slice"
 
-MIN_ROWS_SETTING = "spark.kerbline.minSliceRows"
-DEFAULT_MIN_ROWS = 50_000
+# Fixes the number of rows per slice. Unset, it is chosen for each table within the limits below.
+SLICE_ROWS_SETTING = "spark.kerbline.sliceRows"
+MIN_SLICE_ROWS = 10_000
+MAX_SLICE_ROWS = 1_000_000
+
+# A group is large, and gets cut, once it fills this many slices: normally one shuffle partition.
+SLICES_PER_PARTITION = 4
 
 # Slices grow rather than outnumber this, which bounds the sample and everything broadcast.
 MAX_CUTS = 65_536
 SAMPLES_PER_SLICE = 32
 
-# A table estimated below this many bytes per row of one slice is too small to be worth measuring.
-SMALL_TABLE_BYTES_PER_ROW = 256
+# A table this small fits one task anyway, so it is not even counted.
+SMALL_TABLE_BYTES = 12 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -55,28 +61,26 @@ class Slices:
         The result also suits any table derived from ``rows`` that keeps these columns, so
         measure the stored table rather than something expensive to compute.
         """
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        if _estimated_bytes(rows) <= min_rows * SMALL_TABLE_BYTES_PER_ROW:
+        places = rows.select(*keys, *order)
+        slice_rows = _rows_per_slice(places)
+        if slice_rows is None:
             return cls(keys, order)
-
-        slice_rows = max(min_rows, rows.count() // MAX_CUTS)
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         cuts = (
-            rows.select(*keys, *order)
-            .sample(stride / slice_rows, seed=0)
+            places.sample(stride / slice_rows, seed=0)
             .withColumn("_is_cut", position % stride == 0)
             .where("_is_cut")
             .limit(MAX_CUTS)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+            .where(F.array_size("_cuts") >= SLICES_PER_PARTITION)
         )
         found = cuts.toArrow()
         if not found.num_rows:
             return cls(keys, order)
         most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
-        return cls(keys, order, spark.createDataFrame(found, cuts.schema), most_cuts)
+        return cls(keys, order, rows.sparkSession.createDataFrame(found, cuts.schema), most_cuts)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``: the row's slice within a large group, from 0, and null in other groups."""
@@ -87,7 +91,13 @@ class Slices:
             further = found + (1 << bit)
             is_past = F.get("_cuts", further - 1) <= place
             labelled = labelled.withColumn(SLICE, F.when(is_past, further).otherwise(found))
-        return labelled.drop("_cuts")
+        # The optimizer stops at a generator. Otherwise a filter or join on the slice would have it
+        # substitute the steps into each other, which triples the expression with each step.
+        return labelled.select(*rows.columns, F.explode(F.array(found)).alias(SLICE))
+
+    def listed(self) -> DataFrame:
+        """One row for each slice of each large group."""
+        return self.cuts.select(*self.keys, _each_slice())
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left equi join on the keys, salted by slice for the large groups of ``rows``.
@@ -96,10 +106,7 @@ class Slices:
         """
         if self.cuts is None:
             return rows.join(lookup, list(self.keys), how)
-        last_slice = _or_first(F.array_size("_cuts"))
-        copies = self._with_cuts(lookup).select(
-            *lookup.columns, F.explode(F.sequence(F.lit(0), last_slice)).alias(SLICE)
-        )
+        copies = self._with_cuts(lookup).select(*lookup.columns, _each_slice())
         salted = self.label(rows).withColumn(SLICE, _or_first(F.col(SLICE)))
         return salted.join(copies, [*self.keys, SLICE], how).drop(SLICE)
 
@@ -111,10 +118,28 @@ class Slices:
         return null_safe_join(rows, F.broadcast(self.cuts), self.keys, "left")
 
 
-def _or_first(slice_no: Column) -> Column:
-    return F.coalesce(slice_no, F.lit(0))
+def _rows_per_slice(rows: DataFrame) -> int | None:
+    """The size that slices of this table should have; None if it is too small to need any."""
+    settings = rows.sparkSession.conf
+    fixed = int(settings.get(SLICE_ROWS_SETTING, "0"))
+    if not fixed and _estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+        return None
+    all_rows = rows.count()
+    share = all_rows / int(settings.get("spark.sql.shuffle.partitions")) / SLICES_PER_PARTITION
+    wanted = fixed or min(max(share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    if all_rows < wanted * SLICES_PER_PARTITION:
+        return None
+    return math.ceil(max(wanted, all_rows / MAX_CUTS))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which needs no job and is huge when the size is unknown."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _each_slice() -> Column:
+    return F.explode(F.sequence(F.lit(0), _or_first(F.array_size("_cuts")))).alias(SLICE)
+
+
+def _or_first(slice_no: Column) -> Column:
+    return F.coalesce(slice_no, F.lit(0))

@@ -61,26 +61,27 @@ def with_pickup_time(starts: DataFrame, pickups: DataFrame) -> DataFrame:
     return closed.drop("pickup_task_id")
 
 
-def with_pickup_ids(timed: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Repeat each cycle for all pickups that tie at its ``time_pickup``; open ones get null."""
+def with_pickup_ids(cycles: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Repeat cycles of ``deployments`` for all pickups that tie at their end; open ones get null."""
     # Giving open cycles a row to match makes the join inner, so that Spark may split either side.
-    no_pickup = timed.select("vehicle_id").distinct()
+    no_pickup = deployments.select("vehicle_id").distinct()
     ends = union_all([cycle_ends(pickups).dropna(), no_pickup])
-    return null_safe_join(timed, ends, ["vehicle_id", "time_pickup"], "inner")
+    return null_safe_join(cycles, ends, ["vehicle_id", "time_pickup"], "inner")
 
 
-def with_next_pickups(starts: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Pair each cycle start with all pickups that tie for next, or with nulls if there is none."""
-    return with_pickup_ids(with_pickup_time(starts, pickups), pickups)
-
-
-def with_codes(rows: DataFrame, pickups: DataFrame, deployments: DataFrame) -> DataFrame:
-    """Repeat rows about ``deployments`` for every code that their vehicle has ever carried.
+def with_codes(cycles: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Repeat cycles of ``deployments`` for every code that their vehicle has ever carried.
 
     Codes are read only at pickups, so a vehicle that was never picked up has just the null code.
     """
     slices = Slices.measure(cycle_starts(deployments), ["vehicle_id"], ["deployment_task_id"])
-    return slices.join(rows, vehicle_codes(pickups), "left").select(*rows.columns, "qr_code")
+    return slices.join(cycles, vehicle_codes(pickups), "left").select(*cycles.columns, "qr_code")
+
+
+def next_pickups(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Each deployment with all pickups that tie for next, or with nulls if there is none."""
+    timed = with_pickup_time(cycle_starts(deployments), pickups)
+    return with_pickup_ids(timed, deployments, pickups)
 
 
 def dated_cycles(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -90,8 +91,8 @@ def dated_cycles(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
 
 def deployment_cycles(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     """The cycle table: one row per deployment, next pickup and QR code of the vehicle."""
-    paired = with_next_pickups(cycle_starts(deployments), pickups)
-    return with_codes(paired, pickups, deployments).select(*CYCLE.fieldNames())
+    paired = next_pickups(deployments, pickups)
+    return with_codes(paired, deployments, pickups).select(*CYCLE.fieldNames())
 
 
 def latest_cycles_per_vehicle(deployments: DataFrame, pickups: DataFrame, n: int) -> DataFrame:
@@ -99,11 +100,12 @@ def latest_cycles_per_vehicle(deployments: DataFrame, pickups: DataFrame, n: int
 
     A code's ``n`` latest cycles are always among these, so reports need no others.
     """
-    starts = cycle_starts(deployments).where(F.isnotnull("vehicle_id"))
-    latest = top_per_group(starts, ["vehicle_id"], newest_first(), n, "recency")
-    paired = with_next_pickups(latest, pickups)
-    return paired.join(vehicle_codes(pickups), "vehicle_id", "left").select(
-        *CYCLE.fieldNames(), "recency"
+    timed = with_pickup_time(cycle_starts(deployments).where(F.isnotnull("vehicle_id")), pickups)
+    latest = top_per_group(timed, ["vehicle_id"], newest_first(), n, "recency")
+    return (
+        with_pickup_ids(latest, deployments, pickups)
+        .join(vehicle_codes(pickups), "vehicle_id", "left")
+        .select(*CYCLE.fieldNames(), "recency")
     )
 
 

@@ -42,77 +42,60 @@ def in_cycle() -> Column:
     return in_closed_cycle() | in_open_cycle()
 
 
-class Stints:
-    """A fleet's dated cycles arranged in stints, ready to be matched with rides.
+def numbered_cycles(deployments: DataFrame, pickups: DataFrame, **more: Aggregate) -> DataFrame:
+    """The dated cycles with their ``position``, and any ``more`` running aggregates of the stint."""
+    slices = _cycle_slices(deployments)
+    cycles = dated_cycles(deployments, pickups)
+    return slices.settle(_along_stints(cycles, slices, position=count_of(Frame.UP_TO), **more))
 
-    Attributes:
-        cycles: One row per deployment with a vehicle and time: its bounds, its ``position``, and
-            the ``stint_size`` and ``stint_start`` (number of cycles and first deployment time).
+
+def probe(rides: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Each ride beside the latest dated cycle begun by its start, and whether it ``is_held``.
+
+    A ride that does not end after its start gets a second row, for the latest cycle begun by its
+    end and before its start. Such a ride can lie in two stints, if it starts at the very instant
+    of a pickup. No stint is marked as holding the same ride twice.
     """
+    start, end, pickup = map(F.col, ("time_ride_start", "time_ride_end", "time_pickup"))
+    earlier = F.least(end, shifted(start, -1))
+    instants = F.when(end <= start, F.array(start, earlier)).otherwise(F.array(start))
+    found = asof_join(
+        rides.withColumn("_probe", F.explode(instants)),
+        cycles,
+        keys=["vehicle_id"],
+        left_on=("_probe", "ride_id"),
+        right_on=BY_START,
+    )
+    is_first_row = F.col("_probe") == start
+    is_for_first_row = pickup.isNull() | ((start < pickup) & (start <= end))
+    is_held = in_cycle() & (is_first_row == is_for_first_row)
+    return found.withColumn("is_held", is_held.eqNullSafe(True)).drop("_probe")
 
-    def __init__(self, deployments: DataFrame, pickups: DataFrame) -> None:
-        self._slices = Slices.measure(cycle_starts(deployments).dropna(), ["vehicle_id"], BY_START)
-        newest = F.struct(-F.unix_micros("time_deployment"), "deployment_task_id")
-        numbered = self.running(
-            dated_cycles(deployments, pickups),
-            position=count_of(Frame.UP_TO),
-            stint_size=count_of(Frame.WHOLE),
-            stint_start=min_of("time_deployment", Frame.UP_TO),
-            newest=min_of(newest, Frame.UP_TO),
-        )
-        # Of deployments resolved at the same instant, the smallest id stands for all.
-        leading = numbered.withColumn("leading_task_id", F.col("newest.deployment_task_id"))
-        self.cycles = self._slices.settle(leading.drop("newest"))
-
-    def running(self, cycle_rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
-        """Running aggregates along each stint, for a table with one row per cycle."""
-        return running(self._slices.settle(cycle_rows), self._slices, ["time_pickup"], **aggregates)
-
-    def latest_started(self, rows: DataFrame, on: tuple[str, str], strict: bool) -> DataFrame:
-        """Add the columns of the vehicle's latest cycle started by the time ``on`` names."""
-        return asof_join(
-            rows, self.cycles, keys=["vehicle_id"], left_on=on, right_on=BY_START, strict=strict
-        )
 
-    def probe(self, rides: DataFrame) -> DataFrame:
-        """Each ride beside the latest cycle started by the ride's start, and whether it ``is_held``.
-
-        A ride that does not end after its start gets a second row, for the latest cycle started
-        by its end and before its start. Such a ride can lie in two stints, if it starts at the
-        very instant of a pickup. No stint is marked as holding the same ride twice.
-        """
-        start, end, pickup = map(F.col, ("time_ride_start", "time_ride_end", "time_pickup"))
-        earlier = F.least(end, shifted(start, -1))
-        instants = F.when(end <= start, F.array(start, earlier)).otherwise(F.array(start))
-        probes = rides.withColumn("_probe", F.explode(instants))
-        found = self.latest_started(probes, ("_probe", "ride_id"), strict=False)
-
-        at_start = F.col("_probe") == start
-        is_stint_of_start = pickup.isNull() | ((start < pickup) & (start <= end))
-        is_held = in_cycle() & (at_start == is_stint_of_start)
-        return found.withColumn("is_held", is_held.eqNullSafe(True)).drop("_probe")
-
-    def innermost(self, rides: DataFrame) -> DataFrame:
-        """One row per ride and stint that holds it, with the last cycle there that does."""
-        usable = rides.dropna(subset=["vehicle_id", "time_ride_start"])
-        return self.probe(usable).where("is_held").drop("is_held")
-
-    def summarize(self, rides: DataFrame, /, **aggregates: Aggregate) -> DataFrame:
-        """One row per cycle, with aggregates over the rides that it holds.
-
-        Each ride is counted once, for its innermost cycle, and the totals are then accumulated
-        outwards along the stint. Aggregates must be sums, minima or maxima over ``Frame.FROM``.
-        """
-        values = rides.select(
-            *RIDE_BOUNDS, *(each.value.alias(name) for name, each in aggregates.items())
-        )
-        held = self.innermost(values).select(*CYCLE_BOUNDS, *aggregates)
-        own = (
-            union_all([held, self.cycles.select(*CYCLE_BOUNDS)])
-            .groupBy(*CYCLE_BOUNDS)
-            .agg(*(each.fold(F.col(name)).alias(name) for name, each in aggregates.items()))
-        )
-        return self.running(own, **{name: each.of(name) for name, each in aggregates.items()})
+def innermost(rides: DataFrame, cycles: DataFrame) -> DataFrame:
+    """One row per ride and stint that holds it, with the last dated cycle there that does."""
+    usable = rides.dropna(subset=["vehicle_id", "time_ride_start"])
+    return probe(usable, cycles).where("is_held").drop("is_held")
+
+
+def summarize_cycles(
+    rides: DataFrame, deployments: DataFrame, pickups: DataFrame, /, **aggregates: Aggregate
+) -> DataFrame:
+    """One row per dated cycle, with aggregates over the rides that it holds.
+
+    Each ride is counted once, for its innermost cycle, and the totals are then accumulated
+    outwards along the stint. Aggregates must be sums, minima or maxima over ``Frame.FROM``.
+    """
+    slices = _cycle_slices(deployments)
+    cycles = slices.settle(dated_cycles(deployments, pickups))
+    values = rides.select(*RIDE_BOUNDS, *(each.value.alias(name) for name, each in aggregates.items()))
+    own = (
+        union_all([innermost(values, cycles), cycles])
+        .groupBy(*CYCLE_BOUNDS)
+        .agg(*(each.fold(F.col(name)).alias(name) for name, each in aggregates.items()))
+    )
+    outwards = {name: each.of(name) for name, each in aggregates.items()}
+    return _along_stints(own, slices, **outwards)
 
 
 def spread(rows: DataFrame, first: Column, last: Column, cycles: DataFrame) -> DataFrame:
@@ -127,9 +110,9 @@ def spread(rows: DataFrame, first: Column, last: Column, cycles: DataFrame) -> D
 
 def rides_by_cycle(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     """One row per row of the cycle table and ride that it holds."""
-    stints = Stints(deployments, pickups)
-    cycle_rows = with_codes(with_pickup_ids(stints.cycles, pickups), pickups, deployments)
-    held = spread(stints.innermost(rides), F.lit(1), F.col("position"), cycle_rows)
+    cycles = numbered_cycles(deployments, pickups)
+    cycle_rows = with_codes(with_pickup_ids(cycles, deployments, pickups), deployments, pickups)
+    held = spread(innermost(rides, cycles), F.lit(1), F.col("position"), cycle_rows)
     return held.select(*CYCLE_KEY, *rides.columns)
 
 
@@ -142,12 +125,10 @@ def tag_rides(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> D
     def if_held(value: Column) -> Column:
         return F.when(F.col("is_held"), value)
 
-    cycle = F.struct(
-        "time_deployment", F.col("leading_task_id").alias("deployment_task_id"), "time_pickup"
-    )
+    newest = min_of(F.struct(-F.unix_micros("time_deployment"), "deployment_task_id"), Frame.UP_TO)
+    cycle = F.struct("time_deployment", "newest.deployment_task_id", "time_pickup")
     return (
-        Stints(deployments, pickups)
-        .probe(rides)
+        probe(rides, numbered_cycles(deployments, pickups, newest=newest))
         .groupBy("vehicle_id", "ride_id")
         .agg(
             F.first(F.struct(*rides.columns)).alias("ride"),
@@ -162,3 +143,11 @@ def tag_rides(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> D
             "holding_cycles",
         )
     )
+
+
+def _cycle_slices(deployments: DataFrame) -> Slices:
+    return Slices.measure(cycle_starts(deployments).dropna(), ["vehicle_id"], BY_START)
+
+
+def _along_stints(cycles: DataFrame, slices: Slices, /, **aggregates: Aggregate) -> DataFrame:
+    return running(slices.settle(cycles), slices, ["time_pickup"], **aggregates)

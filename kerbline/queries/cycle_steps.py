@@ -18,13 +18,13 @@ def next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment with every pickup that ties for first among its vehicle's later ones."""
     data = DataFolder(spark, data_dir)
-    return cycles.with_next_pickups(cycles.cycle_starts(data.deployments), data.pickups)
+    return cycles.next_pickups(data.deployments, data.pickups)
 
 
 def attach_qr_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment with every code that its vehicle has ever carried."""
     data = DataFolder(spark, data_dir)
-    return cycles.with_codes(cycles.cycle_starts(data.deployments), data.pickups, data.deployments)
+    return cycles.with_codes(cycles.cycle_starts(data.deployments), data.deployments, data.pickups)
 
 
 def project_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from kerbline.operators.slices import MIN_ROWS_SETTING
+from kerbline.operators.slices import SLICE_ROWS_SETTING
 from kerbline.session import build_session
 from tests.support.awkward_fleet import awkward_fleet
 from tests.support.tables import write_data_folder
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 def slicing_spark(spark):
     """A session that treats tiny tables as huge: it slices small groups and shuffles all joins."""
     session = spark.newSession()
-    session.conf.set(MIN_ROWS_SETTING, "5")
+    session.conf.set(SLICE_ROWS_SETTING, "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import duckdb
 import pyarrow as pa
 
+from kerbline.queries.catalog import sql_for
 from tests.support.tables import INPUT_SCHEMAS
 
 # Columns that hold JSON, and columns or JSON members that hold a number written as text.
@@ -37,6 +38,11 @@ def results_in_background(queries, spark, data_dir):
         pool.shutdown(cancel_futures=True)
 
 
+def assert_matches(frame, sql_name, data):
+    """The DataFrame holds what the named SQL statement gives on a ``DataFolder``."""
+    assert_same_table(frame.toArrow(), run_sql(sql_for(sql_name), data.root))
+
+
 def assert_same_table(actual, expected):
     """The same columns, types and rows, in any order. Doubles may differ by float error."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
