@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from kerbline.operators.components import smallest_connected
 from kerbline.operators.ranking import first_per_group
 from kerbline.operators.running import Frame, count_of, nearest, running, sum_of
-from kerbline.operators.slices import Slices
+from kerbline.operators.slices import Slices, balanced_join
 from kerbline.plans.cycles import cycle_starts, newest_first, vehicle_codes
-from kerbline.sources.scratch import materialize
+from kerbline.runtime.scratch import materialize
 
 
 def latest_code() -> Column:
-    """Aggregate: the code read at the latest dated pickup that has one; the greater id wins ties."""
+    """Aggregate: the code of the latest dated pickup that has one; the greater id wins ties."""
     is_reading = F.isnotnull("time_task_created") & F.isnotnull("qr_code")
     reading = F.struct("time_task_created", "task_id", "qr_code")
     return F.max(F.when(is_reading, reading))["qr_code"]
@@ -87,7 +87,7 @@ def identity_groups(pickups: DataFrame) -> DataFrame:
     pairs = materialize(vehicle_codes(pickups).where(F.isnotnull("vehicle_id")))
     coded = pairs.where(F.isnotnull("qr_code"))
     owners = coded.groupBy("qr_code").agg(F.min("vehicle_id").alias("owner"))
-    links = Slices.measure(coded, ["qr_code"], ["vehicle_id"]).join(coded, owners)
+    links = balanced_join(coded, owners, "qr_code", split_by=["vehicle_id"])
     roots = smallest_connected(links, "vehicle_id", "owner").withColumnRenamed("node", "vehicle_id")
 
     codes_owned = owners.groupBy(F.col("owner").alias("vehicle_id")).count()

@@ -49,7 +49,7 @@ def resolution_times(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
 
 
 def task_backlog(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Per task type and date, the tasks opened, closed and still open; inverted ones are skipped."""
+    """Per task type and date, the tasks opened, closed and still open, without inverted ones."""
 
     def event(time: str, opens: bool) -> Column:
         return F.struct(utc_date(time).alias("task_date"), F.lit(opens).alias("opens"))

@@ -10,7 +10,7 @@ from kerbline.operators.joins import union_all
 from kerbline.operators.running import Frame, min_of, over_calendar
 from kerbline.plans.cycles import BY_START
 from kerbline.plans.holding import STINT, innermost, numbered_cycles
-from kerbline.sources.scratch import materialize
+from kerbline.runtime.scratch import materialize
 
 
 def revenue_by_cycle_age(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def revenue_by_cycle_age(rides: DataFrame, deployments: DataFrame, pickups: Data
     ``cycles`` counts all closed cycles that reached that age. A ride counts in every cycle that
     holds it; rather than being repeated, it is weighted by its number of cycles of each age.
     """
-    cycles = numbered_cycles(deployments, pickups, stint_start=min_of("time_deployment", Frame.UP_TO))
+    earliest = min_of("time_deployment", Frame.UP_TO)
+    cycles = numbered_cycles(deployments, pickups, stint_start=earliest)
     is_closed = F.isnotnull("time_pickup")
     closed = cycles.where(is_closed)
 

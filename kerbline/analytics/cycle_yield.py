@@ -23,6 +23,7 @@ from kerbline.plans.holding import (
     summarize_cycles,
 )
 from kerbline.plans.report import REPORT_ITEMS, best_ride_first
+from kerbline.runtime.scratch import reusable
 
 
 def cycle_performance(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -51,9 +52,10 @@ def vehicle_utilization(rides: DataFrame, deployments: DataFrame, pickups: DataF
 
     Overlapping cycles, and the rides that they share, count once.
     """
-    cycles = dated_cycles(deployments, pickups)
+    cycles = reusable(dated_cycles(deployments, pickups))
     is_closed = F.isnotnull("time_pickup")
-    stints = cycles.where(is_closed).groupBy(*STINT).agg(F.max(_street_hours()).alias("street_hours"))
+    longest = F.max(_street_hours()).alias("street_hours")
+    stints = cycles.where(is_closed).groupBy(*STINT).agg(longest)
     duration = F.greatest(elapsed("time_ride_start", "time_ride_end", HOUR), F.lit(0.0))
     held = (
         innermost(rides, cycles)
@@ -75,7 +77,9 @@ def vehicle_utilization(rides: DataFrame, deployments: DataFrame, pickups: DataF
     )
 
 
-def deployment_spot_yield(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
+def deployment_spot_yield(
+    rides: DataFrame, deployments: DataFrame, pickups: DataFrame
+) -> DataFrame:
     """What closed cycles earn, by the map cell in which the vehicle was placed.
 
     Tasks record no position, so the spot is taken to be where the cycle's first ride starts.
@@ -162,7 +166,7 @@ def top_rides_per_cycle(
 
 
 def _blocks_tiling(position: Column) -> Column:
-    """The blocks that tile 1 to ``position``. Block b ends at b and is as long as b's lowest bit."""
+    """The blocks that tile 1 to ``position``. Block b ends at b; its length is b's lowest bit."""
     ends = F.transform(_powers_of_two(position), lambda width: position - position % width)
     return F.array_distinct(ends)
 

@@ -24,7 +24,7 @@ def latest_ride_start(rides: DataFrame) -> Column:
 
 
 def street_events(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
-    """The tasks that have a vehicle, at the ``event_time`` when they start or end its street time."""
+    """Tasks at the ``event_time`` when they start or end their vehicle's time on the street."""
 
     def events(tasks: DataFrame, feed: Feed) -> DataFrame:
         return tasks.select(

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import cell_of, on_map, ride_km
+from kerbline.functions.geo import CELL, cell_of, on_map, ride_km
 from kerbline.functions.numbers import total
 from kerbline.functions.times import MINUTE, elapsed, utc_date, utc_hour
 from kerbline.operators.components import smallest_connected
@@ -14,9 +14,7 @@ from kerbline.operators.joins import union_all
 from kerbline.operators.quantiles import grouped_quantiles
 from kerbline.operators.running import Frame, count_of, over_calendar, running, sum_of
 from kerbline.operators.slices import Slices
-from kerbline.sources.scratch import materialize
-
-CELL = ["cell_lat", "cell_lng"]
+from kerbline.runtime.scratch import materialize
 
 # Service areas are drawn on a finer grid than other maps: squares of about 200 metres.
 SQUARES_PER_DEGREE = 500

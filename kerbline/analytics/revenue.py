@@ -85,7 +85,7 @@ def top_vehicles_weekly(rides: DataFrame, pickups: DataFrame, n: int = 10) -> Da
 
 
 def vehicle_cohorts(rides: DataFrame, deployments: DataFrame) -> DataFrame:
-    """By week of first deployment and age in weeks: the vehicles still ridden, and their revenue."""
+    """Active vehicles, rides and revenue by week of first deployment and weeks since."""
     launches = (
         deployments.dropna(subset=["vehicle_id", "time_task_resolved"])
         .groupBy("vehicle_id")
@@ -104,7 +104,9 @@ def vehicle_cohorts(rides: DataFrame, deployments: DataFrame) -> DataFrame:
             F.sum("revenue").alias("revenue"),
         )
         .join(sizes, "cohort_week")
-        .select("cohort_week", "age_weeks", "cohort_vehicles", "active_vehicles", "rides", "revenue")
+        .select(
+            "cohort_week", "age_weeks", "cohort_vehicles", "active_vehicles", "rides", "revenue"
+        )
     )
 
 

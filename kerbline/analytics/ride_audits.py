@@ -62,7 +62,7 @@ def position_jumps(rides: DataFrame, pickups: DataFrame, min_km: float = 0.5) ->
     """Rides that start far from where the vehicle's previous ride ended, with no pickup between."""
     ride_events = rides.withColumnRenamed("time_ride_start", "time")
     # Pickups have no ride id, so they sort before rides at the same time.
-    pickup_events = pickups.select("vehicle_id", F.col("time_task_created").alias("time"), "task_id")
+    pickup_events = pickups.withColumnRenamed("time_task_created", "time")
     events = union_all([ride_events, pickup_events]).dropna(subset=["vehicle_id", "time"])
 
     is_ride = F.isnotnull("ride_id")

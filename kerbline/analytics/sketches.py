@@ -37,7 +37,7 @@ def active_between(activity: DataFrame, first: date, last: date) -> int:
 
 
 def trailing_active_vehicles(activity: DataFrame) -> DataFrame:
-    """From daily activity, the estimated vehicles ridden in the 1, 7 and 28 days up to each date."""
+    """From daily activity, the estimated vehicles ridden in the last 1, 7 and 28 days."""
     days_ago = F.col("days_ago")
     reach = F.explode(F.sequence(F.lit(0), F.lit(max(_TRAILING_DAYS) - 1)))
     estimates = (

@@ -9,8 +9,8 @@ from kerbline.functions.times import HOUR, elapsed, utc_date
 from kerbline.operators.joins import union_all
 from kerbline.operators.quantiles import grouped_quantiles
 from kerbline.plans.merging import winning_rows
+from kerbline.runtime.scratch import materialize
 from kerbline.schemas import CYCLE_KEY, NUMBER, TEXT, TIME, Feed, record
-from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import local_rows
 
 
@@ -82,7 +82,8 @@ def column_profile(table: DataFrame) -> DataFrame:
 
     copies = F.col("count")
     is_null = F.isnull("text") & F.isnull("time") & F.isnull("number")
-    is_text = F.col("column_name").isin([each.name for each in table.schema if each.dataType == TEXT])
+    text_columns = [each.name for each in table.schema if each.dataType == TEXT]
+    is_text = F.col("column_name").isin(text_columns)
     return (
         union_all([values, every_column])
         .groupBy("column_name")

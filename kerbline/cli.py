@@ -16,8 +16,8 @@ from kerbline.jobs.reports import export_reports, rebuild_reports, report_on
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.documents import report_document
 from kerbline.queries.catalog import all_queries
+from kerbline.runtime.session import build_session
 from kerbline.schemas import FEEDS
-from kerbline.session import build_session
 from kerbline.streaming.imports import import_arriving_files
 
 Options = argparse.Namespace
@@ -34,24 +34,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _import(options: Options) -> int:
     """Load CSV files into the base tables, up to each feed's first bad file."""
     feeds = [_FEEDS[name] for name in dict.fromkeys(options.feed or _FEEDS)]
-    return _announce(
-        import_feeds(_warehouse(options), options.bucket, feeds, _prefixes(options), options.dialect)
-    )
+    warehouse, prefixes = _warehouse(options), _prefixes(options)
+    return _announce(import_feeds(warehouse, options.bucket, feeds, prefixes, options.dialect))
 
 
 def _set_aside(options: Options) -> None:
     """Make later imports pass over the files that have a bad record, until they are repaired."""
-    warehouse = _warehouse(options)
+    warehouse, bucket = _warehouse(options), options.bucket
     for name, prefix in _prefixes(options).items():
-        files = set_aside_bad_files(warehouse, options.bucket, _FEEDS[name], prefix, options.dialect)
+        files = set_aside_bad_files(warehouse, bucket, _FEEDS[name], prefix, options.dialect)
         print(f"{name}: set aside {files} files")
 
 
 def _refresh(options: Options) -> int:
     """Run the whole chain: the three imports, the cycles, the reports and their export."""
-    return _announce(
-        refresh_from_files(_warehouse(options), options.bucket, _prefixes(options), options.dialect)
-    )
+    warehouse, prefixes = _warehouse(options), _prefixes(options)
+    return _announce(refresh_from_files(warehouse, options.bucket, prefixes, options.dialect))
 
 
 def _watch(options: Options) -> None:

@@ -1,5 +1,6 @@
 """A looser CSV dialect, for files that were written with a database's bulk loader in mind."""
 
+import string
 from collections.abc import Callable
 from functools import reduce
 
@@ -118,7 +119,7 @@ def _instant(parts: Column) -> Column:
     hour, minute = _number_or_zero(hour, "int"), _number_or_zero(minute, "int")
     second = _number_or_zero(second, "double")
     hour = F.when(half_day == "", hour).when(
-        hour <= 12, hour % 12 + F.when(F.lower(half_day) == "pm", 12).otherwise(0)
+        hour <= 12, hour % 12 + F.when(_lower(half_day) == "pm", 12).otherwise(0)
     )
     ends_day = (hour == 24) & (minute == 0) & (second == 0)
     minute_start = F.format_string(
@@ -134,9 +135,9 @@ def _instant(parts: Column) -> Column:
 
 def _iso_date(year: Column, month: Column, day: Column) -> Column:
     century = F.when(F.length(year) == 4, "").when(year < "70", "20").otherwise("19")
-    named = F.find_in_set(F.lower(month), F.lit(",".join(_MONTHS)))
-    month_no = F.coalesce(month.try_cast("int"), named)
-    return F.when(year != "0000", F.format_string("%s%s-%d-%s", century, year, month_no, day))
+    named = F.find_in_set(_lower(month), F.lit(",".join(_MONTHS)))
+    month_no = F.when(named > 0, named.cast("string")).otherwise(month)
+    return F.when(year != "0000", F.concat_ws("-", F.concat(century, year), month_no, day))
 
 
 def _zone_id(sign: Column, hours: Column, minutes: Column, name: Column) -> Column:
@@ -146,12 +147,17 @@ def _zone_id(sign: Column, hours: Column, minutes: Column, name: Column) -> Colu
         F.when(sign != "", offset)
         .when(name == "", "UTC")
         .when(name.contains("/"), name)
-        .otherwise(F.try_element_at(offsets, F.lower(name)))
+        .otherwise(F.try_element_at(offsets, _lower(name)))
     )
 
 
-def _number_or_zero(text: Column, data_type: str) -> Column:
-    return F.coalesce(text.try_cast(data_type), F.lit(0))
+def _number_or_zero(digits: Column, data_type: str) -> Column:
+    return F.concat(F.lit("0"), digits).cast(data_type)
+
+
+def _lower(word: Column) -> Column:
+    """ASCII lower case, which unlike ``lower`` does not first load Unicode's case tables."""
+    return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
 
 
 FREE_FORM = FreeFormDialect()

@@ -24,3 +24,20 @@ def is_finite(value: ColumnOrName) -> Column:
 def total(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def float_text(value: Column) -> Column:
+    """A double as Python spells it: ``0.0005``, ``12000000.0``, ``1e-05``, ``nan``, ``-inf``.
+
+    A cast gives the same digits, but switches to an exponent sooner and writes that differently.
+    """
+    text, size = value.cast("string"), F.abs(value)
+    written_out = text.cast("decimal(38, 21)").cast("string")
+    mantissa = F.regexp_replace(text, r"(\.0)?E.*", "")
+    exponent = F.substring_index(text, "E", -1).cast("int")
+    return (
+        F.when(F.isnan(value), "nan")
+        .when(~text.contains("E"), F.replace(text, F.lit("Infinity"), F.lit("inf")))
+        .when((size >= 1e-4) & (size < 1e16), F.regexp_replace(written_out, r"(?<=\d)0+$", ""))
+        .when(value.isNotNull(), F.format_string("%se%+03d", mantissa, exponent))
+    )

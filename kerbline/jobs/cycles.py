@@ -11,9 +11,9 @@ from kerbline.plans.cycles import deployment_cycles, latest_cycles_per_vehicle,
 from kerbline.plans.holding import tag_rides
 from kerbline.plans.merging import as_stored
 from kerbline.plans.report import REPORT_ITEMS
+from kerbline.runtime.scratch import materialize
+from kerbline.runtime.session import side_by_side
 from kerbline.schemas import RIDES
-from kerbline.session import side_by_side
-from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import IS_DELETED
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.runtime.folder import Folder
 from kerbline.schemas import (
     BUCKET_FILE,
     CYCLE,
@@ -49,11 +50,11 @@ class Warehouse:
         return base_table(self.spark, feed, self.path(feed.name))
 
     def read_rides(self) -> DataFrame:
-        return self.base(RIDES).read()
+        return self._read_input(RIDES)
 
     def read_tasks(self) -> tuple[DataFrame, DataFrame]:
         """The deployments and the pickups."""
-        return self.base(DEPLOYMENTS).read(), self.base(PICKUPS).read()
+        return self._read_input(DEPLOYMENTS), self._read_input(PICKUPS)
 
     @property
     def cycles(self) -> VersionedTable:
@@ -103,6 +104,12 @@ class Warehouse:
         path = f"{self.path('set_aside')}/{feed.name}"
         return InsertOnlyTable(self.spark, path, BUCKET_FILE, BUCKET_FILE.fieldNames())
 
+    def _read_input(self, feed: Feed) -> DataFrame:
+        # Taking a mistyped location for an empty table would empty everything derived from it.
+        if feed.name in self.locations and not Folder(self.spark, self.path(feed.name)).exists():
+            raise FileNotFoundError(f"There is no {feed.name} table at {self.path(feed.name)}")
+        return self.base(feed).read()
+
 
 def base_table(spark: SparkSession, feed: Feed, path: str) -> InsertOnlyTable:
     return InsertOnlyTable(spark, path, feed.stored_schema, [feed.key])

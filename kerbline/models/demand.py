@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.analytics.geography import CELL
-from kerbline.functions.geo import cell_of, on_map
+from kerbline.functions.geo import CELL, cell_of, on_map
 from kerbline.functions.times import utc_date
-from kerbline.sources.scratch import materialize
+from kerbline.runtime.scratch import materialize
 
 
 def forecast_cell_demand(

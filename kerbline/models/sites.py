@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import cell_of, is_located
+from kerbline.runtime.scratch import materialize
 from kerbline.schemas import INT, LONG, NUMBER, record
-from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import local_rows
 
 SITE = record(site_no=INT, site_lat=NUMBER, site_lng=NUMBER, rides=LONG)
@@ -56,7 +56,7 @@ def _sites_from_grid(starts: DataFrame, max_sites: int) -> list[Point]:
 
 
 def _assign(starts: DataFrame, sites: list[Point]) -> list[Row]:
-    """For each site that is nearest to some start: their number, mean offset and squared distance."""
+    """Per site, the number, mean offset and summed squared distance of its nearest starts."""
     if not sites:
         return []
     lat, lng = F.col("start_lat"), F.col("start_lng")

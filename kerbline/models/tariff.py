@@ -81,7 +81,8 @@ def _usable(rides: DataFrame) -> DataFrame:
 def _fitted_line() -> list[Column]:
     """Aggregates for the line of amount against minutes; null if all durations are equal."""
     covariance = F.covar_pop("minutes", "gross_amount")
-    slope = F.when(F.min("minutes") < F.max("minutes"), F.try_divide(covariance, F.var_pop("minutes")))
+    durations_differ = F.min("minutes") < F.max("minutes")
+    slope = F.when(durations_differ, F.try_divide(covariance, F.var_pop("minutes")))
     unexplained = F.greatest(F.var_pop("gross_amount") - slope * covariance, F.lit(0.0))
     return [
         F.count("*").alias("rides"),

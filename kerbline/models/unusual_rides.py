@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import CELLS_PER_DEGREE, cell_of, is_located, ride_km
+from kerbline.functions.geo import CELL, CELLS_PER_DEGREE, cell_of, is_located, ride_km
 from kerbline.functions.numbers import is_finite
 from kerbline.functions.times import utc_hour
 from kerbline.models.tariff import ride_minutes, with_expected_amount
-from kerbline.sources.scratch import materialize
+from kerbline.runtime.scratch import materialize
 
 MEASURES = ("duration", "distance", "speed", "price")
 
@@ -41,16 +41,17 @@ def score_unusual_rides(rides: DataFrame) -> DataFrame:
         if_missing = F.log(F.lit((profile.rides + 1) / (profile[f"without_{name}"] + 1)))
         surprises[name] = F.coalesce(_measure_surprise(name, profile[name]), if_missing)
     scored = features
-    usage = {"place": _place_usage(features, profile.rides), "hour": features.groupBy("hour").count()}
+    usage = {
+        "place": _place_usage(features, profile.rides),
+        "hour": features.groupBy("hour").count(),
+    }
     for name, counts in usage.items():
         surprise = F.log(counts.agg(F.max("count")).scalar() / F.col("count"))
         known = counts.select(name, surprise.alias(f"{name}_surprise"))
         scored = scored.join(F.broadcast(known), name, "left")
         surprises[name] = F.coalesce(f"{name}_surprise", F.log(F.lit(_RAREST)))
 
-    parts = scored.select(
-        "ride_id", "vehicle_id", *(each.alias(f"{name}_surprise") for name, each in surprises.items())
-    )
+    parts = scored.withColumns({f"{name}_surprise": each for name, each in surprises.items()})
     part = {name: F.col(f"{name}_surprise") for name in surprises}
     largest = F.greatest(
         *(F.struct(each.alias("size"), F.lit(name).alias("name")) for name, each in part.items())
@@ -94,7 +95,7 @@ def _place_usage(features: DataFrame, all_rides: int) -> DataFrame:
     A cell also gets its part of the other rides in its square degree. That tells a quiet corner of
     a town from a place where nobody else rides at all.
     """
-    degrees = (F.floor(F.col("place")[axis] / CELLS_PER_DEGREE) for axis in ("cell_lat", "cell_lng"))
+    degrees = (F.floor(F.col("place")[axis] / CELLS_PER_DEGREE) for axis in CELL)
     others_around = F.sum("count").over(Window.partitionBy(*degrees)) - 1
     others = F.col("count") - 1 + others_around / CELLS_PER_DEGREE**2
     usage = features.groupBy("place").count().withColumn("count", others)

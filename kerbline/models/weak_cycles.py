@@ -14,7 +14,7 @@ from kerbline.operators.running import Frame, count_of, max_of, running, sum_of
 from kerbline.operators.slices import Slices
 from kerbline.plans.holding import summarize_cycles
 from kerbline.plans.report import REPORT_ITEMS
-from kerbline.sources.scratch import materialize
+from kerbline.runtime.scratch import materialize
 
 # Turns on a vehicle's timeline. A cycle comes first, so it sees no event of its own instant.
 _CYCLE, _RIDE, _PICKUP = range(3)

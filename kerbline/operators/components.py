@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.slices import Slices
-from kerbline.sources.scratch import materialize
+from kerbline.runtime.scratch import materialize
 
 
 def smallest_connected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

@@ -25,7 +25,7 @@ def grouped_quantiles(
     Args:
         quantiles: Result columns and their q. Each is interpolated linearly at position
             q * (n - 1) of the sorted values, counting from 0.
-        totals: Other columns to reduce in the same pass, each with ``F.sum``, ``F.min`` or ``F.max``.
+        totals: Other columns to reduce in the same pass, by ``F.sum``, ``F.min`` or ``F.max``.
     """
     reduced = [fold(name).alias(name) for name, fold in totals.items()]
     slices = Slices.measure(rows, keys, [value])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import ColumnOrName
-from kerbline.sources.scratch import materialize
+from kerbline.runtime.scratch import materialize
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -24,7 +24,9 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= n)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """The first row of each group, whole: values of different rows are never mixed."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
@@ -37,8 +39,9 @@ def with_serial_numbers(rows: DataFrame, name: str, after: int = 0) -> DataFrame
     """
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_partition", F.shiftright("_place", _ROW_BITS))
+    sizes = placed.groupBy("_partition").count()
     rows_before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
-    offsets = placed.groupBy("_partition").count().select("_partition", rows_before.alias("_offset"))
+    offsets = sizes.select("_partition", rows_before.alias("_offset"))
     in_partition = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.join(F.broadcast(offsets), "_partition").select(
         *rows.columns, (F.col("_offset") + in_partition + (after + 1)).alias(name)

@@ -117,8 +117,8 @@ def running(
         results = {name: _over(each, group, slices.order) for name, each in aggregates.items()}
         return _with_results(rows, aggregates, results)
 
-    carries = F.broadcast(_carries(_slice_totals(rows, slices, within, aggregates), group, aggregates))
-    carried = null_safe_join(slices.label(rows), carries, [*group, SLICE], "left")
+    carries = _carries(_slice_totals(rows, slices, within, aggregates), group, aggregates)
+    carried = null_safe_join(slices.label(rows), F.broadcast(carries), [*group, SLICE], "left")
     results = {
         name: each.merge(_over(each, [*group, SLICE], slices.order), F.col(_carry(name)))
         for name, each in aggregates.items()
@@ -150,15 +150,16 @@ def _slice_totals(
 
     if within:
         # Only the first and the last run in a slice can reach beyond it.
-        reaches_beyond = F.count("*").over(Window.partitionBy(*group)) > 1
-        return totals_of(rows).withColumn("_reaches", reaches_beyond).where("_reaches").drop("_reaches")
+        is_split = F.count("*").over(Window.partitionBy(*group)) > 1
+        return totals_of(rows).withColumn("_split", is_split).where("_split").drop("_split")
     # Leaving out rows without a value spares an as-of join a second scan of its left side.
     has_value = reduce(or_, (each.value.isNotNull() for each in aggregates.values()))
-    return null_safe_join(slices.listed(), totals_of(rows.where(has_value)), [*group, SLICE], "left")
+    totals = totals_of(rows.where(has_value))
+    return null_safe_join(slices.listed(), totals, [*group, SLICE], "left")
 
 
 def _carries(totals: DataFrame, group: list[str], aggregates: dict[str, Aggregate]) -> DataFrame:
-    """For each slice, every aggregate over those other slices of its group that its frame covers."""
+    """For each slice, every aggregate over the group's other slices within its frame."""
 
     def other_slices(name: str, each: Aggregate) -> Column:
         def side(frame: Frame) -> Column:

@@ -8,7 +8,6 @@ All other keys stay whole, and a table without large keys gets the plain window
 The sample decides only where work runs. Any choice of cuts gives the same results.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import null_safe_join
-from kerbline.sources.scratch import materialize
+from kerbline.runtime.scratch import materialize
+from kerbline.runtime.sizes import fits_broadcast, is_tiny
 
 SLICE = "_slice"
 
@@ -33,8 +33,8 @@ SLICES_PER_PARTITION = 4
 MAX_CUTS = 65_536
 SAMPLES_PER_SLICE = 32
 
-# A table this small fits one task anyway, so it is not even counted.
-SMALL_TABLE_BYTES = 12 * 1024**2
+# A table this small is quickly done by one task anyway.
+SMALL_TABLE_ROWS = 160_000
 
 
 @dataclass(frozen=True)
@@ -118,23 +118,38 @@ class Slices:
         return null_safe_join(rows, F.broadcast(self.cuts), self.keys, "left")
 
 
+def balanced_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    split_by: Sequence[str],
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left equi join in which one key may have a large share of ``rows``.
+
+    A lookup within the session's broadcast limit is left for Spark to broadcast, so that ``rows``
+    are not shuffled at all. Beyond that limit, the large keys are salted.
+
+    Args:
+        split_by: Columns that tell a key's rows apart.
+        like: A table with much the same keys as ``rows`` that is cheaper to measure.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    return Slices.measure(rows if like is None else like, [key], split_by).join(rows, lookup, how)
+
+
 def _rows_per_slice(rows: DataFrame) -> int | None:
     """The size that slices of this table should have; None if it is too small to need any."""
     settings = rows.sparkSession.conf
-    fixed = int(settings.get(SLICE_ROWS_SETTING, "0"))
-    if not fixed and _estimated_bytes(rows) <= SMALL_TABLE_BYTES:
-        return None
-    all_rows = rows.count()
-    share = all_rows / int(settings.get("spark.sql.shuffle.partitions")) / SLICES_PER_PARTITION
-    wanted = fixed or min(max(share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    if all_rows < wanted * SLICES_PER_PARTITION:
+    if fixed := settings.get(SLICE_ROWS_SETTING, None):
+        return max(int(fixed), rows.count() // MAX_CUTS)
+    if is_tiny(rows) or (all_rows := rows.count()) <= SMALL_TABLE_ROWS:
         return None
-    return math.ceil(max(wanted, all_rows / MAX_CUTS))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which needs no job and is huge when the size is unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    share = all_rows // int(settings.get("spark.sql.shuffle.partitions")) // SLICES_PER_PARTITION
+    return max(min(share, MAX_SLICE_ROWS), MIN_SLICE_ROWS, all_rows // MAX_CUTS)
 
 
 def _each_slice() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbline.operators.asof import asof_join
 from kerbline.operators.joins import null_safe_join, union_all
 from kerbline.operators.ranking import top_per_group
-from kerbline.operators.slices import Slices
+from kerbline.operators.slices import balanced_join
 from kerbline.schemas import CYCLE
 
 # Time and id columns that order cycle starts and cycle ends.
@@ -42,9 +42,9 @@ def cycle_ends(pickups: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_codes(pickups: DataFrame) -> DataFrame:
-    """The distinct pairs of vehicle and QR code over all pickups; null counts as a value."""
-    return pickups.select("vehicle_id", "qr_code").distinct()
+def vehicle_codes(rows: DataFrame) -> DataFrame:
+    """The distinct pairs of vehicle and QR code in pickups or cycles; null counts as a value."""
+    return rows.select("vehicle_id", "qr_code").distinct()
 
 
 def with_pickup_time(starts: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def with_pickup_time(starts: DataFrame, pickups: DataFrame) -> DataFrame:
 
 
 def with_pickup_ids(cycles: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Repeat cycles of ``deployments`` for all pickups that tie at their end; open ones get null."""
+    """Repeat cycles of ``deployments`` for all pickups tied at their end; open ones get null."""
     # Giving open cycles a row to match makes the join inner, so that Spark may split either side.
     no_pickup = deployments.select("vehicle_id").distinct()
     ends = union_all([cycle_ends(pickups).dropna(), no_pickup])
@@ -74,8 +74,14 @@ def with_codes(cycles: DataFrame, deployments: DataFrame, pickups: DataFrame) ->
 
     Codes are read only at pickups, so a vehicle that was never picked up has just the null code.
     """
-    slices = Slices.measure(cycle_starts(deployments), ["vehicle_id"], ["deployment_task_id"])
-    return slices.join(cycles, vehicle_codes(pickups), "left").select(*cycles.columns, "qr_code")
+    return balanced_join(
+        cycles,
+        vehicle_codes(pickups),
+        "vehicle_id",
+        "left",
+        split_by=["deployment_task_id"],
+        like=cycle_starts(deployments),
+    ).select(*cycles.columns, "qr_code")
 
 
 def next_pickups(deployments: DataFrame, pickups: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.numbers import float_text
 from kerbline.functions.times import iso_instant
 from kerbline.plans.report import OK
 
@@ -17,8 +18,8 @@ def to_json(value: Column) -> Column:
 def client_ride(ride: Column) -> Column:
     """A ride record as clients see it: no id, and amounts, distances and times as text."""
     return F.struct(
-        ride["revenue"].cast("string").alias("revenue"),
-        ride["ride_distance"].cast("string").alias("ride_distance"),
+        float_text(ride["revenue"]).alias("revenue"),
+        float_text(ride["ride_distance"]).alias("ride_distance"),
         iso_instant(ride["time_ride_start"]).alias("time_ride_start"),
         iso_instant(ride["time_ride_end"]).alias("time_ride_end"),
         ride["start_point"].alias("start_point"),
@@ -36,7 +37,8 @@ def report_document() -> Column:
     def member(name: str, for_client: Callable[[Column], Column]) -> Column:
         return F.concat(F.lit(f'"{name}":'), to_json(F.transform(name, for_client)))
 
-    members = F.concat_ws(",", member("rides", client_ride), member("deployments", client_deployment))
+    rides, deployments = member("rides", client_ride), member("deployments", client_deployment)
+    members = F.concat_ws(",", rides, deployments)
     return F.when(F.col("status") == OK, F.concat(F.lit("{"), members, F.lit("}")))
 
 

@@ -20,6 +20,7 @@ from kerbline.operators.joins import null_safe_join, union_all
 from kerbline.operators.running import Aggregate, Frame, count_of, min_of, running
 from kerbline.operators.slices import Slices
 from kerbline.plans.cycles import BY_START, cycle_starts, dated_cycles, with_codes, with_pickup_ids
+from kerbline.runtime.scratch import reusable
 from kerbline.schemas import CYCLE_KEY
 
 STINT = ["vehicle_id", "time_pickup"]
@@ -43,10 +44,9 @@ def in_cycle() -> Column:
 
 
 def numbered_cycles(deployments: DataFrame, pickups: DataFrame, **more: Aggregate) -> DataFrame:
-    """The dated cycles with their ``position``, and any ``more`` running aggregates of the stint."""
-    slices = _cycle_slices(deployments)
+    """The dated cycles with their ``position``, and ``more`` running aggregates of the stint."""
     cycles = dated_cycles(deployments, pickups)
-    return slices.settle(_along_stints(cycles, slices, position=count_of(Frame.UP_TO), **more))
+    return reusable(_along_stints(cycles, deployments, position=count_of(Frame.UP_TO), **more))
 
 
 def probe(rides: DataFrame, cycles: DataFrame) -> DataFrame:
@@ -86,16 +86,15 @@ def summarize_cycles(
     Each ride is counted once, for its innermost cycle, and the totals are then accumulated
     outwards along the stint. Aggregates must be sums, minima or maxima over ``Frame.FROM``.
     """
-    slices = _cycle_slices(deployments)
-    cycles = slices.settle(dated_cycles(deployments, pickups))
-    values = rides.select(*RIDE_BOUNDS, *(each.value.alias(name) for name, each in aggregates.items()))
+    cycles = reusable(dated_cycles(deployments, pickups))
+    values = rides.withColumns({name: each.value for name, each in aggregates.items()})
     own = (
         union_all([innermost(values, cycles), cycles])
         .groupBy(*CYCLE_BOUNDS)
         .agg(*(each.fold(F.col(name)).alias(name) for name, each in aggregates.items()))
     )
     outwards = {name: each.of(name) for name, each in aggregates.items()}
-    return _along_stints(own, slices, **outwards)
+    return _along_stints(own, deployments, **outwards)
 
 
 def spread(rows: DataFrame, first: Column, last: Column, cycles: DataFrame) -> DataFrame:
@@ -145,9 +144,9 @@ def tag_rides(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> D
     )
 
 
-def _cycle_slices(deployments: DataFrame) -> Slices:
-    return Slices.measure(cycle_starts(deployments).dropna(), ["vehicle_id"], BY_START)
-
-
-def _along_stints(cycles: DataFrame, slices: Slices, /, **aggregates: Aggregate) -> DataFrame:
+def _along_stints(
+    cycles: DataFrame, deployments: DataFrame, /, **aggregates: Aggregate
+) -> DataFrame:
+    """Running aggregates along each stint, for a table with a row per cycle of ``deployments``."""
+    slices = Slices.measure(cycle_starts(deployments).dropna(), ["vehicle_id"], BY_START)
     return running(slices.settle(cycles), slices, ["time_pickup"], **aggregates)

@@ -11,7 +11,7 @@ from kerbline.functions.geo import ride_km
 from kerbline.functions.numbers import total
 from kerbline.operators.joins import union_all, unseen_rows
 from kerbline.operators.ranking import first_per_group
-from kerbline.operators.slices import Slices
+from kerbline.operators.slices import balanced_join
 from kerbline.schemas import ORIGIN, RIDES, Feed
 
 LOAD_ORDER = ORIGIN.fieldNames()
@@ -74,8 +74,7 @@ def ignored_corrections(incoming: DataFrame, stored: DataFrame, feed: Feed) -> D
         as_winner(winning_rows(incoming, stored, feed), "staged")
     )
     return (
-        Slices.measure(incoming, [feed.key], LOAD_ORDER)
-        .join(incoming, winners)
+        balanced_join(incoming, winners, feed.key, split_by=LOAD_ORDER)
         .select(
             F.lit(feed.name).alias("feed"),
             *LOAD_ORDER,

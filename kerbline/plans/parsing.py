@@ -15,8 +15,8 @@ from kerbline.functions.csv_dialect import STRICT, CsvDialect
 from kerbline.operators.joins import union_all
 from kerbline.operators.running import Frame, count_of, running, sum_of
 from kerbline.operators.slices import Slices
+from kerbline.runtime.scratch import materialize
 from kerbline.schemas import FEEDS, NUMBER, TEXT, TIME, Feed
-from kerbline.sources.scratch import materialize
 
 
 def is_data_record() -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import point, ride_km
 from kerbline.operators.ranking import top_per_group
-from kerbline.operators.slices import Slices
+from kerbline.operators.slices import balanced_join
 from kerbline.plans.cycles import newest_first
 from kerbline.plans.holding import CYCLE_BOUNDS, in_cycle
+from kerbline.runtime.scratch import materialize
 
 REPORT_ITEMS = 5
 
@@ -75,8 +76,8 @@ def current_rides(current: DataFrame, rides: DataFrame) -> DataFrame:
     ride therefore meets at most one cycle, however many codes its vehicle has carried.
     """
     rides = rides.dropna(subset=["vehicle_id", "time_ride_start"])
-    slices = Slices.measure(rides, ["vehicle_id"], ["ride_id"])
-    return slices.join(rides, current.select(*CYCLE_BOUNDS).distinct()).where(in_cycle())
+    bounds = current.select(*CYCLE_BOUNDS).distinct()
+    return balanced_join(rides, bounds, "vehicle_id", split_by=["ride_id"]).where(in_cycle())
 
 
 def top_rides(current: DataFrame, rides: DataFrame, n: int = REPORT_ITEMS) -> DataFrame:
@@ -93,27 +94,27 @@ def vehicle_reports(cycles: DataFrame, rides: DataFrame, n: int = REPORT_ITEMS)
     With fewer than ``n``, ``deployments`` fills the report up with the cycles before the latest,
     newest first and at most ``n - 1`` of them.
     """
-    recent = latest_cycles(cycles, n)
-    histories = recent.groupBy("qr_code").agg(
-        _list_of(deployment_record(), "recency").alias("history")
+    histories = materialize(
+        latest_cycles(cycles, n)
+        .groupBy("qr_code")
+        .agg(
+            F.min_by(F.struct(*CYCLE_BOUNDS), "recency").alias("current"),
+            _list_of(deployment_record(), "recency").alias("history"),
+        )
+        .select("qr_code", "current.*", "history")
     )
     ride_lists = (
-        top_rides(recent.where(F.col("recency") == 1), rides, n)
+        top_rides(histories, rides, n)
         .groupBy("deployment_task_id")
         .agg(_list_of(ride_record(), "time_ride_start", "revenue_rank").alias("rides"))
     )
-    current = F.col("history")[0]
-    is_dated = current["time_deployment"].isNotNull()
+    is_dated = F.isnotnull("time_deployment")
     room = n - list_size("rides")
-    return (
-        histories.withColumn("deployment_task_id", current["deployment_task_id"])
-        .join(ride_lists, "deployment_task_id", "left")
-        .select(
-            "qr_code",
-            F.when(is_dated, OK).otherwise(UNDATED).alias("status"),
-            "rides",
-            F.when(is_dated & (room > 0), F.slice("history", 2, room)).alias("deployments"),
-        )
+    return histories.join(ride_lists, "deployment_task_id", "left").select(
+        "qr_code",
+        F.when(is_dated, OK).otherwise(UNDATED).alias("status"),
+        "rides",
+        F.when(is_dated & (room > 0), F.slice("history", 2, room)).alias("deployments"),
     )
 
 

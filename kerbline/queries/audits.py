@@ -7,10 +7,10 @@ from kerbline.analytics import cycle_audits, ride_audits, table_audits
 from kerbline.operators.joins import union_all
 from kerbline.plans.cycles import deployment_cycles
 from kerbline.plans.merging import merged
+from kerbline.runtime.scratch import materialize
+from kerbline.runtime.session import side_by_side
 from kerbline.schemas import FEEDS, TASK_FEEDS, Feed
-from kerbline.session import side_by_side
 from kerbline.sources.data_folder import DataFolder
-from kerbline.sources.scratch import materialize
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The cycle rebuild one step at a time, for finding out why a cycle looks as it does."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbline.jobs.cycles import rebuild_cycles
 from kerbline.plans import cycles

@@ -77,4 +77,5 @@ def _typed_rows(data: DataFolder, feed: Feed) -> DataFrame:
 
 
 def _places(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.select(F.lit(feed.name).alias("feed"), F.col(feed.key).alias("key_value"), *LOAD_ORDER)
+    key = F.col(feed.key).alias("key_value")
+    return rows.select(F.lit(feed.name).alias("feed"), key, *LOAD_ORDER)

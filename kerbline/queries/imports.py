@@ -7,8 +7,8 @@ from kerbline.jobs import imports
 from kerbline.operators.joins import union_all
 from kerbline.plans import merging, parsing
 from kerbline.queries.trial import trial_warehouse, unpacked_bucket
+from kerbline.runtime.session import side_by_side
 from kerbline.schemas import DEPLOYMENTS, FEEDS, INT, LONG, PICKUPS, RIDES, TEXT, Feed, record
-from kerbline.session import side_by_side
 from kerbline.sources.bucket import Bucket
 from kerbline.sources.data_folder import DataFolder
 from kerbline.sources.tables import local_rows
@@ -40,7 +40,7 @@ def import_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_imports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What three runs of each import load: one that stops, then two with the bad files set aside."""
+    """Three runs of each import: one that stops, then two with the bad files set aside."""
     data = DataFolder(spark, data_dir)
     bucket = unpacked_bucket(data.bucket_records)
     warehouse = trial_warehouse(data, FEEDS)
@@ -106,7 +106,8 @@ def vehicle_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     imports.register_vehicles(warehouse, stored, load_no=1)
     imports.register_vehicles(warehouse, [data.staged(feed) for feed in FEEDS], load_no=2)
     usage = union_all(stored).groupBy("vehicle_id").agg(F.count("*").alias("stored_rows"))
-    return warehouse.vehicle_registry.read().join(usage, "vehicle_id", "left").fillna(0, "stored_rows")
+    registry = warehouse.vehicle_registry.read()
+    return registry.join(usage, "vehicle_id", "left").fillna(0, "stored_rows")
 
 
 def _imported(data: DataFolder, feed: Feed) -> DataFrame:

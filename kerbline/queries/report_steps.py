@@ -9,7 +9,6 @@ from kerbline.plans.cycles import deployment_cycles
 from kerbline.plans.holding import RIDE_BOUNDS, in_closed_cycle, in_open_cycle
 from kerbline.schemas import CYCLE_KEY
 from kerbline.sources.data_folder import DataFolder
-from kerbline.sources.scratch import materialize
 
 
 def cycles_for_qr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def _cycles(data: DataFolder) -> DataFrame:
 
 
 def _reports(data: DataFolder) -> DataFrame:
-    return report.vehicle_reports(materialize(_cycles(data)), data.rides)
+    return report.vehicle_reports(_cycles(data), data.rides)
 
 
 def _current_rides(data: DataFolder, condition: Column) -> DataFrame:

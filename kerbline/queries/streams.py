@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.cycles import deployment_cycles
 from kerbline.queries.trial import trial_warehouse, unpacked_bucket, warehouse_with_reports
+from kerbline.runtime.scratch import scratch_path
 from kerbline.schemas import DEPLOYMENTS, FEEDS, PICKUPS, REPORT_REQUEST, RIDES
 from kerbline.sources.data_folder import DataFolder, stream_table
-from kerbline.sources.scratch import scratch_path
 from kerbline.streaming.alerts import keep_unridden_alerts
 from kerbline.streaming.cycles import keep_cycles
 from kerbline.streaming.dashboards import keep_hourly_revenue, keep_vehicle_state
@@ -28,7 +28,8 @@ def stream_merge_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     # The table's own files are in no particular order, so all that wait are taken together.
     staged = stream_table(spark, data.path("staged_rides"), RIDES.staged_schema, batch_bytes=None)
-    live = merge_stream(staged, trial_warehouse(data, [RIDES]), RIDES, scratch_path(spark, "stream"))
+    warehouse = trial_warehouse(data, [RIDES])
+    live = merge_stream(staged, warehouse, RIDES, scratch_path(spark, "stream"))
     return live.finished().join(data.rides, "ride_id", "left_anti")
 
 

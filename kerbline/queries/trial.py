@@ -10,15 +10,15 @@ from kerbline.jobs.fleet import load_staged
 from kerbline.jobs.reports import rebuild_reports
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.merging import as_stored
+from kerbline.runtime.scratch import scratch_path
+from kerbline.runtime.session import side_by_side
 from kerbline.schemas import FEEDS, TASK_FEEDS, Feed
-from kerbline.session import side_by_side
 from kerbline.sources.bucket import Bucket
 from kerbline.sources.data_folder import DataFolder
-from kerbline.sources.scratch import scratch_path
 
 
 def trial_warehouse(data: DataFolder, writable: Sequence[Feed] = ()) -> Warehouse:
-    """A warehouse with the folder's base tables: copies of those ``writable``, the rest in place."""
+    """A warehouse on the folder's base tables, of which the ``writable`` ones are copies."""
     in_place = {feed.name: data.path(feed.name) for feed in FEEDS if feed not in writable}
     warehouse = Warehouse(data.spark, scratch_path(data.spark, "warehouse"), in_place)
 
@@ -46,7 +46,7 @@ def warehouse_with_stale_cycles(data: DataFolder) -> Warehouse:
 
 
 def unpacked_bucket(records: DataFrame, prefix: str = "") -> str:
-    """Write archived records whose file name has the prefix back out as files; return the folder."""
+    """Write the archived files with this name prefix into a new bucket, and return its folder."""
     spark = records.sparkSession
     folder = scratch_path(spark, "bucket")
     Bucket(spark, folder).write(records.where(F.col("file_name").startswith(prefix)))

@@ -8,7 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.sources.folder import TemporaryFolder
+from kerbline.runtime.folder import TemporaryFolder
+from kerbline.runtime.sizes import is_tiny
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,6 +53,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that a plan may read several times: materialized, unless recomputing them is cheaper."""
+    return rows if is_tiny(rows) else materialize(rows)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     root = _shared_root(spark)
     if root not in _application_folders:

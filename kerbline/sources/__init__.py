@@ -1 +1 @@
-"""Reading and writing: CSV files in a bucket, Parquet tables and shared scratch space."""
+"""Reading and writing: CSV files in a bucket, input folders and stored tables."""

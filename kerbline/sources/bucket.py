@@ -6,31 +6,31 @@ breaks it gives each file to a single task. Instead, tasks read byte ranges thro
 find where records end. Fields are split and checked afterwards, by built-in expressions.
 """
 
-import math
 import posixpath
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.csv_dialect import STRICT, CsvDialect
-from kerbline.schemas import FLAG, LONG, TEXT, record
+from kerbline.runtime.folder import Folder
+from kerbline.schemas import FLAG, INT, LONG, TEXT, record
 from kerbline.sources import bucket_watch, file_tasks
 from kerbline.sources.file_tasks import BucketFile
-from kerbline.sources.folder import Folder
 from kerbline.sources.tables import local_rows
 
 # Sent by value, these need not be installed on the executors.
 cloudpickle.register_pickle_by_value(bucket_watch)
 cloudpickle.register_pickle_by_value(file_tasks)
 
-MIN_RANGE_BYTES = 1024**2
-MAX_RANGE_BYTES = 64 * 1024**2
+MIN_TASK_BYTES = 512 * 1024
+MAX_TASK_BYTES = 64 * 1024**2
 
 # Opening a file costs about as much as reading this many bytes of it.
 OPEN_COST_BYTES = 16 * 1024
@@ -45,6 +45,8 @@ class _Range(NamedTuple):
 
 
 _RANGE = record(file_name=TEXT, start=LONG, stop=LONG, mid_record=FLAG, first_record_no=LONG)
+_COUNTS = "file_name string, start long, mid_record boolean, records long, runs_on boolean"
+_RECORDS = "file_name string, record_no long, record_text binary"
 
 
 class Bucket:
@@ -87,60 +89,50 @@ class Bucket:
         """
         work = sum(file.size + OPEN_COST_BYTES for file in files)
         fair_share = work // self.spark.sparkContext.defaultParallelism
-        step = self._range_bytes or min(max(fair_share, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+        task_bytes = min(max(fair_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+        step = self._range_bytes or task_bytes
+
+        def scan(ranges: list[_Range], task: Callable, schema: str) -> DataFrame:
+            on_files = partial(task, self._files, self._root, dialect.record_pattern)
+            return _packed(self.spark, ranges, task_bytes).mapInArrow(on_files, schema)
+
         ranges = [
             _Range(file.file_name, start, min(start + step, file.size))
             for file in files
             for start in range(0, file.size, step)
         ]
-        tasks = max(1, math.ceil(work / max(step, MIN_RANGE_BYTES)))
-        scan = partial(self._scan, pattern=dialect.record_pattern, tasks=tasks)
-        records = scan(
-            self._numbered(ranges, scan),
-            file_tasks.read_records,
-            "file_name string, record_no long, record_text binary",
-        )
+        if continued := [each for each, following in pairwise(ranges) if following.start]:
+            # Two rows for each range: metadata of the same order as the listing.
+            ranges = _numbered(ranges, scan(continued, file_tasks.count_records, _COUNTS).collect())
+        records = scan(ranges, file_tasks.read_records, _RECORDS)
         return records.withColumn("record_text", F.col("record_text").cast("string"))
 
     def write(self, records: DataFrame) -> None:
         """The inverse of ``read``: turn records into new files. One task writes each file."""
         line = F.concat("record_text", F.lit("\n")).cast("binary").alias("line")
-        (
-            records.repartition("file_name")
-            .sortWithinPartitions("file_name", "record_no")
-            .select("file_name", line)
-            .mapInArrow(partial(file_tasks.write_files, self._files, self._root), "file_name string")
-            .write.format("noop")
-            .mode("append")
-            .save()
-        )
-
-    @staticmethod
-    def _numbered(ranges: list[_Range], scan: Callable[..., DataFrame]) -> list[_Range]:
-        """Tell every range that continues a file where the range before it left off."""
-        starts = {(each.file_name, each.start) for each in ranges}
-        continued = [each for each in ranges if (each.file_name, each.stop) in starts]
-        if not continued:
-            return ranges
-        counts = scan(
-            continued,
-            file_tasks.count_records,
-            "file_name string, start long, mid_record boolean, records long, runs_on boolean",
-        )
-        # Two rows for each range of a file: metadata of the same order as the listing.
-        outcomes = {(row.file_name, row.start, row.mid_record): row for row in counts.collect()}
-        numbered: list[_Range] = []
-        for each in ranges:
-            if each.start:
-                before = numbered[-1]
-                outcome = outcomes[before.file_name, before.start, before.mid_record]
-                first_record_no = before.first_record_no + outcome.records
-                each = each._replace(mid_record=outcome.runs_on, first_record_no=first_record_no)
-            numbered.append(each)
-        return numbered
-
-    def _scan(
-        self, ranges: list[_Range], task: Callable, schema: str, *, pattern: str, tasks: int
-    ) -> DataFrame:
-        spread = local_rows(self.spark, ranges, _RANGE).repartition(tasks)
-        return spread.mapInArrow(partial(task, self._files, self._root, pattern), schema)
+        in_order = records.repartition("file_name").sortWithinPartitions("file_name", "record_no")
+        write_files = partial(file_tasks.write_files, self._files, self._root)
+        written = in_order.select("file_name", line).mapInArrow(write_files, "file_name string")
+        written.write.format("noop").mode("append").save()
+
+
+def _packed(spark: SparkSession, ranges: list[_Range], task_bytes: int) -> DataFrame:
+    """The ranges as a table in which each partition has about ``task_bytes`` to read."""
+    costs = (min(each.stop - each.start + OPEN_COST_BYTES, task_bytes) for each in ranges)
+    rows = [(*each, done // task_bytes) for each, done in zip(ranges, accumulate(costs, initial=0))]
+    tasks = rows[-1][-1] + 1 if rows else 1
+    return local_rows(spark, rows, record(_RANGE, task=INT)).repartitionById(tasks, "task")
+
+
+def _numbered(ranges: list[_Range], counts: list[Row]) -> list[_Range]:
+    """Tell every range that continues a file where the range before it left off."""
+    outcomes = {(row.file_name, row.start, row.mid_record): row for row in counts}
+    numbered: list[_Range] = []
+    for each in ranges:
+        if each.start:
+            before = numbered[-1]
+            outcome = outcomes[before.file_name, before.start, before.mid_record]
+            first_record_no = before.first_record_no + outcome.records
+            each = each._replace(mid_record=outcome.runs_on, first_record_no=first_record_no)
+        numbered.append(each)
+    return numbered

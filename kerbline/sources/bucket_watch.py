@@ -50,5 +50,5 @@ class _ListingReader(SimpleDataSourceStreamReader):
 
     def _listing(self) -> list[tuple]:
         files, root = FileSystem.from_uri(self._uri)
-        found = {tuple(file) for prefix in self._prefixes for file in list_files(files, root, prefix)}
-        return sorted(found)
+        listings = (list_files(files, root, prefix) for prefix in self._prefixes)
+        return sorted({tuple(file) for listing in listings for file in listing})

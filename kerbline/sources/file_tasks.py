@@ -39,7 +39,9 @@ def list_files(files: FileSystem, root: str, prefix: str, deep: bool = True) ->
     found = [entry for entry in entries if name(entry).startswith(prefix)]
     for subfolder in [entry.path for entry in found if deep and not entry.is_file]:
         found += files.get_file_info(FileSelector(subfolder, recursive=True))
-    return sorted(BucketFile(name(each), each.size, each.mtime_ns) for each in found if each.is_file)
+    return sorted(
+        BucketFile(name(entry), entry.size, entry.mtime_ns) for entry in found if entry.is_file
+    )
 
 
 class ByteRange:

@@ -4,6 +4,7 @@ Neither ever deletes or rewrites a file, so a job that stops half way damages no
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from kerbline.operators.joins import null_safe_join, unseen_rows
 from kerbline.operators.ranking import first_per_group
+from kerbline.runtime.folder import Folder
 from kerbline.schemas import FLAG, INT, record
-from kerbline.sources.folder import Folder
 
 # Marks the rows of a change set that remove their key.
 IS_DELETED = "is_deleted"
@@ -59,8 +60,10 @@ class InsertOnlyTable:
     def append(self, rows: DataFrame) -> int:
         """Store rows whose keys are known to be distinct and unseen, and return their number."""
         written = Observation()
-        counted = rows.select(*self.schema.fieldNames()).observe(written, F.count("*").alias("rows"))
-        counted.write.mode("append").parquet(self.path)
+        counted = rows.select(self.schema.names).observe(written, F.count("*").alias("rows"))
+        # Under the default attempt id, Hadoop would also commit the leftovers of a killed insert.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+        counted.write.mode("append").options(**attempt).parquet(self.path)
         return written.get["rows"]
 
     def insert(self, rows: DataFrame) -> int:

@@ -55,9 +55,12 @@ def keep_unridden_alerts(
 
 
 def _alert_changes(
-    unridden: DataFrame, new_deployments: DataFrame, earlier_starts: DataFrame, new_starts: DataFrame
+    unridden: DataFrame,
+    new_deployments: DataFrame,
+    earlier_starts: DataFrame,
+    new_starts: DataFrame,
 ) -> DataFrame:
-    """Changes to the table of unridden deployments: new ones, ridden ones and newly overdue ones."""
+    """Changes to the unridden deployments: new ones, ridden ones and newly overdue ones."""
     # Deployments stored before have been checked against the earlier starts already.
     vehicles = new_deployments.select("vehicle_id").distinct()
     unchecked = earlier_starts.join(vehicles, "vehicle_id", "left_semi")

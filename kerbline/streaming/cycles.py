@@ -7,8 +7,8 @@ from kerbline.jobs.cycles import refresh_cycles
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.operators.joins import union_all
 from kerbline.operators.ranking import first_per_group
+from kerbline.runtime.session import side_by_side
 from kerbline.schemas import DEPLOYMENTS, PICKUPS, Feed
-from kerbline.session import side_by_side
 from kerbline.streaming.live import LiveTable, for_each_batch
 
 

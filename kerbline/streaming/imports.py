@@ -9,13 +9,13 @@ from kerbline.functions.csv_dialect import STRICT, CsvDialect
 from kerbline.jobs.imports import append_new_rows, parse_files
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.operators.joins import union_all
-from kerbline.plans.merging import LOAD_ORDER, as_stored, winning_rows
+from kerbline.plans.merging import as_stored, winning_rows
 from kerbline.plans.parsing import good_rows
+from kerbline.runtime.scratch import materialize
+from kerbline.runtime.session import side_by_side
 from kerbline.schemas import BUCKET_FILE, FEEDS, LONG, ORIGIN, TEXT, TIME, Feed, record
-from kerbline.session import side_by_side
 from kerbline.sources.bucket import Bucket
 from kerbline.sources.file_tasks import BucketFile
-from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import InsertOnlyTable, local_rows
 from kerbline.streaming.live import LiveTable, for_each_batch
 
@@ -28,8 +28,11 @@ def merge_stream(
     The table itself is the memory of known keys, so there is no stream state to grow or expire.
     """
     table = warehouse.base(feed)
-    query = for_each_batch(staged, lambda rows, _: append_new_rows(table, rows, feed), folder, interval)
-    return LiveTable(query, table.read)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        append_new_rows(table, batch, feed)
+
+    return LiveTable(for_each_batch(staged, merge, folder, interval), table.read)
 
 
 def import_arriving_files(
@@ -62,8 +65,11 @@ def import_arriving_files(
 
         side_by_side(spark, import_own_files, FEEDS)
 
+    def added_rows() -> DataFrame:
+        return union_all(row_log(spark, folder, feed).read() for feed in FEEDS)
+
     query = for_each_batch(bucket.watch(list(prefix_of.values())), import_batch, folder, interval)
-    return LiveTable(query, lambda: union_all(row_log(spark, folder, feed).read() for feed in FEEDS))
+    return LiveTable(query, added_rows)
 
 
 def file_log(spark: SparkSession, folder: str, feed: Feed) -> InsertOnlyTable:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.sources.scratch import materialize, scratch_scope
+from kerbline.runtime.scratch import materialize, scratch_scope
 from kerbline.sources.tables import VersionedTable
 
 

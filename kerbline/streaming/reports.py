@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.ranking import top_per_group
-from kerbline.operators.slices import Slices
+from kerbline.operators.slices import balanced_join
 from kerbline.plans.documents import report_document
 from kerbline.plans.report import (
     NOT_FOUND,
@@ -16,12 +16,14 @@ from kerbline.plans.report import (
     list_size,
     top_rides,
 )
+from kerbline.runtime.scratch import materialize
 from kerbline.schemas import INT, NUMBER, REPORT_REQUEST, TEXT, TIME, record
-from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import InsertOnlyTable, VersionedTable
 from kerbline.streaming.live import LiveTable, for_each_batch
 
-TOP_RIDE = record(qr_code=TEXT, revenue_rank=INT, ride_id=TEXT, time_ride_start=TIME, revenue=NUMBER)
+TOP_RIDE = record(
+    qr_code=TEXT, revenue_rank=INT, ride_id=TEXT, time_ride_start=TIME, revenue=NUMBER
+)
 ANSWER = record(
     REPORT_REQUEST, status=TEXT, ride_items=INT, deployment_items=INT, revenue=NUMBER, document=TEXT
 )
@@ -52,7 +54,8 @@ def keep_top_rides(
         holders = for_codes(table.read(), entrants).select(*entrants.columns)
         # If the batch is a repeat, its best rides are on both sides.
         field = entrants.union(holders).dropDuplicates(["qr_code", "ride_id"])
-        table.upsert(top_per_group(field, ["qr_code"], best_ride_first("revenue"), n, "revenue_rank"))
+        best = top_per_group(field, ["qr_code"], best_ride_first("revenue"), n, "revenue_rank")
+        table.upsert(best)
 
     return LiveTable(for_each_batch(rides, merge, folder, interval), table.read)
 
@@ -68,8 +71,10 @@ def answer_request_stream(
 
     def answer(batch: DataFrame, _: int) -> None:
         summaries = _summarize(for_codes(reports.read(), batch))
-        by_code = Slices.measure(batch, ["qr_code"], ["request_id"])
-        answered = by_code.join(answers.unseen(batch).distinct(), summaries, "left")
+        new = answers.unseen(batch).distinct()
+        answered = balanced_join(
+            new, summaries, "qr_code", "left", split_by=["request_id"], like=batch
+        )
         answers.append(answered.fillna(NOT_FOUND, "status"))
 
     return LiveTable(for_each_batch(requests, answer, folder, interval), answers.read)

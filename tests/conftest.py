@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from kerbline.operators.slices import SLICE_ROWS_SETTING
-from kerbline.session import build_session
+from kerbline.runtime.session import build_session
 from tests.support.awkward_fleet import awkward_fleet
 from tests.support.tables import write_data_folder
 

@@ -14,7 +14,8 @@ VEHICLES += ["Ａ", "\U0001f6f4", 'say "hi",\nthen\\go', "b"]
 CODES = [None, "", "QA", "qa", "QB", 'Q"\\,C', "Ｑ", "\U0001f4f7"]
 AMOUNTS = [None, None, 0.0, -0.0, -2.5, 0.005, 1.005, 2.5, 2.5, 2.5, 4.0, 7.25, 99.0, 5e-4, 1.2e7]
 ODD_COORDINATES = [None, 0.0, -0.0, 90.0, 91.0, -180.0, 181.0, 1e300, NAN, INFINITY]
-BAD_TAILS = [",extra", '"open', 'mid"quote', "1.5d", "08:00:00", "2025-04-31 08:00:00", '""', '"3,4"']
+BAD_TAILS = [",extra", '"open', 'mid"quote', "1.5d", "08:00:00"]
+BAD_TAILS += ["2025-04-31 08:00:00", '""', '"3,4"']
 
 # Times fall on a coarse grid, so that they often tie.
 FIRST = datetime(2025, 3, 1, tzinfo=UTC)
@@ -86,7 +87,7 @@ class _Fleet:
 
     def point(self):
         if self.rarely(0.08):
-            return self.chance.choice([(0.0, 0.0), tuple(self.chance.choices(ODD_COORDINATES, k=2))])
+            return self.chance.choice([(0.0, 0.0), self.chance.choices(ODD_COORDINATES, k=2)])
         return 52.1 + self.chance.randrange(22) / 500, (self.chance.randrange(22) - 11) / 500
 
     def incoming(self, make, stored):

@@ -26,7 +26,7 @@ def run_sql(statement, data_dir):
 
 @contextmanager
 def results_in_background(queries, spark, data_dir):
-    """Futures of the queries' results by name. Small queries mostly wait, so several run at once."""
+    """Futures of the results by name. Small queries mostly wait, so several run at once."""
 
     def run(query):
         return query(spark, str(data_dir)).toArrow()

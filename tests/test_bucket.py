@@ -52,7 +52,7 @@ def test_empty_files_blank_lines_and_a_missing_last_line_feed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("range_bytes", [None, 1000, 37])
-def test_records_survive_being_written_and_read_in_ranges(spark, tmp_path, awkward_data, range_bytes):
+def test_written_records_are_read_back_in_any_ranges(spark, tmp_path, awkward_data, range_bytes):
     records = DataFolder(spark, awkward_data).bucket_records
     bucket = Bucket(spark, tmp_path.as_uri(), range_bytes)
     bucket.write(records)
@@ -61,8 +61,9 @@ def test_records_survive_being_written_and_read_in_ranges(spark, tmp_path, awkwa
 
 @pytest.mark.parametrize("name", ["../outside.csv", "/absolute.csv", "a//b.csv"])
 def test_a_file_name_cannot_lead_out_of_the_bucket(spark, tmp_path, name):
+    records = local_rows(spark, [(name, 1, "h")], BUCKET_RECORD)
     with pytest.raises(PythonException, match="not a plain path"):
-        Bucket(spark, str(tmp_path / "in")).write(local_rows(spark, [(name, 1, "h")], BUCKET_RECORD))
+        Bucket(spark, str(tmp_path / "in")).write(records)
 
 
 @settings(max_examples=1500, deadline=None, database=None)
@@ -81,7 +82,8 @@ def test_any_ranges_find_the_records_of_a_sequential_read(tmp_path_factory, text
     path.write_bytes(text.encode())
     found, mid_record = [], False
     for start in range(0, len(text), step):
-        lines = ByteRange(LocalFileSystem(), str(path), start, min(start + step, len(text)), pattern)
+        stop = min(start + step, len(text))
+        lines = ByteRange(LocalFileSystem(), str(path), start, stop, pattern)
         found += lines.records(mid_record).to_pylist()
         _, mid_record = lines.split(mid_record)
     assert [record.decode() for record in found] == expected

@@ -67,7 +67,7 @@ def test_active_vehicles_are_within_five_percent(spark, any_data):
 
 
 def test_daily_sketches_combine_over_any_dates(spark):
-    rides = [ride("a", "", 0, 1), ride("b", "v", 24, 25), ride("c", "v", 48, 49), ride("d", "w", 72, 73)]
+    rides = [ride(f"r{day}", each, 24 * day, None) for day, each in enumerate(["", "v", "v", "w"])]
     activity = sketches.daily_activity(local_rows(spark, rides, RIDE))
     first = rides[0][2].date()
     assert sketches.active_between(activity, first, first + timedelta(2)) == 2
@@ -140,7 +140,7 @@ def test_few_distinct_starts_or_a_single_site(spark):
 
 def test_the_forecast_beats_repeating_last_week(spark, sample):
     rides = sql_frame("shared/ride_facts", sample).dropna(subset=["start_cell", "utc_start"])
-    keys = [(*cell.values(), start.date()) for cell, start in zip(rides.start_cell, rides.utc_start)]
+    keys = [(*cell.values(), day) for cell, day in zip(rides.start_cell, rides.utc_start.dt.date)]
     counts, split = Counter(keys), date(2025, 4, 21)
     result = rows_of(models.forecast_cell_demand(spark, sample))
 
@@ -148,7 +148,7 @@ def test_the_forecast_beats_repeating_last_week(spark, sample):
     wanted = sorted((*cell, split + timedelta(ahead)) for cell in cells for ahead in range(7))
     assert [row[:4] for row in result] == [(*key, counts[key]) for key in wanted]
     error = sum((forecast - actual) ** 2 for *_, actual, forecast in result)
-    last_week = (counts[lat, lng, day - timedelta(7)] - actual for lat, lng, day, actual, _ in result)
+    last_week = (counts[*cell, day - timedelta(7)] - actual for *cell, day, actual, _ in result)
     assert error < 0.75 * sum(miss**2 for miss in last_week)
 
 
@@ -185,7 +185,7 @@ def test_rides_from_a_cycles_start_on_do_not_influence_its_score(spark, sample):
 
     def scores(rides):
         predicted = weak_cycles.predict_weak_cycles(rides, data.deployments, data.pickups, SPLIT)
-        begun = frame(predicted).merge(cycles[cycles.time_deployment <= cut], on="deployment_task_id")
+        begun = frame(predicted).merge(cycles[cycles.time_deployment <= cut])
         return dict(zip(begun.deployment_task_id, begun.weak_score))
 
     earlier = data.rides.where(F.col("time_ride_start") < cut.to_pydatetime())

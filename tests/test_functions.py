@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo, times
-from kerbline.functions.numbers import floor_div, is_finite
+from kerbline.functions.numbers import float_text, floor_div, is_finite
 
 
 def evaluate(spark, column):
@@ -65,6 +65,13 @@ def test_floor_div_is_exact_beyond_the_precision_of_doubles(spark):
     assert evaluate(spark, quotients) == [value // 10 for value in values]
 
 
+def test_doubles_are_spelled_as_python_spells_them(spark):
+    values = [0.0, -0.0, 3.0, 1 / 3, 1e-4, -5e-4, 1 / 3000, 1e-5, 1.25e-300, 1e7, 12345678.5]
+    values += [9999999999999998.0, 1e16, -1.5e300, math.nan, math.inf, -math.inf]
+    texts = F.transform(F.array(*doubles(*values, None)), float_text)
+    assert evaluate(spark, texts) == [*map(repr, values), None]
+
+
 def test_is_finite(spark):
     checks = F.array(*map(is_finite, doubles(1e308, -math.inf, math.nan, None)))
     assert evaluate(spark, checks) == [True, False, False, None]

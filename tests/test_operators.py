@@ -87,7 +87,7 @@ def test_asof_join(session, forward, strict):
 
     joined = asof_join(
         session.createDataFrame(left, COLUMNS),
-        session.createDataFrame(right, "key string, since int, found string, more int").drop("more"),
+        session.createDataFrame([row[:3] for row in right], "key string, since int, found string"),
         keys=["key"],
         left_on=("time", "id"),
         right_on=("since", "found"),

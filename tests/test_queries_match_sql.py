@@ -19,7 +19,8 @@ def case(request, spark, slicing_spark, tmp_path_factory):
     else:
         session, folder = spark, write_data_folder(tmp_path_factory.mktemp("empty"))
     calls = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    wanted = {each["name"]: QUERIES[each["name"]] for each in calls if each["case"] == request.param}
+    names = [each["name"] for each in calls if each["case"] == request.param]
+    wanted = {name: QUERIES[name] for name in names}
     with results_in_background(wanted, session, folder) as results:
         yield folder, results
 

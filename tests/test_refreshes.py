@@ -3,6 +3,7 @@
 import pytest
 
 from kerbline.jobs import cycles, fleet
+from kerbline.jobs.warehouse import Warehouse
 from kerbline.operators.joins import union_all
 from kerbline.plans.report import report_items, vehicle_reports
 from kerbline.queries import imports
@@ -46,6 +47,12 @@ def test_refreshed_cycles_equal_a_rebuild_and_keep_their_ids(data):
     assert rows_of(warehouse.cycles.read()) == refreshed
 
 
+def test_a_mistyped_table_location_is_an_error(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), {"pickups": str(tmp_path / "pikups")})
+    with pytest.raises(FileNotFoundError, match="no pickups table"):
+        cycles.rebuild_cycles(warehouse)
+
+
 def test_refreshing_recent_cycles_again_changes_nothing(data):
     warehouse = warehouse_with_stale_cycles(data)
     once = rows_of(cycles.refresh_recent_cycles(warehouse))

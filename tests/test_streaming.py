@@ -97,8 +97,8 @@ def replay(inbox, data, run_with_crashes):
             for table in tables:
                 stored = pq.read_table(data.path(table)).to_pylist()
                 random.Random(0).shuffle(stored)
-                rows = [tuple(row.values()) for row in (sorted(stored, key=order) if order else stored)]
-                inbox.deliver(table, part_of(rows, part))
+                rows = part_of(sorted(stored, key=order) if order else stored, part)
+                inbox.deliver(table, [tuple(row.values()) for row in rows])
 
         return run_with_crashes(deliver, lambda: start(*map(inbox.stream, tables)))
 
@@ -163,7 +163,9 @@ def test_importing_files(spark, run_with_crashes, data, folder, tmp_path):
     def deliver(part):
         Bucket(spark, bucket).write(records.where(F.col("file_name").isin(part_of(names, part))))
 
-    result = run_with_crashes(deliver, lambda: imports.import_arriving_files(warehouse, bucket, folder))
+    result = run_with_crashes(
+        deliver, lambda: imports.import_arriving_files(warehouse, bucket, folder)
+    )
     assert_matches(result, "stream_import_files", data)
     added = result.where("feed = 'rides'").count()
     assert warehouse.read_rides().count() == data.rides.count() + added

@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from kerbline.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from kerbline.schemas import FLAG, INT, TEXT, record
 from kerbline.sources import tables
-from kerbline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from kerbline.sources.tables import IS_DELETED, InsertOnlyTable, VersionedTable, local_rows
-from tests.support.tables import rows_of
+from tests.support.tables import rows_of, write_parquet
 
 ENTRY = record(key=TEXT, value=INT)
 CHANGE = record(ENTRY, **{IS_DELETED: FLAG})
@@ -32,6 +32,14 @@ def test_an_insert_only_table_keeps_the_first_row_of_a_key(spark, tmp_path):
     assert rows_of(spark.read.parquet(table.path)) == [("A", 2), ("a", 1)]
 
 
+def test_what_a_killed_insert_left_behind_is_not_stored_by_the_next(spark, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_1_0001_m_000000"
+    write_parquet(finished_task / "part-00000.parquet", [("a", 1)], ENTRY)
+    table = InsertOnlyTable(spark, str(tmp_path), ENTRY, ["key"])
+    table.insert(local_rows(spark, [("a", 1)], ENTRY))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_replacing_leaves_earlier_readers_undisturbed(spark, table):
     before = table.read()
     table.replace(before.withColumn("value", F.col("value") * 10))
