@@ -74,7 +74,7 @@ def _cycles(options: Options) -> None:
 
 
 def _reports(options: Options) -> None:
-    """Rebuild the report of every QR code from the stored cycles and rides."""
+    """Rebuild the report of every QR code from the stored tasks and rides."""
     rebuild_reports(_warehouse(options))
 
 

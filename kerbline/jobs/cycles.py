@@ -7,7 +7,7 @@ from kerbline.functions.times import DAY, period_no
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.operators.joins import null_safe_join, row_changes, union_all
 from kerbline.operators.ranking import with_serial_numbers
-from kerbline.plans.cycles import deployment_cycles, latest_cycles_per_vehicle, with_cycle_ids
+from kerbline.plans.cycles import deployment_cycles, slim_cycles, with_cycle_ids
 from kerbline.plans.holding import tag_rides
 from kerbline.plans.merging import as_stored
 from kerbline.plans.report import REPORT_ITEMS
@@ -24,7 +24,7 @@ def rebuild_cycles(warehouse: Warehouse) -> None:
 
 def rebuild_slim_cycles(warehouse: Warehouse, deployments_kept: int = REPORT_ITEMS) -> None:
     """Replace the slim cycle table, which holds only each vehicle's latest deployments."""
-    slim = latest_cycles_per_vehicle(*warehouse.read_tasks(), deployments_kept)
+    slim = slim_cycles(*warehouse.read_tasks(), deployments_kept)
     warehouse.slim_cycles.replace(slim)
 
 

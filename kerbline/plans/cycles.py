@@ -42,9 +42,9 @@ def cycle_ends(pickups: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_codes(rows: DataFrame) -> DataFrame:
-    """The distinct pairs of vehicle and QR code in pickups or cycles; null counts as a value."""
-    return rows.select("vehicle_id", "qr_code").distinct()
+def vehicle_codes(pickups: DataFrame) -> DataFrame:
+    """The distinct pairs of vehicle and QR code over all pickups; null counts as a value."""
+    return pickups.select("vehicle_id", "qr_code").distinct()
 
 
 def with_pickup_time(starts: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -101,18 +101,21 @@ def deployment_cycles(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     return with_codes(paired, deployments, pickups).select(*CYCLE.fieldNames())
 
 
-def latest_cycles_per_vehicle(deployments: DataFrame, pickups: DataFrame, n: int) -> DataFrame:
-    """The cycle rows of each vehicle's ``n`` latest deployments, which ``recency`` numbers.
+def latest_deployments(deployments: DataFrame, pickups: DataFrame, n: int) -> DataFrame:
+    """Each vehicle's ``n`` latest deployments, numbered by ``recency``, with their next pickups."""
+    timed = with_pickup_time(cycle_starts(deployments).where(F.isnotnull("vehicle_id")), pickups)
+    latest = top_per_group(timed, ["vehicle_id"], newest_first(), n, "recency")
+    return with_pickup_ids(latest, deployments, pickups)
+
+
+def slim_cycles(deployments: DataFrame, pickups: DataFrame, n: int) -> DataFrame:
+    """The cycle rows of each vehicle's ``n`` latest deployments, numbered by ``recency``.
 
     A code's ``n`` latest cycles are always among these, so reports need no others.
     """
-    timed = with_pickup_time(cycle_starts(deployments).where(F.isnotnull("vehicle_id")), pickups)
-    latest = top_per_group(timed, ["vehicle_id"], newest_first(), n, "recency")
-    return (
-        with_pickup_ids(latest, deployments, pickups)
-        .join(vehicle_codes(pickups), "vehicle_id", "left")
-        .select(*CYCLE.fieldNames(), "recency")
-    )
+    latest = latest_deployments(deployments, pickups, n)
+    coded = latest.join(vehicle_codes(pickups), "vehicle_id", "left")
+    return coded.select(*CYCLE.fieldNames(), "recency")
 
 
 def with_cycle_ids(cycles: DataFrame) -> DataFrame:

@@ -70,9 +70,9 @@ def ignored_corrections(incoming: DataFrame, stored: DataFrame, feed: Feed) -> D
     def if_changed(column: str) -> Column:
         return F.when(~F.col(column).eqNullSafe(F.col("winner")[column]), column)
 
-    winners = as_winner(stored.join(incoming, feed.key, "left_semi"), "stored").union(
-        as_winner(winning_rows(incoming, stored, feed), "staged")
-    )
+    contested = stored.join(incoming.select(feed.key).distinct(), feed.key, "left_semi")
+    added = winning_rows(incoming, stored, feed)
+    winners = as_winner(contested, "stored").union(as_winner(added, "staged"))
     return (
         balanced_join(incoming, winners, feed.key, split_by=LOAD_ORDER)
         .select(

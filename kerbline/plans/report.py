@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import point, ride_km
 from kerbline.operators.ranking import top_per_group
 from kerbline.operators.slices import balanced_join
-from kerbline.plans.cycles import newest_first
+from kerbline.plans.cycles import latest_deployments, newest_first, vehicle_codes
 from kerbline.plans.holding import CYCLE_BOUNDS, in_cycle
-from kerbline.runtime.scratch import materialize
+from kerbline.runtime.scratch import materialize, reusable
+from kerbline.schemas import CYCLE
 
 REPORT_ITEMS = 5
 
@@ -58,10 +59,32 @@ def for_codes(rows: DataFrame, codes: str | DataFrame) -> DataFrame:
     return rows.join(wanted, "qr_code", "left_semi").select(*rows.columns)
 
 
+def reportable_cycles(
+    deployments: DataFrame,
+    pickups: DataFrame,
+    codes: str | DataFrame | None = None,
+    n: int = REPORT_ITEMS,
+) -> DataFrame:
+    """The part of the cycle table that the reports of all codes, or of ``codes``, can draw on.
+
+    A code's ``n`` latest cycle rows are among the ``n`` latest of its vehicles. Cutting to those
+    before the codes are attached matters: in the full table, a default vehicle id with many
+    deployments and many codes has a row for every combination of them.
+    """
+    pairs = vehicle_codes(pickups).dropna()
+    carriers = reusable(pairs if codes is None else for_codes(pairs, codes))
+    if codes is not None:
+        vehicles = carriers.select("vehicle_id").distinct()
+        deployments = reusable(deployments.join(vehicles, "vehicle_id", "left_semi"))
+        pickups = reusable(pickups.join(vehicles, "vehicle_id", "left_semi"))
+    latest = _latest_rows(latest_deployments(deployments, pickups, n), "vehicle_id", n)
+    coded = balanced_join(carriers, latest, "vehicle_id", split_by=["qr_code"])
+    return coded.select(*CYCLE.fieldNames())
+
+
 def latest_cycles(cycles: DataFrame, n: int = REPORT_ITEMS) -> DataFrame:
     """Each code's ``n`` latest cycle rows, numbered by ``recency``, whichever vehicle had it."""
-    order = [*newest_first(), F.asc("pickup_task_id")]
-    return top_per_group(cycles.where(F.isnotnull("qr_code")), ["qr_code"], order, n, "recency")
+    return _latest_rows(cycles.where(F.isnotnull("qr_code")), "qr_code", n)
 
 
 def current_cycles(cycles: DataFrame) -> DataFrame:
@@ -128,11 +151,6 @@ def look_up(reports: DataFrame, codes: str | DataFrame) -> DataFrame:
     return asked.join(reports, "qr_code", "left").fillna(NOT_FOUND, "status")
 
 
-def answer_requests(codes: str | DataFrame, cycles: DataFrame, rides: DataFrame) -> DataFrame:
-    """Like ``look_up``, but computes just these codes' reports from the current tables."""
-    return look_up(vehicle_reports(for_codes(cycles, codes), rides), codes)
-
-
 def report_items(reports: DataFrame) -> DataFrame:
     """Reports as flat rows: the rides and then the deployments, numbered by ``item_no`` from 1.
 
@@ -163,6 +181,10 @@ def report_items(reports: DataFrame) -> DataFrame:
     )
 
 
+def _latest_rows(cycles: DataFrame, key: str, n: int) -> DataFrame:
+    return top_per_group(cycles, [key], [*newest_first(), "pickup_task_id"], n, "recency")
+
+
 def _list_of(item: Column, *order: str) -> Column:
     """Aggregate: a group's items in order. Only for groups already cut to a report's length."""
     return F.sort_array(F.collect_list(F.struct(*order, item.alias("item"))))["item"]

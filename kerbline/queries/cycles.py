@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.jobs import cycles as cycle_jobs
 from kerbline.operators.joins import union_all
-from kerbline.plans import cycles, holding, report
+from kerbline.plans import holding, report
 from kerbline.queries.trial import trial_warehouse, warehouse_with_stale_cycles
 from kerbline.schemas import TASK_FEEDS
 from kerbline.sources.data_folder import DataFolder
@@ -21,7 +21,7 @@ def deployment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each QR code's five most recent cycles, with the current one marked."""
     data = DataFolder(spark, data_dir)
-    return report.latest_cycles(cycles.deployment_cycles(data.deployments, data.pickups)).select(
+    return report.latest_cycles(report.reportable_cycles(data.deployments, data.pickups)).select(
         "qr_code",
         "recency",
         (F.col("recency") == 1).alias("is_latest"),

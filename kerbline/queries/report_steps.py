@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import point
 from kerbline.plans import documents, report
-from kerbline.plans.cycles import deployment_cycles
+from kerbline.plans.cycles import cycle_starts, deployment_cycles
 from kerbline.plans.holding import RIDE_BOUNDS, in_closed_cycle, in_open_cycle
-from kerbline.schemas import CYCLE_KEY
 from kerbline.sources.data_folder import DataFolder
 
 
 def cycles_for_qr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycles of the codes whose reports have been requested."""
     data = DataFolder(spark, data_dir)
-    return report.for_codes(_cycles(data), data.report_requests)
+    cycles = deployment_cycles(data.deployments, data.pickups)
+    return report.for_codes(cycles, data.report_requests)
 
 
 def current_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +76,10 @@ def ride_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deployment_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cycle row as the JSON object that a report would hold for it."""
+    """Every deployment as the JSON object that a report would hold for it."""
     record = documents.to_json(documents.client_deployment(report.deployment_record()))
-    return _cycles(DataFolder(spark, data_dir)).select(*CYCLE_KEY, record.alias("record"))
+    starts = cycle_starts(DataFolder(spark, data_dir).deployments)
+    return starts.select("deployment_task_id", record.alias("record"))
 
 
 def format_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def report_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cycles(data: DataFolder) -> DataFrame:
-    return deployment_cycles(data.deployments, data.pickups)
+    return report.reportable_cycles(data.deployments, data.pickups)
 
 
 def _reports(data: DataFolder) -> DataFrame:

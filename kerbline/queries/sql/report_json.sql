@@ -4,8 +4,7 @@ WITH ride_lists AS (
     GROUP BY qr_code
 ), cycle_lists AS (
     SELECT qr_code, list(record::JSON ORDER BY item_no) AS cycle_list
-    FROM {{backfill_deployments}}
-    JOIN (SELECT DISTINCT deployment_task_id, record FROM {{deployment_records}}) USING (deployment_task_id)
+    FROM {{backfill_deployments}} JOIN {{deployment_records}} USING (deployment_task_id)
     GROUP BY qr_code
 )
 SELECT qr_code, status,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.jobs.warehouse import Warehouse
-from kerbline.plans.cycles import deployment_cycles
+from kerbline.plans.report import reportable_cycles
 from kerbline.queries.trial import trial_warehouse, unpacked_bucket, warehouse_with_reports
 from kerbline.runtime.scratch import scratch_path
 from kerbline.schemas import DEPLOYMENTS, FEEDS, PICKUPS, REPORT_REQUEST, RIDES
@@ -44,7 +44,7 @@ def stream_deployment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's five best rides, as kept current from a stream of rides."""
     data = DataFolder(spark, data_dir)
-    cycles = deployment_cycles(data.deployments, data.pickups)
+    cycles = reportable_cycles(data.deployments, data.pickups, n=1)
     return keep_top_rides(data.stream(RIDES), cycles, scratch_path(spark, "stream")).finished()
 
 

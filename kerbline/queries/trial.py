@@ -30,9 +30,8 @@ def trial_warehouse(data: DataFolder, writable: Sequence[Feed] = ()) -> Warehous
 
 
 def warehouse_with_reports(data: DataFolder, writable: Sequence[Feed] = ()) -> Warehouse:
-    """A trial warehouse in which the cycles and reports have been built."""
+    """A trial warehouse in which the reports have been built."""
     warehouse = trial_warehouse(data, writable)
-    rebuild_cycles(warehouse)
     rebuild_reports(warehouse)
     return warehouse
 

@@ -8,6 +8,7 @@ find where records end. Fields are split and checked afterwards, by built-in exp
 
 import posixpath
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.csv_dialect import STRICT, CsvDialect
+from kerbline.operators.slices import SLICE, Slices
 from kerbline.runtime.folder import Folder
 from kerbline.schemas import FLAG, INT, LONG, TEXT, record
 from kerbline.sources import bucket_watch, file_tasks
@@ -108,11 +110,28 @@ class Bucket:
         return records.withColumn("record_text", F.col("record_text").cast("string"))
 
     def write(self, records: DataFrame) -> None:
-        """The inverse of ``read``: turn records into new files. One task writes each file."""
+        """The inverse of ``read``: turn records into new files.
+
+        A very large file is sorted and written in parts by many tasks, and then put together.
+        """
+        slices = Slices.measure(records, ["file_name"], ["record_no"])
+        if slices.cuts is None:
+            self._write_whole_files(records)
+            return
+        parts_folder = f".parts-{uuid.uuid4().hex}"
+        part_name = F.format_string(f"{parts_folder}/%s/%09d", "file_name", SLICE)
+        name = F.when(F.isnull(SLICE), F.col("file_name")).otherwise(part_name)
+        self._write_whole_files(slices.label(records).withColumn("file_name", name))
+        self._run(partial(file_tasks.join_parts, parts_folder), slices.cuts.select("file_name"))
+        self._files.delete_dir(f"{self._root}/{parts_folder}")
+
+    def _write_whole_files(self, records: DataFrame) -> None:
         line = F.concat("record_text", F.lit("\n")).cast("binary").alias("line")
         in_order = records.repartition("file_name").sortWithinPartitions("file_name", "record_no")
-        write_files = partial(file_tasks.write_files, self._files, self._root)
-        written = in_order.select("file_name", line).mapInArrow(write_files, "file_name string")
+        self._run(file_tasks.write_files, in_order.select("file_name", line))
+
+    def _run(self, task: Callable, rows: DataFrame) -> None:
+        written = rows.mapInArrow(partial(task, self._files, self._root), "file_name string")
         written.write.format("noop").mode("append").save()
 
 

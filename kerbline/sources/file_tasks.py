@@ -6,8 +6,10 @@ This module travels to the executors by value, so it imports nothing else from t
 import io
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -131,19 +133,39 @@ def read_records(
 def write_files(
     files: FileSystem, root: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write lines, sorted by file and record number, as files that appear only when complete."""
+    """Write lines that are sorted by file and record number."""
     for name, runs in groupby(_runs_of_one_file(batches), key=lambda run: run[0]):
-        if any(part in ("", ".", "..") for part in name.split("/")):
-            raise ValueError(f"{name!r} is not a plain path inside the bucket")
-        path, unfinished = f"{root}/{name}", f"{root}/.unfinished-{uuid.uuid4().hex}"
-        files.create_dir(posixpath.dirname(path))
-        with files.open_output_stream(unfinished, compression=None) as stream:
+        with _new_file(files, root, name) as stream:
             for _, lines in runs:
                 stream.write(b"".join(lines.to_numpy(zero_copy_only=False)))
-        files.move(unfinished, path)
         yield pa.record_batch({"file_name": [name]})
 
 
+def join_parts(
+    parts_folder: str, files: FileSystem, root: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write each named file from the parts in the subfolder of its name."""
+    for batch in batches:
+        for name in batch["file_name"].to_pylist():
+            with _new_file(files, root, name) as stream:
+                for part in list_files(files, root, f"{parts_folder}/{name}/", deep=False):
+                    with files.open_input_file(f"{root}/{part.file_name}") as source:
+                        shutil.copyfileobj(source, stream, 8 * 1024**2)
+        yield batch
+
+
+@contextmanager
+def _new_file(files: FileSystem, root: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that gets its name only once it is complete."""
+    if any(part in ("", ".", "..") for part in name.split("/")):
+        raise ValueError(f"{name!r} is not a plain path inside the bucket")
+    path, unfinished = f"{root}/{name}", f"{root}/.unfinished-{uuid.uuid4().hex}"
+    files.create_dir(posixpath.dirname(path))
+    with files.open_output_stream(unfinished) as stream:
+        yield stream
+    files.move(unfinished, path)
+
+
 def _runs_of_one_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["file_name"])

@@ -59,6 +59,13 @@ def test_written_records_are_read_back_in_any_ranges(spark, tmp_path, awkward_da
     assert rows_of(bucket.read(bucket.with_prefix(""))) == rows_of(records)
 
 
+def test_large_files_are_put_together_from_parts(slicing_spark, tmp_path, awkward_data):
+    records = DataFolder(slicing_spark, awkward_data).bucket_records
+    bucket = Bucket(slicing_spark, str(tmp_path))
+    bucket.write(records)
+    assert rows_of(bucket.read(bucket.with_prefix(""))) == rows_of(records)
+
+
 @pytest.mark.parametrize("name", ["../outside.csv", "/absolute.csv", "a//b.csv"])
 def test_a_file_name_cannot_lead_out_of_the_bucket(spark, tmp_path, name):
     records = local_rows(spark, [(name, 1, "h")], BUCKET_RECORD)

@@ -2,12 +2,13 @@
 
 import pytest
 
-from kerbline.plans.cycles import dated_cycles
+from kerbline.plans.cycles import dated_cycles, deployment_cycles
 from kerbline.plans.merging import winning_rows
 from kerbline.plans.parsing import bad_records
-from kerbline.plans.report import look_up, vehicle_reports
+from kerbline.plans.report import current_cycles, look_up, top_rides
 from kerbline.queries import audits, codes, cycles, earnings, maps, operations
 from kerbline.queries.trial import warehouse_with_reports
+from kerbline.runtime.scratch import materialize
 from kerbline.schemas import RIDES
 from kerbline.sources.data_folder import DataFolder
 
@@ -59,9 +60,10 @@ def test_finding_the_next_pickup_is_one_shuffle_and_no_join(data, plan_of):
     assert "qr_code" not in plan
 
 
-def test_the_report_cuts_every_group_to_its_best_before_shuffling(data, warehouse, plan_of):
-    plan = plan_of(vehicle_reports(warehouse.cycles.read(), data.rides))
-    assert plan.count("Window [") == plan.count(", Partial") > 0
+def test_the_report_cuts_every_group_to_its_best_before_shuffling(data, plan_of):
+    cycles = materialize(deployment_cycles(data.deployments, data.pickups))
+    plan = plan_of(top_rides(current_cycles(cycles), data.rides))
+    assert plan.count("Window [") == plan.count(", Partial") == 2
 
 
 def test_looking_up_one_code_filters_in_the_scan(warehouse, plan_of):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from kerbline.jobs.cycles import rebuild_cycles
 from kerbline.jobs.reports import export_reports, report_on
 from kerbline.plans.holding import tag_rides
 from kerbline.plans.report import look_up, vehicle_reports
@@ -59,7 +60,9 @@ RIDES = [
 def warehouse(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("small")
     write_data_folder(folder, rides=RIDES, deployments=DEPLOYMENTS, pickups=PICKUPS)
-    return warehouse_with_reports(DataFolder(spark, str(folder)))
+    warehouse = warehouse_with_reports(DataFolder(spark, str(folder)))
+    rebuild_cycles(warehouse)
+    return warehouse
 
 
 @pytest.fixture(scope="module")
