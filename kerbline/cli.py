@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -15,6 +16,7 @@ from kerbline.jobs.imports import ImportResult, import_feeds, set_aside_bad_file
 from kerbline.jobs.reports import export_reports, rebuild_reports, report_on
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.documents import report_document
+from kerbline.plans.report import look_up
 from kerbline.queries.catalog import all_queries
 from kerbline.runtime.session import build_session
 from kerbline.schemas import FEEDS
@@ -28,6 +30,8 @@ _FEEDS = {feed.name: feed for feed in FEEDS}
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if an import stopped or a code has no report."""
     options = _parser().parse_args(arguments)
+    # Commands print their own results, which the library's warnings would only repeat.
+    logging.getLogger("kerbline").setLevel(logging.ERROR)
     return options.run(options) or 0
 
 
@@ -42,8 +46,8 @@ def _set_aside(options: Options) -> None:
     """Make later imports pass over the files that have a bad record, until they are repaired."""
     warehouse, bucket = _warehouse(options), options.bucket
     for name, prefix in _prefixes(options).items():
-        files = set_aside_bad_files(warehouse, bucket, _FEEDS[name], prefix, options.dialect)
-        print(f"{name}: set aside {files} files")
+        for file in set_aside_bad_files(warehouse, bucket, _FEEDS[name], prefix, options.dialect):
+            print(f"set aside {file.file_name}: record {file.first_bad_record_no} ({file.problem})")
 
 
 def _refresh(options: Options) -> int:
@@ -85,7 +89,11 @@ def _export(options: Options) -> None:
 
 def _show(options: Options) -> int:
     """Print one QR code's current report as JSON."""
-    report = report_on(_warehouse(options), options.code)
+    warehouse, code = _warehouse(options), options.code
+    if options.stored:
+        report = look_up(warehouse.reports.read(), code)
+    else:
+        report = report_on(warehouse, code)
     status, document = report.select("status", report_document()).first()
     print(document or status, file=sys.stdout if document else sys.stderr)
     return int(document is None)
@@ -143,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--interval", help='like "1 minute"; without it, stop once caught up')
     option = command("show", _show, stored)
     option("code")
+    option("--stored", action="store_true", help="look it up in the report table, which is faster")
     command("list", _list)
     option = command("query", _query)
     option("name", choices=all_queries(), metavar="name")
@@ -165,4 +174,4 @@ def _prefixes(options: Options) -> dict[str, str]:
 
 def _announce(results: list[ImportResult]) -> int:
     print(*results, sep="\n")
-    return int(any(result.bad_record for result in results))
+    return int(any(result.bad_file for result in results))

@@ -25,6 +25,7 @@ class CsvDialect:
     Every conversion gives null for text that breaks these rules.
     """
 
+    name = "strict"
     field_pattern = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
 
     @property

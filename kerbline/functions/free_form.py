@@ -80,6 +80,7 @@ class FreeFormDialect(CsvDialect):
     Words with no fixed instant, such as ``now``, ``today`` and ``infinity``, stay errors.
     """
 
+    name = "free_form"
     field_pattern = r'(?:"[^"]*+"|[^",]++)*+'
 
     def fields(self, record_text: Column) -> Column:

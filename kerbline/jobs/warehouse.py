@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.runtime.folder import Folder
 from kerbline.schemas import (
-    BUCKET_FILE,
     CYCLE,
     CYCLE_KEY,
     DATE,
@@ -99,11 +98,6 @@ class Warehouse:
         schema = record(ORIGIN, feed=TEXT, reason=TEXT, record_text=TEXT)
         return InsertOnlyTable(self.spark, self.path("quarantine"), schema, ORIGIN.fieldNames())
 
-    def set_aside(self, feed: Feed) -> InsertOnlyTable:
-        """The feed's files that imports pass over, for as long as they stay unchanged."""
-        path = f"{self.path('set_aside')}/{feed.name}"
-        return InsertOnlyTable(self.spark, path, BUCKET_FILE, BUCKET_FILE.fieldNames())
-
     def _read_input(self, feed: Feed) -> DataFrame:
         # Taking a mistyped location for an empty table would empty everything derived from it.
         if feed.name in self.locations and not Folder(self.spark, self.path(feed.name)).exists():

@@ -83,22 +83,24 @@ def bad_records(records: DataFrame) -> DataFrame:
     )
 
 
+def file_findings() -> list[Column]:
+    """Aggregates over a file's parsed records: how many there are, and which are bad."""
+    bad_record_no = F.when(F.isnotnull("problem"), F.col("record_no"))
+    return [
+        F.count_if(is_data_record()).alias("data_records"),
+        F.count("problem").alias("bad_records"),
+        F.min(bad_record_no).alias("first_bad_record_no"),
+        F.min_by("problem", bad_record_no).alias("problem"),
+    ]
+
+
 def file_verdicts(records: DataFrame) -> DataFrame:
     """What an import would do with each file.
 
     A feed's files load in name order. A file with a bad record is "rejected" and ends the import,
     so the good files after it are "blocked"; those before it are "accepted".
     """
-    is_bad = F.isnotnull("problem")
-    files = materialize(
-        check_records(records)
-        .groupBy("file_name", "feed")
-        .agg(
-            F.count_if(is_data_record()).alias("data_records"),
-            F.count_if(is_bad).alias("bad_records"),
-            F.min(F.when(is_bad, F.col("record_no"))).alias("first_bad_record_no"),
-        )
-    )
+    files = materialize(check_records(records).groupBy("file_name", "feed").agg(*file_findings()))
     in_order = running(
         files,
         Slices.measure(files, ["feed"], ["file_name"]),

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.csv_dialect import STRICT, CsvDialect
-from kerbline.jobs.imports import append_new_rows, parse_files
+from kerbline.jobs.feed_files import FeedFiles
+from kerbline.jobs.imports import append_new_rows
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.operators.joins import union_all
 from kerbline.plans.merging import as_stored, winning_rows
-from kerbline.plans.parsing import good_rows
 from kerbline.runtime.scratch import materialize
 from kerbline.runtime.session import side_by_side
-from kerbline.schemas import BUCKET_FILE, FEEDS, LONG, ORIGIN, TEXT, TIME, Feed, record
+from kerbline.schemas import FEEDS, ORIGIN, TEXT, TIME, Feed, record
 from kerbline.sources.bucket import Bucket
 from kerbline.sources.file_tasks import BucketFile
 from kerbline.sources.tables import InsertOnlyTable, local_rows
@@ -45,9 +45,9 @@ def import_arriving_files(
 ) -> LiveTable:
     """Import the feeds' CSV files as they land in the bucket.
 
-    A file with a bad record loads nothing and is recorded as rejected in ``file_log``, but does
-    not hold up later files. Repaired in place, it is imported again. Files that arrive together
-    count in name order. The result lists the rows added, with the record that each came from.
+    A file with a bad record loads nothing and is logged as set aside (see ``FeedFiles``), but does
+    not hold up later files. Files that arrive together count in name order, and each must be
+    complete when it appears. The result lists the rows added, with the record that each came from.
 
     Args:
         prefixes: By feed name, the prefixes that differ from it.
@@ -57,11 +57,12 @@ def import_arriving_files(
     prefix_of = {feed: (prefixes or {}).get(feed.name, feed.name) for feed in FEEDS}
 
     def import_batch(listing: DataFrame, _: int) -> None:
+        listed = [BucketFile(*file) for file in listing.collect()]
+
         def import_own_files(feed: Feed) -> None:
-            own = listing.where(F.col("file_name").startswith(prefix_of[feed]))
-            unseen = file_log(spark, folder, feed).unseen(own)
-            if files := [BucketFile(*file) for file in unseen.collect()]:
-                _load(warehouse, files, parse_files(bucket, files, feed, dialect), feed, folder)
+            own = [file for file in listed if file.file_name.startswith(prefix_of[feed])]
+            files = FeedFiles(bucket, feed, warehouse.path(feed.name), dialect)
+            _load_new(files, own, row_log(spark, folder, feed))
 
         side_by_side(spark, import_own_files, FEEDS)
 
@@ -72,41 +73,28 @@ def import_arriving_files(
     return LiveTable(query, added_rows)
 
 
-def file_log(spark: SparkSession, folder: str, feed: Feed) -> InsertOnlyTable:
-    """The feed's files that the stream has "accepted" or "rejected", with the first problem."""
-    schema = record(BUCKET_FILE, verdict=TEXT, first_bad_record_no=LONG, problem=TEXT)
-    return InsertOnlyTable(spark, f"{folder}/files/{feed.name}", schema, BUCKET_FILE.fieldNames())
-
-
 def row_log(spark: SparkSession, folder: str, feed: Feed) -> InsertOnlyTable:
     """The feed's rows that the stream has added, with the record that each came from."""
     schema = record(record(feed=TEXT, key_value=TEXT), ORIGIN, vehicle_id=TEXT, event_time=TIME)
     return InsertOnlyTable(spark, f"{folder}/rows/{feed.name}", schema, ["key_value"])
 
 
-def _load(
-    warehouse: Warehouse, files: list[BucketFile], parsed: DataFrame, feed: Feed, folder: str
-) -> None:
-    spark, table = warehouse.spark, warehouse.base(feed)
-    rejected = (
-        parsed.where(F.isnotnull("problem"))
-        .groupBy("file_name")
-        .agg(
-            F.min("record_no").alias("first_bad_record_no"),
-            F.min_by("problem", "record_no").alias("problem"),
-        )
-    )
-    accepted = good_rows(parsed, feed).join(rejected, "file_name", "left_anti")
+def _load_new(files: FeedFiles, listed: list[BucketFile], added_rows: InsertOnlyTable) -> None:
+    _, new = files.logged_and_new(listed)
+    if not new:
+        return
+    feed, table = files.feed, files.table
+    checked, rows = files.check(new)
+    bad_names = [(file.file_name,) for file in checked if file.problem]
+    rejected = local_rows(table.spark, bad_names, record(file_name=TEXT))
+    accepted = rows.join(rejected, "file_name", "left_anti")
     added = materialize(winning_rows(accepted, table.read(), feed))
-
-    # In this order, a batch that is repeated after any of the three writes completes the others.
     origins = {
         "feed": F.lit(feed.name),
         "key_value": F.col(feed.key),
         "event_time": F.col(feed.event_time),
     }
-    row_log(spark, folder, feed).insert(added.withColumns(origins))
+    # In this order, a batch that is repeated after any of the three writes completes the others.
+    added_rows.insert(added.withColumns(origins))
     table.append(as_stored(added, feed))
-    verdict = F.when(F.isnull("problem"), "accepted").otherwise("rejected")
-    handled = local_rows(spark, files, BUCKET_FILE).join(rejected, "file_name", "left")
-    file_log(spark, folder, feed).append(handled.withColumn("verdict", verdict))
+    files.add_to_log(checked)

@@ -33,11 +33,12 @@ def test_from_files_to_a_report_and_on_past_a_bad_file(run, tmp_path):
     assert status == 1 and "stopped at pickups/2.csv, record 2 (field_count)" in output
     assert run("show", "QB", *stored) == (1, "")
 
-    assert "pickups: set aside 1 files" in run("set-aside", *incoming)[1]
+    assert run("set-aside", *incoming) == (0, "set aside pickups/2.csv: record 2 (field_count)\n")
     assert run("import", "--feed", "pickups", *incoming)[0] == 0
     assert run("cycles", *stored) == run("reports", *stored) == (0, "")
     status, output = run("show", "QB", *stored)
     assert (status, json.loads(output)["rides"][0]["revenue"]) == (0, "3.5")
+    assert run("show", "QB", "--stored", *stored) == (0, output)
     assert Path(run("export", *stored)[1].strip()).is_dir()
 
 

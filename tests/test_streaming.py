@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from kerbline.jobs.feed_files import FeedFiles
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.cycles import deployment_cycles
 from kerbline.queries.trial import trial_warehouse, warehouse_with_reports
@@ -169,7 +170,8 @@ def test_importing_files(spark, run_with_crashes, data, folder, tmp_path):
     assert_matches(result, "stream_import_files", data)
     added = result.where("feed = 'rides'").count()
     assert warehouse.read_rides().count() == data.rides.count() + added
-    rejected = imports.file_log(spark, folder, RIDES).read().where("verdict = 'rejected'")
+    files = FeedFiles(Bucket(spark, bucket), RIDES, warehouse.path("rides"))
+    rejected = files.log.read().where(F.isnotnull("problem"))
     assert rows_of(rejected, "file_name", "first_bad_record_no", "problem") == [
         ("rides/6.csv", 3, "field_count"),
         ("rides/9.csv", 2, "field_count"),
