@@ -12,60 +12,61 @@ from kerbline.functions.csv_dialect import STRICT
 from kerbline.functions.free_form import FREE_FORM
 from kerbline.jobs.cycles import rebuild_cycles, refresh_recent_cycles
 from kerbline.jobs.fleet import refresh_from_files
-from kerbline.jobs.imports import ImportResult, import_feeds, set_aside_bad_files
+from kerbline.jobs.imports import ImportResult, check_bucket, import_feeds, set_aside_bad_files
 from kerbline.jobs.reports import export_reports, rebuild_reports, report_on
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.documents import report_document
 from kerbline.plans.report import look_up
 from kerbline.queries.catalog import all_queries
 from kerbline.runtime.session import build_session
-from kerbline.schemas import FEEDS
+from kerbline.schemas import FEEDS, Feed
 from kerbline.streaming.imports import import_arriving_files
 
 Options = argparse.Namespace
 
-_FEEDS = {feed.name: feed for feed in FEEDS}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an import stopped or a code has no report."""
+    """Run one command. The exit status is 1 if a file is bad or a code has no report."""
     options = _parser().parse_args(arguments)
     # Commands print their own results, which the library's warnings would only repeat.
     logging.getLogger("kerbline").setLevel(logging.ERROR)
     return options.run(options) or 0
 
 
+def _check(options: Options) -> int:
+    """Check the CSV files without loading any, and copy their bad records to the quarantine."""
+    found = check_bucket(_warehouse(options), options.bucket, _feeds(options), options.dialect)
+    bad_files = sorted(found.collect())
+    for file in bad_files:
+        print(f"{file.file_name}: {file.bad_records} bad, from record {file.first_bad_record_no}")
+    return int(bool(bad_files))
+
+
 def _import(options: Options) -> int:
     """Load CSV files into the base tables, up to each feed's first bad file."""
-    feeds = [_FEEDS[name] for name in dict.fromkeys(options.feed or _FEEDS)]
-    warehouse, prefixes = _warehouse(options), _prefixes(options)
-    return _announce(import_feeds(warehouse, options.bucket, feeds, prefixes, options.dialect))
+    warehouse, feeds = _warehouse(options), _feeds(options)
+    return _announce(import_feeds(warehouse, options.bucket, feeds, options.dialect))
 
 
 def _set_aside(options: Options) -> None:
     """Make later imports pass over the files that have a bad record, until they are repaired."""
-    warehouse, bucket = _warehouse(options), options.bucket
-    for name, prefix in _prefixes(options).items():
-        for file in set_aside_bad_files(warehouse, bucket, _FEEDS[name], prefix, options.dialect):
+    for feed in _feeds(options):
+        for file in set_aside_bad_files(_warehouse(options), options.bucket, feed, options.dialect):
             print(f"set aside {file.file_name}: record {file.first_bad_record_no} ({file.problem})")
 
 
 def _refresh(options: Options) -> int:
-    """Run the whole chain: the three imports, the cycles, the reports and their export."""
-    warehouse, prefixes = _warehouse(options), _prefixes(options)
-    return _announce(refresh_from_files(warehouse, options.bucket, prefixes, options.dialect))
+    """Run the whole chain: the imports, the cycles, the reports and their export."""
+    warehouse, feeds = _warehouse(options), _feeds(options)
+    return _announce(refresh_from_files(warehouse, options.bucket, feeds, options.dialect))
 
 
 def _watch(options: Options) -> None:
-    """Import files as they arrive, rejecting bad ones without stopping."""
-    warehouse = _warehouse(options)
+    """Import files as they arrive, setting bad ones aside without stopping."""
+    warehouse, feeds = _warehouse(options), _feeds(options)
+    folder = warehouse.path("file_stream")
     import_arriving_files(
-        warehouse,
-        options.bucket,
-        warehouse.path("file_stream"),
-        options.interval,
-        _prefixes(options),
-        options.dialect,
+        warehouse, options.bucket, folder, options.interval, feeds, options.dialect
     ).finished()
 
 
@@ -120,8 +121,14 @@ def _parser() -> argparse.ArgumentParser:
 
     incoming = argparse.ArgumentParser(add_help=False, parents=[stored])
     incoming.add_argument("--bucket", required=True, help="the folder of the CSV files")
-    for name in _FEEDS:
-        incoming.add_argument(f"--{name}-prefix", default=name, help="default: %(default)s")
+    incoming.add_argument(
+        "--feed",
+        action="append",
+        choices=[feed.name for feed in FEEDS],
+        help="may be repeated; default: all",
+    )
+    for feed in FEEDS:
+        incoming.add_argument(f"--{feed.name}-prefix", default=feed.prefix, metavar="PREFIX")
     incoming.add_argument(
         "--free-form",
         dest="dialect",
@@ -139,8 +146,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    option = command("import", _import, incoming)
-    option("--feed", action="append", choices=_FEEDS, help="may be repeated; default: all")
+    command("check", _check, incoming)
+    command("import", _import, incoming)
     command("set-aside", _set_aside, incoming)
     option = command("cycles", _cycles, stored)
     option("--last-days", type=int, help="rebuild only the cycles deployed in so many days")
@@ -168,8 +175,9 @@ def _warehouse(options: Options) -> Warehouse:
     return Warehouse(_session(), options.warehouse)
 
 
-def _prefixes(options: Options) -> dict[str, str]:
-    return {name: getattr(options, f"{name}_prefix") for name in _FEEDS}
+def _feeds(options: Options) -> list[Feed]:
+    chosen = (feed for feed in FEEDS if not options.feed or feed.name in options.feed)
+    return [feed.under(getattr(options, f"{feed.name}_prefix")) for feed in chosen]
 
 
 def _announce(results: list[ImportResult]) -> int:

@@ -58,9 +58,9 @@ class FeedFiles:
         path = f"{self.table_path}/_imports/files"
         return InsertOnlyTable(self.bucket.spark, path, _LOG_ENTRY, BUCKET_FILE.names)
 
-    def listing(self, prefix: str | None) -> list[BucketFile]:
-        """The files with this name prefix, by default the feed's name, in load order."""
-        return self.bucket.with_prefix(self.feed.name if prefix is None else prefix)
+    def listing(self) -> list[BucketFile]:
+        """The feed's files, in load order."""
+        return self.bucket.with_prefix(self.feed.prefix)
 
     def logged_and_new(
         self, files: Sequence[BucketFile]

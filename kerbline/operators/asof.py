@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import union_all
@@ -53,6 +53,6 @@ def asof_join(
     )
 
 
-def _place(on: tuple[str, str], turn: int) -> list:
+def _place(on: tuple[str, str], turn: int) -> list[Column]:
     time, row_id = on
     return [F.col(time).alias("_time"), F.lit(turn).alias("_turn"), F.col(row_id).alias("_id")]

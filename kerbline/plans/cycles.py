@@ -114,7 +114,10 @@ def slim_cycles(deployments: DataFrame, pickups: DataFrame, n: int) -> DataFrame
     A code's ``n`` latest cycles are always among these, so reports need no others.
     """
     latest = latest_deployments(deployments, pickups, n)
-    coded = latest.join(vehicle_codes(pickups), "vehicle_id", "left")
+    deployed, picked_up = (each.select("vehicle_id").distinct() for each in (deployments, pickups))
+    carriers = union_all([vehicle_codes(pickups), deployed.subtract(picked_up)])
+    # Here it is a vehicle's codes that may be many, so they are the side that is split.
+    coded = balanced_join(carriers, latest, "vehicle_id", split_by=["qr_code"], like=pickups)
     return coded.select(*CYCLE.fieldNames(), "recency")
 
 

@@ -64,22 +64,23 @@ def good_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
     return parsed.where(is_good_record()).select(*feed.columns, "file_name", "record_no")
 
 
-def check_records(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def check_records(
+    records: DataFrame, feeds: Sequence[Feed] = FEEDS, dialect: CsvDialect = STRICT
+) -> DataFrame:
     """The records of all files that belong to a feed, with their ``feed`` and ``problem``."""
-    return union_all(
-        parse_records(records.where(F.col("file_name").startswith(feed.name)), feed).select(
-            *records.columns, F.lit(feed.name).alias("feed"), "problem"
-        )
-        for feed in feeds
-    )
 
+    def checked(feed: Feed) -> DataFrame:
+        own = records.where(F.col("file_name").startswith(feed.prefix))
+        parsed = parse_records(own, feed, dialect)
+        return parsed.select(*records.columns, F.lit(feed.name).alias("feed"), "problem")
 
-def bad_records(records: DataFrame) -> DataFrame:
-    """Every record that would make an import fail, unchanged, with the ``reason``."""
-    return (
-        check_records(records)
-        .where(F.isnotnull("problem"))
-        .select("file_name", "record_no", "feed", F.col("problem").alias("reason"), "record_text")
+    return union_all(map(checked, feeds))
+
+
+def bad_records(checked: DataFrame) -> DataFrame:
+    """The checked records that would make an import fail, unchanged, with the ``reason``."""
+    return checked.where(F.isnotnull("problem")).select(
+        "file_name", "record_no", "feed", F.col("problem").alias("reason"), "record_text"
     )
 
 
@@ -94,13 +95,13 @@ def file_findings() -> list[Column]:
     ]
 
 
-def file_verdicts(records: DataFrame) -> DataFrame:
-    """What an import would do with each file.
+def file_verdicts(checked: DataFrame) -> DataFrame:
+    """What an import would do with each file of the checked records.
 
     A feed's files load in name order. A file with a bad record is "rejected" and ends the import,
     so the good files after it are "blocked"; those before it are "accepted".
     """
-    files = materialize(check_records(records).groupBy("file_name", "feed").agg(*file_findings()))
+    files = materialize(checked.groupBy("file_name", "feed").agg(*file_findings()))
     in_order = running(
         files,
         Slices.measure(files, ["feed"], ["file_name"]),

@@ -133,7 +133,8 @@ def vehicle_reports(cycles: DataFrame, rides: DataFrame, n: int = REPORT_ITEMS)
     )
     is_dated = F.isnotnull("time_deployment")
     room = n - list_size("rides")
-    return histories.join(ride_lists, "deployment_task_id", "left").select(
+    both = balanced_join(histories, ride_lists, "deployment_task_id", "left", split_by=["qr_code"])
+    return both.select(
         "qr_code",
         F.when(is_dated, OK).otherwise(UNDATED).alias("status"),
         "rides",

@@ -69,7 +69,7 @@ def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records(data: DataFolder, feed: Feed) -> DataFrame:
     bucket = Bucket(data.spark, unpacked_bucket(data.bucket_records))
-    return bucket.read(bucket.with_prefix(feed.name))
+    return bucket.read(bucket.with_prefix(feed.prefix))
 
 
 def _typed_rows(data: DataFolder, feed: Feed) -> DataFrame:

@@ -61,21 +61,21 @@ def resume_imports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each ``.csv`` file directly inside the bucket's ``rides`` folder."""
-    bucket = Bucket(spark, unpacked_bucket(DataFolder(spark, data_dir).bucket_records, RIDES.name))
+    bucket = Bucket(spark, unpacked_bucket(DataFolder(spark, data_dir).bucket_records, "rides"))
     records = bucket.read(bucket.with_suffix("rides", ".csv"))
     return parsing.summarize_ride_files(parsing.parse_records(records, RIDES))
 
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which waiting files an import would accept, reject or never reach, without running one."""
-    return parsing.file_verdicts(DataFolder(spark, data_dir).bucket_records)
+    return parsing.file_verdicts(parsing.check_records(DataFolder(spark, data_dir).bucket_records))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every waiting record that needs repair, and why."""
     data = DataFolder(spark, data_dir)
     warehouse = trial_warehouse(data)
-    imports.quarantine_bad_records(warehouse, data.bucket_records)
+    imports.quarantine_bad_records(warehouse, parsing.check_records(data.bucket_records))
     return warehouse.quarantine.read()
 
 
@@ -111,7 +111,7 @@ def vehicle_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _imported(data: DataFolder, feed: Feed) -> DataFrame:
-    bucket = unpacked_bucket(data.bucket_records, feed.name)
+    bucket = unpacked_bucket(data.bucket_records, feed.prefix)
     table = trial_warehouse(data, [feed]).base(feed)
     imports.import_feed(data.spark, feed, bucket, table.path)
     return table.read()

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics import crews, fleet_state, sketches
+from kerbline.jobs.fleet import rebuild_activity_sketches
 from kerbline.queries.trial import trial_warehouse
 from kerbline.sources.data_folder import DataFolder
 
@@ -36,10 +37,9 @@ def peak_concurrent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and four-weekly active vehicles, from stored daily sketches."""
-    data = DataFolder(spark, data_dir)
-    activity = trial_warehouse(data).activity_sketches
-    activity.replace(sketches.daily_activity(data.rides))
-    return sketches.trailing_active_vehicles(activity.read())
+    warehouse = trial_warehouse(DataFolder(spark, data_dir))
+    rebuild_activity_sketches(warehouse)
+    return sketches.trailing_active_vehicles(warehouse.activity_sketches.read())
 
 
 def depot_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The declared schema of every table, and the three feeds that fill the base tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -29,7 +29,7 @@ SKETCH = BinaryType()
 
 def record(*parts: StructType, **columns: DataType) -> StructType:
     """A struct type with the fields of ``parts`` followed by the named nullable columns."""
-    inherited = [field for part in parts for field in part]
+    inherited = [column for part in parts for column in part]
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
@@ -91,16 +91,22 @@ class Feed:
     """One kind of CSV file, and the table that it is loaded into.
 
     Attributes:
-        name: The table's name, and the default prefix of the feed's file names.
+        name: The table's name.
         schema: The fields of a CSV record in file order. The first is the table's key.
         stored_schema: The table's columns, derived ones included.
         event_time: The column that places a row on its vehicle's timeline.
+        prefix: What the names of the feed's files start with.
     """
 
     name: str
     schema: StructType
     stored_schema: StructType
     event_time: str
+    prefix: str = field(compare=False)
+
+    def under(self, prefix: str) -> "Feed":
+        """The same feed, from files with another name prefix."""
+        return replace(self, prefix=prefix)
 
     @property
     def columns(self) -> list[str]:
@@ -116,8 +122,10 @@ class Feed:
         return record(self.schema, ORIGIN, time_received=TIME)
 
 
-RIDES = Feed("rides", RIDE, STORED_RIDE, event_time="time_ride_start")
-DEPLOYMENTS = Feed("deployments", DEPLOYMENT, DEPLOYMENT, event_time="time_task_resolved")
-PICKUPS = Feed("pickups", PICKUP, PICKUP, event_time="time_task_created")
+RIDES = Feed("rides", RIDE, STORED_RIDE, event_time="time_ride_start", prefix="rides")
+DEPLOYMENTS = Feed(
+    "deployments", DEPLOYMENT, DEPLOYMENT, event_time="time_task_resolved", prefix="deployments"
+)
+PICKUPS = Feed("pickups", PICKUP, PICKUP, event_time="time_task_created", prefix="pickups")
 FEEDS = (RIDES, DEPLOYMENTS, PICKUPS)
 TASK_FEEDS = (DEPLOYMENTS, PICKUPS)

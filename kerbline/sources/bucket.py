@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.csv_dialect import STRICT, CsvDialect
 from kerbline.operators.slices import SLICE, Slices
 from kerbline.runtime.folder import Folder
-from kerbline.schemas import FLAG, INT, LONG, TEXT, record
+from kerbline.schemas import BUCKET_FILE, FLAG, INT, LONG, TEXT, record
 from kerbline.sources import bucket_watch, file_tasks
 from kerbline.sources.file_tasks import BucketFile
 from kerbline.sources.tables import local_rows
@@ -110,10 +110,13 @@ class Bucket:
         return records.withColumn("record_text", F.col("record_text").cast("string"))
 
     def write(self, records: DataFrame) -> None:
-        """The inverse of ``read``: turn records into new files.
+        """The inverse of ``read``: turn records into files, none of which may exist yet.
 
         A very large file is sorted and written in parts by many tasks, and then put together.
         """
+        existing = local_rows(self.spark, self.with_prefix(""), BUCKET_FILE)
+        if clash := records.join(existing, "file_name", "left_semi").first():
+            raise FileExistsError(f"{self.uri}/{clash.file_name}")
         slices = Slices.measure(records, ["file_name"], ["record_no"])
         if slices.cuts is None:
             self._write_whole_files(records)

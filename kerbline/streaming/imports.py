@@ -1,6 +1,6 @@
 """Loading the base tables continuously."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def import_arriving_files(
     bucket_folder: str,
     folder: str,
     interval: str | None = None,
-    prefixes: Mapping[str, str] | None = None,
+    feeds: Sequence[Feed] = FEEDS,
     dialect: CsvDialect = STRICT,
 ) -> LiveTable:
     """Import the feeds' CSV files as they land in the bucket.
@@ -48,29 +48,25 @@ def import_arriving_files(
     A file with a bad record loads nothing and is logged as set aside (see ``FeedFiles``), but does
     not hold up later files. Files that arrive together count in name order, and each must be
     complete when it appears. The result lists the rows added, with the record that each came from.
-
-    Args:
-        prefixes: By feed name, the prefixes that differ from it.
     """
     spark = warehouse.spark
     bucket = Bucket(spark, bucket_folder)
-    prefix_of = {feed: (prefixes or {}).get(feed.name, feed.name) for feed in FEEDS}
 
     def import_batch(listing: DataFrame, _: int) -> None:
         listed = [BucketFile(*file) for file in listing.collect()]
 
         def import_own_files(feed: Feed) -> None:
-            own = [file for file in listed if file.file_name.startswith(prefix_of[feed])]
+            own = [file for file in listed if file.file_name.startswith(feed.prefix)]
             files = FeedFiles(bucket, feed, warehouse.path(feed.name), dialect)
             _load_new(files, own, row_log(spark, folder, feed))
 
-        side_by_side(spark, import_own_files, FEEDS)
+        side_by_side(spark, import_own_files, feeds)
 
     def added_rows() -> DataFrame:
-        return union_all(row_log(spark, folder, feed).read() for feed in FEEDS)
+        return union_all(row_log(spark, folder, feed).read() for feed in feeds)
 
-    query = for_each_batch(bucket.watch(list(prefix_of.values())), import_batch, folder, interval)
-    return LiveTable(query, added_rows)
+    listings = bucket.watch([feed.prefix for feed in feeds])
+    return LiveTable(for_each_batch(listings, import_batch, folder, interval), added_rows)
 
 
 def row_log(spark: SparkSession, folder: str, feed: Feed) -> InsertOnlyTable:

@@ -66,6 +66,11 @@ def test_large_files_are_put_together_from_parts(slicing_spark, tmp_path, awkwar
     assert rows_of(bucket.read(bucket.with_prefix(""))) == rows_of(records)
 
 
+def test_an_existing_file_is_never_replaced(spark, bucket):
+    with pytest.raises(FileExistsError, match="rides_old.csv"):
+        bucket.write(local_rows(spark, [("rides_old.csv", 1, "new")], BUCKET_RECORD))
+
+
 @pytest.mark.parametrize("name", ["../outside.csv", "/absolute.csv", "a//b.csv"])
 def test_a_file_name_cannot_lead_out_of_the_bucket(spark, tmp_path, name):
     records = local_rows(spark, [(name, 1, "h")], BUCKET_RECORD)

@@ -29,6 +29,7 @@ def test_from_files_to_a_report_and_on_past_a_bad_file(run, tmp_path):
     stored = ["--warehouse", str(tmp_path / "warehouse")]
     incoming = [*stored, "--bucket", write_files(tmp_path / "in", FILES), "--rides-prefix", "trips"]
 
+    assert run("check", *incoming) == (1, "pickups/2.csv: 1 bad, from record 2\n")
     status, output = run("refresh", *incoming)
     assert status == 1 and "stopped at pickups/2.csv, record 2 (field_count)" in output
     assert run("show", "QB", *stored) == (1, "")

@@ -1,10 +1,13 @@
 """Properties of the physical plans on which scaling depends."""
 
+import re
+
 import pytest
 
+from kerbline.operators.slices import balanced_join
 from kerbline.plans.cycles import dated_cycles, deployment_cycles
 from kerbline.plans.merging import winning_rows
-from kerbline.plans.parsing import bad_records
+from kerbline.plans.parsing import bad_records, check_records
 from kerbline.plans.report import current_cycles, look_up, top_rides
 from kerbline.queries import audits, codes, cycles, earnings, maps, operations
 from kerbline.queries.trial import warehouse_with_reports
@@ -66,6 +69,15 @@ def test_the_report_cuts_every_group_to_its_best_before_shuffling(data, plan_of)
     assert plan.count("Window [") == plan.count(", Partial") == 2
 
 
+def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, slicing_spark, data, plan_of):
+    def joined(session):
+        tables = DataFolder(session, data.root)
+        return balanced_join(tables.rides, tables.pickups, "vehicle_id", split_by=["ride_id"])
+
+    assert "Exchange hashpartitioning" not in plan_of(joined(spark))
+    assert re.search(r"SortMergeJoin \[vehicle_id#\d+, _slice", plan_of(joined(slicing_spark)))
+
+
 def test_looking_up_one_code_filters_in_the_scan(warehouse, plan_of):
     assert "EqualTo(qr_code,QA)" in plan_of(look_up(warehouse.reports.read(), "QA"), "formatted")
 
@@ -77,5 +89,5 @@ def test_a_small_batch_is_broadcast_to_the_stored_keys(data, plan_of):
 
 
 def test_a_filter_on_the_problem_does_not_parse_records_again(data, plan_of):
-    plan = plan_of(bad_records(data.bucket_records), "formatted")
+    plan = plan_of(bad_records(check_records(data.bucket_records)), "formatted")
     assert plan.count("regexp_extract_all") == plan.count("StringStartsWith(file_name") == 3
