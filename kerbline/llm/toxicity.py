@@ -1,10 +1,11 @@
 """Toxic passages as maximal scoring segments.
 
 Each word scores the log-odds of toxic against clean text, smoothed by a Dirichlet prior that
-follows the pooled word frequencies. Words that are not significantly more common in toxic text
-share one small negative score. A passage is then a maximal scoring segment, which no amount of
-clean text around it dilutes. An extreme-value law says how likely such a score is to arise by
-chance in a text of that length, and turns a document's passages into one calibrated score.
+follows the pooled word frequencies. A word that is not significantly more common in toxic text
+falls back on its stem, which catches rare inflections, and else on one small negative score. A
+passage is then a maximal scoring segment, which no amount of clean text around it dilutes. An
+extreme-value law says how likely such a score is to arise by chance in a text of that length, and
+turns a document's passages into one calibrated score.
 """
 
 import math
@@ -21,7 +22,7 @@ from kerbline.llm.arrays import flat_bytes, run_starts
 from kerbline.llm.corpus import Columns, labelled_sample, map_portions, per_text, settle, texts_of
 from kerbline.llm.dart_sketch import shingle_sets, signatures
 from kerbline.llm.segments import ExtremeValueLaw, Segment, maximal_segments
-from kerbline.llm.words import alphanumeric_words
+from kerbline.llm.words import Words, alphanumeric_words
 
 _VERDICT = """score double, log_odds double, n_words long,
     passages array<struct<begin: int, end: int, log_odds: double, e_value: double>>"""
@@ -29,13 +30,17 @@ _VERDICT = """score double, log_odds double, n_words long,
 # The examples are counted by label, and by whether they are set aside for the calibration.
 _COUNTS = ["clean", "toxic", "clean_aside", "toxic_aside"]
 
+# The stem of a longer word is so many of its first characters, followed by this mark.
+_STEM_LENGTH = 5
+_STEM_MARK = "*"
+
 # An example is original if no smaller id holds more than a quarter of this many of its shingles.
 _SAMPLED_SHINGLES = 16
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``log_odds`` of the lower-cased ``words``, that of all others, and their calibration."""
+    """The ``log_odds`` of lower-cased ``words`` and stems, that of all others, and their law."""
 
     words: pa.Array
     log_odds: np.ndarray
@@ -44,7 +49,8 @@ class ToxicityModel:
 
     def scan(self, texts: pa.Array, max_e_value: float) -> Columns:
         words = alphanumeric_words(texts)
-        entries = pc.index_in(words.lower_cased(), self.words).fill_null(-1).to_numpy()
+        known = (pc.index_in(form, self.words) for form in _forms(words))
+        entries = pc.coalesce(*known).fill_null(-1).to_numpy()
         places = np.flatnonzero((entries >= 0)[words.codes])
         scores = self.log_odds[entries[words.codes[places]]]
         hit_bounds, counts = np.searchsorted(places, words.bounds), words.counts
@@ -95,6 +101,7 @@ def fit_toxicity(
     columns = ", ".join(["word string", *(f"{name} long" for name in _COUNTS)])
     counts = settle(
         map_portions(examples.withColumn("aside", aside), _count_words, columns)
+        .where(F.isnotnull("word"))
         .groupBy("word")
         .agg(*[F.sum(name).alias(name) for name in _COUNTS])
     )
@@ -151,28 +158,37 @@ def _originals(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(originals), "doc_id", "left_semi")
 
 
+def _forms(words: Words) -> list[pa.Array]:
+    """Each distinct word in lower case, and its stem, which is null for a short word."""
+    whole = words.lower_cased()
+    stems = pc.utf8_replace_slice(whole, _STEM_LENGTH, 2**31, _STEM_MARK)
+    return [whole, pc.if_else(pc.greater(pc.utf8_length(whole), _STEM_LENGTH), stems, None)]
+
+
 def _count_words(rows: pa.RecordBatch) -> Columns:
     words = alphanumeric_words(rows["text"])
-    lowered = words.lower_cased().dictionary_encode()
-    size = len(lowered.dictionary)
-    codes = lowered.indices.to_numpy()[words.codes].astype(np.int64)
-    uses = np.sort(codes * len(rows) + np.repeat(np.arange(len(rows)), words.counts))
+    forms = pa.concat_arrays(_forms(words)).dictionary_encode(null_encoding="encode")
+    size = len(forms.dictionary)
+    codes = forms.indices.to_numpy().astype(np.int64).reshape(2, -1).take(words.codes, axis=1)
+    uses = np.sort(codes * len(rows) + np.repeat(np.arange(len(rows)), words.counts), axis=None)
     codes, texts = np.divmod(uses[run_starts(uses)], len(rows))
     kinds = np.asarray(rows["label"]) + 2 * np.asarray(rows["aside"])
     counts = np.bincount(kinds[texts] * size + codes, minlength=len(_COUNTS) * size)
-    return {"word": lowered.dictionary, **dict(zip(_COUNTS, counts.reshape(len(_COUNTS), size)))}
+    return {"word": forms.dictionary, **dict(zip(_COUNTS, counts.reshape(len(_COUNTS), size)))}
 
 
 def _uncalibrated(
     counts: DataFrame, prior_share: float, min_log_odds: float, max_words: int
 ) -> ToxicityModel:
     """The model of the columns ``toxic`` and ``clean``, with the law that theory gives it."""
-    toxic, clean, n_words = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    whole_words = counts.where(~F.col("word").endswith(_STEM_MARK))
+    toxic, clean, n_words = whole_words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not toxic or not clean:
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), 0.0, ExtremeValueLaw(0.0))
     pooled = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     # The prior follows the pooled frequencies, plus one sighting of every word.
-    prior, prior_mass = prior_share * pooled + 1 / (toxic + clean), prior_share + n_words / (toxic + clean)
+    prior = prior_share * pooled + 1 / (toxic + clean)
+    prior_mass = prior_share + n_words / (toxic + clean)
 
     def rate(name: str, total: int) -> Column:
         return (F.col(name) / total + prior) / (1 + prior_mass)
@@ -195,12 +211,15 @@ def _uncalibrated(
         .limit(max_words)
         .toArrow()
     )
-    in_toxic, in_clean = telling["in_toxic"].to_numpy(), telling["in_clean"].to_numpy()
-    background = math.log((1 - in_toxic.sum()) / (1 - in_clean.sum()))
-    # Log-odds have a decay of 1, and with rare, high scores K is about their rate in toxic text.
-    law = ExtremeValueLaw(math.log(in_toxic.sum() or 1))
     words = telling["word"].combine_chunks()
-    return ToxicityModel(words, np.log(in_toxic / in_clean), background, law)
+    rates = np.column_stack((telling["in_toxic"], telling["in_clean"]))
+    # Words and stems mostly cover the same text, so the larger of the two stands for both.
+    is_stem = np.asarray(pc.ends_with(words, _STEM_MARK))
+    of_toxic, of_clean = max(tuple(rates[kind].sum(axis=0)) for kind in (is_stem, ~is_stem))
+    # Log-odds have a decay of 1, and with rare, high scores K is about their rate in toxic text.
+    law = ExtremeValueLaw(math.log(of_toxic or 1))
+    background = math.log((1 - of_toxic) / (1 - of_clean))
+    return ToxicityModel(words, np.log(rates[:, 0] / rates[:, 1]), background, law)
 
 
 def _character_offsets(data: np.ndarray, edges: list[int]) -> list[int]:
