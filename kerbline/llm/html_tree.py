@@ -139,14 +139,9 @@ class Document:
             if not self._close(HEADINGS if tag in HEADINGS else {tag}, scope) and tag == "p":
                 self._open[-1].children.append(Element("p", {}))
         else:
-            self._end_inline(tag)
-
-    def _end_inline(self, tag: str) -> None:
-        """End an inline element. Blocks that were left open inside it go on outside it."""
-        for element in self._close({tag}, _SCOPE):
-            if element.tag in BLOCKS:
-                self._open[-1].children.append(Element(element.tag, element.attributes))
-                self._open.append(self._open[-1].children[-1])
+            # The end of an inline element does not end the blocks that were opened within it.
+            blocks = [each for each in self._close({tag}, _SCOPE) if each.tag in BLOCKS]
+            self._open.extend(blocks)
 
     def _close(self, tags: set[str], scope: frozenset[str]) -> list[Element]:
         """End the innermost open one of the tags and all within it, and return what was ended."""
