@@ -24,6 +24,9 @@ Columns = Mapping[str, Any]
 # Array code takes this much text at a time, and needs some tens of times as much memory.
 PORTION_BYTES = 2 * 1024**2
 
+# The most 64-bit words in a broadcast Bloom filter. They suffice for some twenty million ids.
+_FILTER_WORDS = 2**21
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,6 +42,21 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
+def thinned(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All texts whose ``doc_id`` is wanted, and few others, so that a join shuffles only those.
+
+    The Bloom filter has a bounded size. With ever more ids it merely lets more texts through.
+    """
+    hashed = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS)).alias("_word")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = texts.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*texts.columns)
+
+
 def fold(folds: int) -> Column:
     """A document's fold, from 0, by a rule that any other system can reproduce."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

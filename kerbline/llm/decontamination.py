@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.corpus import Columns, map_portions, readable, settle, texts_of
+from kerbline.llm.corpus import Columns, map_portions, readable, settle, texts_of, thinned
 from kerbline.llm.string_tiling import RollingHashes, greedy_tiles
 from kerbline.llm.words import alphanumeric_words, gram_hashes
 from kerbline.operators.slices import balanced_join
@@ -67,7 +67,7 @@ def benchmark_overlaps(
     )
     tile = partial(_tile, min_match=min_match, min_coverage=min_coverage)
     tiled = settle(
-        map_portions(texts.join(suspects, "doc_id"), tile, _TILED)
+        map_portions(thinned(texts, suspects).join(suspects, "doc_id"), tile, _TILED)
         .groupBy("doc_id", "item")
         .agg(F.max(F.struct("coverage", "tiles")).alias("best"))
     )
