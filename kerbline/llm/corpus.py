@@ -50,7 +50,8 @@ def thinned(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     hashed = F.xxhash64("doc_id")
     word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS)).alias("_word")
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
     probed = texts.select("*", word).join(F.broadcast(words), "_word")

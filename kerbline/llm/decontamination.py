@@ -58,10 +58,10 @@ def benchmark_overlaps(
     items = named.select("item", "text").distinct()
 
     pairs = _candidates(texts, _item_seeds(items, min_match, min_coverage), min_match)
-    row = F.floor(F.row_number().over(Window.partitionBy("doc_id").orderBy("item")) / _ITEMS_PER_ROW)
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("item"))
     suspects = settle(
         balanced_join(pairs, items, "item", split_by=["doc_id"])
-        .withColumn("row", row)
+        .withColumn("row", F.floor(place / _ITEMS_PER_ROW))
         .groupBy("doc_id", "row")
         .agg(F.collect_list(F.struct("item", "text")).alias("items"))
     )
@@ -173,7 +173,8 @@ def _tile(rows: pa.RecordBatch, min_match: int, min_coverage: float) -> Columns:
     patterns = zip(items.field("item").to_pylist(), _token_strings(items.field("text")))
     counts = rows["items"].value_lengths().to_pylist()
     found = {"doc_id": [], "item": [], "coverage": [], "tiles": []}
-    for doc_id, text, count in zip(rows["doc_id"].to_pylist(), _token_strings(rows["text"]), counts):
+    texts = _token_strings(rows["text"])
+    for doc_id, text, count in zip(rows["doc_id"].to_pylist(), texts, counts):
         for item, pattern in islice(patterns, count):
             tiles = greedy_tiles(pattern, text, min_match)
             coverage = sum(tile.length for tile in tiles) / len(pattern.tokens)

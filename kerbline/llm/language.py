@@ -127,7 +127,8 @@ def _count_words(rows: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
     words = vocabulary.split(pc.utf8_lower(rows["text"]))
     languages = rows["lang"].dictionary_encode()
     of_texts = languages.indices.to_numpy().astype(np.int64) << 32
-    uses = np.append(np.repeat(of_texts, words.counts) | words.codes, of_texts | len(words.distinct))
+    of_words = np.repeat(of_texts, words.counts)
+    uses = np.append(of_words | words.codes, of_texts | len(words.distinct))
     uses.sort()
     firsts = run_starts(uses)
     spellings = pa.concat_arrays([words.distinct, pa.nulls(1, words.distinct.type)])

@@ -12,6 +12,7 @@ anchors, and neighbouring windows mostly share theirs. Only anchors are shuffled
    to each unmatched window that chose it, and those few windows meet by a 128-bit fingerprint.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -141,14 +142,14 @@ def _held_earlier(windows: DataFrame) -> DataFrame:
 def _merged(matches: DataFrame) -> DataFrame:
     """Join the matches of a document that overlap or touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    end = F.col("start") + F.col("length")
+    end, length = F.col("start") + F.col("length"), F.col("end") - F.col("start")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
     return (
         matches.withColumn("opening", opening)
-        .select("doc_id", "source_id", end.alias("end"), F.max("opening").over(in_order).alias("at"))
-        .groupBy("doc_id", F.col("at").alias("start"))
-        .agg(F.max(F.col("end") - F.col("at")).alias("length"), F.min("source_id").alias("source_id"))
+        .withColumns({"end": end, "start": F.max("opening").over(in_order)})
+        .groupBy("doc_id", "start")
+        .agg(F.max(length).alias("length"), F.min("source_id").alias("source_id"))
     )
 
 
@@ -181,7 +182,9 @@ def _anchors(rows: pa.RecordBatch, min_words: int, anchor_words: int) -> Columns
     }
 
 
-def _extend(batches, min_words: int, anchor_words: int):
+def _extend(
+    batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int
+) -> Iterator[Columns]:
     """The matches that seeds grow into, with a source, and the windows left over, with hashes."""
     for rows in in_portions(batches):
         excerpts = rows["excerpts"].flatten()
@@ -196,11 +199,15 @@ def _extend(batches, min_words: int, anchor_words: int):
                 "length": lengths,
                 "source_id": excerpts.field("source_id").take(sources),
             } | dict.fromkeys(["anchor", "window"], pa.nulls(len(starts)))
-        own = words._replace(codes=words.codes[: len(is_matched)], bounds=words.bounds[: len(rows) + 1])
+        own = words._replace(
+            codes=words.codes[: len(is_matched)], bounds=words.bounds[: len(rows) + 1]
+        )
         yield _unmatched_windows(rows, own, is_matched, min_words, anchor_words)
 
 
-def _matches(words: Words, excerpts: pa.ListArray, min_words: int):
+def _matches(
+    words: Words, excerpts: pa.ListArray, min_words: int
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Lay each excerpt on its text at each alignment, and find the long runs of equal words.
 
     ``words`` holds the texts and then the excerpts. Yields the text, the excerpt, the first word
@@ -250,7 +257,8 @@ def _trim(rows: pa.RecordBatch) -> Columns:
     texts, spans = _unnested(rows["spans"])
     stays = ~_covered(words, texts, *(column.to_numpy() for column in spans.flatten()))
     staying = run_sums(stays, words.bounds, np.int64)
-    kept = pa.LargeListArray.from_arrays(bounds_of(staying), words.distinct.take(words.codes[stays]))
+    spellings = words.distinct.take(words.codes[stays])
+    kept = pa.LargeListArray.from_arrays(bounds_of(staying), spellings)
     joined = pc.binary_join(kept, pa.scalar(b" ", pa.large_binary()))
     return {
         "doc_id": rows["doc_id"],
@@ -260,7 +268,9 @@ def _trim(rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _covered(words: Words, texts: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int):
+def _covered(
+    words: Words, texts: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int
+) -> np.ndarray:
     """Which words lie in the given spans of the given texts, as far as those texts go."""
     sizes = np.clip(words.counts[texts] - starts, 0, lengths)
     covered = np.zeros(len(words.codes), bool)

@@ -58,7 +58,8 @@ class ToxicityModel:
         pooled, passages = np.zeros(len(texts)), [[]] * len(texts)
         for text in np.flatnonzero(np.diff(hit_bounds)):
             own = slice(*hit_bounds[text : text + 2])
-            firsts, lasts, lows, highs = map(np.array, zip(*self._segments(places[own], scores[own])))
+            segments = self._segments(places[own], scores[own])
+            firsts, lasts, lows, highs = map(np.array, zip(*segments))
             pooled[text] = np.logaddexp.reduce(highs - lows)
             edges = np.column_stack((words.begins[firsts], words.ends[lasts])).reshape(-1)
             offsets = _character_offsets(data, [byte_bounds[text], *edges])
