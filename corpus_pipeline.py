@@ -69,6 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are written out first, so that Spark sees whether they are few enough to broadcast."""
+    """The ids are written out first, so that Spark sees whether it can broadcast them."""
     ids = settle(rejected.select("doc_id"))
     return docs.where(F.isnotnull("doc_id")).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
