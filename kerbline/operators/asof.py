@@ -21,6 +21,7 @@ def asof_join(
     right_on: tuple[str, str],
     forward: bool = False,
     strict: bool = False,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Give each left row the columns of the closest right row with the same keys, else nulls.
 
@@ -34,6 +35,7 @@ def asof_join(
             when looking forward, the greatest when looking back.
         forward: Look for the next right row rather than the previous one.
         strict: Pass over right rows at the very same time.
+        slices: Cuts of the large keys by time and id, if they have been measured already.
     """
     # At equal times, the side that takes the earlier turn is visible only when looking back.
     right_turn = int(forward != strict)
@@ -43,7 +45,10 @@ def asof_join(
     )
     timeline = union_all([left.select("*", *_place(left_on, 1 - right_turn)), targets])
 
-    slices = Slices.measure(timeline, keys, _TIMELINE_ORDER)
+    if slices is None:
+        slices = Slices.measure(timeline, keys, _TIMELINE_ORDER)
+    else:
+        slices = slices.ordered_by(*_TIMELINE_ORDER, fill={"_turn": F.lit(1 - right_turn)})
     closest = nearest("_target", Frame.FROM if forward else Frame.UP_TO)
     match = F.when(F.isnotnull("_time"), F.col("_match"))
     return (

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many values are still worth spelling out in a filter.
+MAX_LISTED_KEYS = 100
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -19,6 +22,32 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+class WantedKeys:
+    """Some values of a key column, null included, to narrow tables down to.
+
+    A few values become a filter, which unlike a join reaches the scan, so that a table sorted by
+    the key is hardly read at all.
+    """
+
+    def __init__(self, wanted: DataFrame, key: str) -> None:
+        self._key, self._values = key, wanted.select(key).distinct()
+        listed = [value for (value,) in self._values.take(MAX_LISTED_KEYS + 1)]
+        self._listed = listed if len(listed) <= MAX_LISTED_KEYS else None
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with one of the values."""
+        if self._listed is None:
+            return null_safe_join(rows, self._values, [self._key], "left_semi")
+        return self.prune(rows)
+
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """At least the rows with one of the values, found without a join."""
+        if self._listed is None:
+            return rows
+        is_listed = F.col(self._key).isin([value for value in self._listed if value is not None])
+        return rows.where(is_listed | F.isnull(self._key) if None in self._listed else is_listed)
+
+
 def unseen_rows(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], among: DataFrame | None = None
 ) -> DataFrame:

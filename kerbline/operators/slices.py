@@ -8,8 +8,8 @@ All other keys stay whole, and a table without large keys gets the plain window
 The sample decides only where work runs. Any choice of cuts gives the same results.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -71,7 +71,6 @@ class Slices:
             places.sample(stride / slice_rows, seed=0)
             .withColumn("_is_cut", position % stride == 0)
             .where("_is_cut")
-            .limit(MAX_CUTS)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
             .where(F.array_size("_cuts") >= SLICES_PER_PARTITION)
@@ -82,6 +81,25 @@ class Slices:
         most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
         return cls(keys, order, rows.sparkSession.createDataFrame(found, cuts.schema), most_cuts)
 
+    def ordered_by(self, *order: str, fill: Mapping[str, Column] | None = None) -> "Slices":
+        """The same cuts for a table whose order columns have other names, to spare measuring it.
+
+        Args:
+            fill: A value for each of those columns that the cuts have no counterpart to.
+        """
+        if self.cuts is None:
+            return replace(self, order=order)
+        given = dict(fill or {})
+        counterparts = [name for name in order if name not in given]
+        old_names = dict(zip(counterparts, self.order, strict=True))
+
+        def renamed(cut: Column) -> Column:
+            values = given | {name: cut[old] for name, old in old_names.items()}
+            return F.struct(*(values[name].alias(name) for name in order))
+
+        cuts = self.cuts.withColumn("_cuts", F.transform("_cuts", renamed))
+        return replace(self, order=order, cuts=cuts)
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``: the row's slice within a large group, from 0, and null in other groups."""
         labelled = self._with_cuts(rows).withColumn(SLICE, F.when(F.isnotnull("_cuts"), 0))
@@ -121,11 +139,11 @@ class Slices:
 def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     *,
     split_by: Sequence[str],
-    like: DataFrame | None = None,
+    like: DataFrame | Slices | None = None,
 ) -> DataFrame:
     """An inner or left equi join in which one key may have a large share of ``rows``.
 
@@ -134,18 +152,24 @@ def balanced_join(
 
     Args:
         split_by: Columns that tell a key's rows apart.
-        like: A table with much the same keys as ``rows`` that is cheaper to measure.
+        like: A table with much the same keys as ``rows`` that is cheaper to measure, or slices
+            already measured on one.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(lookup):
-        return rows.join(lookup, key, how)
-    return Slices.measure(rows if like is None else like, [key], split_by).join(rows, lookup, how)
+        return rows.join(lookup, keys, how)
+    if isinstance(like, Slices):
+        return like.ordered_by(*split_by).join(rows, lookup, how)
+    return Slices.measure(rows if like is None else like, keys, split_by).join(rows, lookup, how)
 
 
 def _rows_per_slice(rows: DataFrame) -> int | None:
     """The size that slices of this table should have; None if it is too small to need any."""
     settings = rows.sparkSession.conf
     if fixed := settings.get(SLICE_ROWS_SETTING, None):
-        return max(int(fixed), rows.count() // MAX_CUTS)
+        all_rows = rows.count()
+        is_large = all_rows >= int(fixed) * SLICES_PER_PARTITION
+        return max(int(fixed), all_rows // MAX_CUTS) if is_large else None
     if is_tiny(rows) or (all_rows := rows.count()) <= SMALL_TABLE_ROWS:
         return None
     share = all_rows // int(settings.get("spark.sql.shuffle.partitions")) // SLICES_PER_PARTITION

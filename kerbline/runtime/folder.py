@@ -1,5 +1,6 @@
 """Folder operations on any file system that the Spark session can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,8 +16,9 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The absolute, percent-encoded URI."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The absolute, percent-encoded URI, under the scheme by which Arrow knows the store."""
+        uri = self._files.makeQualified(self._path).toUri().toASCIIString()
+        return re.sub("^s3[an]:", "s3:", uri)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -30,6 +32,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file inside the folder. It must not exist yet."""
         self._files.create(self._new_path(self._path, name), False).close()

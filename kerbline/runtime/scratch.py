@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kerbline.runtime.folder import TemporaryFolder
 from kerbline.runtime.sizes import is_tiny
@@ -53,6 +53,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some aggregates over all the rows, in the same pass."""
+    named = {f"value_{number}": each for number, each in enumerate(aggregates)}
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(each.alias(name) for name, each in named.items())))
+    return stored, [seen.get[name] for name in named]
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that a plan may read several times: materialized, unless recomputing them is cheaper."""
     return rows if is_tiny(rows) else materialize(rows)

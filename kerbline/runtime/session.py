@@ -47,3 +47,8 @@ def side_by_side(
             for item in items
         ]
     return [call.result() for call in calls]
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of different steps that do not depend on each other, run side by side."""
+    return side_by_side(spark, lambda step: step(), steps)

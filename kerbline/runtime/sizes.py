@@ -7,14 +7,14 @@ TINY_BYTES = 4 * 1024**2
 
 def is_tiny(rows: DataFrame) -> bool:
     """Whether any extra job on these rows would cost more than it could save."""
-    return _estimated_bytes(rows) <= TINY_BYTES
+    return estimated_bytes(rows) <= TINY_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's limit, so that a join would broadcast them."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which is huge when the size is unknown."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -38,6 +38,8 @@ def slicing_spark(spark):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
