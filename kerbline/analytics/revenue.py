@@ -7,6 +7,7 @@ from kerbline.analytics.codes import current_codes
 from kerbline.functions.geo import ride_km
 from kerbline.functions.numbers import total
 from kerbline.functions.times import monday_of, utc_date, utc_week
+from kerbline.operators.exact_sums import exact_sums
 from kerbline.operators.joins import union_all
 from kerbline.operators.ranking import top_per_group
 
@@ -69,18 +70,21 @@ def rolling_vehicle_revenue(rides: DataFrame) -> DataFrame:
 def top_vehicles_weekly(rides: DataFrame, pickups: DataFrame, n: int = 10) -> DataFrame:
     """Each week's ``n`` highest-earning vehicles, with the code under which to look them up.
 
-    Amounts are summed as whole cents, so that ties do not depend on the order of addition.
+    Amounts are summed exactly, as whole cents, so that ties do not depend on the order of addition.
+    A total beyond the range of a long is null, but still ranks where it belongs.
     """
-    cents = F.round(F.col("gross_amount") * 100).try_cast("decimal(28, 0)")
-    weekly = _per_vehicle(rides, utc_week("time_ride_start").alias("week_start"), cents)
-    best = top_per_group(weekly, ["week_start"], [F.desc("revenue"), "vehicle_id"], n, "week_rank")
+    dated = rides.dropna(subset=["vehicle_id", "time_ride_start"])
+    by_week = dated.withColumn("week_start", utc_week("time_ride_start"))
+    weekly = exact_sums(by_week, ["vehicle_id", "week_start"], "gross_amount", scale=100)
+    order = [F.desc("total_order"), "vehicle_id"]
+    best = top_per_group(weekly, ["week_start"], order, n, "week_rank")
     return best.join(current_codes(pickups), "vehicle_id", "left").select(
         "week_start",
         "week_rank",
         "vehicle_id",
         F.col("current_qr_code").alias("qr_code"),
-        "rides",
-        F.col("revenue").try_cast("long").alias("revenue_cents"),
+        F.col("rows").alias("rides"),
+        F.col("total").alias("revenue_cents"),
     )
 
 

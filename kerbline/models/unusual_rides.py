@@ -7,7 +7,8 @@ from kerbline.functions.geo import CELL, CELLS_PER_DEGREE, cell_of, is_located,
 from kerbline.functions.numbers import is_finite
 from kerbline.functions.times import utc_hour
 from kerbline.models.tariff import ride_minutes, with_expected_amount
-from kerbline.runtime.scratch import materialize
+from kerbline.operators.slices import balanced_join
+from kerbline.runtime.scratch import materialize, materialize_with
 
 MEASURES = ("duration", "distance", "speed", "price")
 
@@ -18,9 +19,6 @@ _QUANTILES = (0.1, 0.5, 0.9)
 _WIDTHS_BETWEEN_QUANTILES = 3.07
 _MIN_WIDTH = 0.05
 
-# Places rarer than one ride in this many all score alike, which bounds their broadcast.
-_RAREST = 200_000
-
 
 def score_unusual_rides(rides: DataFrame) -> DataFrame:
     """Each ride's ``unusual_score``, its parts, and the ``main_factor`` that adds most to it.
@@ -42,14 +40,14 @@ def score_unusual_rides(rides: DataFrame) -> DataFrame:
         surprises[name] = F.coalesce(_measure_surprise(name, profile[name]), if_missing)
     scored = features
     usage = {
-        "place": _place_usage(features, profile.rides),
+        "place": _place_usage(features),
         "hour": features.groupBy("hour").count(),
     }
     for name, counts in usage.items():
-        surprise = F.log(counts.agg(F.max("count")).scalar() / F.col("count"))
-        known = counts.select(name, surprise.alias(f"{name}_surprise"))
-        scored = scored.join(F.broadcast(known), name, "left")
-        surprises[name] = F.coalesce(f"{name}_surprise", F.log(F.lit(_RAREST)))
+        known, (most,) = materialize_with(counts, F.max("count"))
+        known = known.select(name, F.log(F.lit(most) / F.col("count")).alias(f"{name}_surprise"))
+        scored = balanced_join(scored, known, name, split_by=["ride_id"], like=features)
+        surprises[name] = F.col(f"{name}_surprise")
 
     parts = scored.withColumns({f"{name}_surprise": each for name, each in surprises.items()})
     part = {name: F.col(f"{name}_surprise") for name in surprises}
@@ -89,14 +87,13 @@ def _measure_surprise(name: str, quantiles: list[float] | None) -> Column:
     return F.log1p(deviation**2 / _DEGREES_OF_FREEDOM) * ((_DEGREES_OF_FREEDOM + 1) / 2)
 
 
-def _place_usage(features: DataFrame, all_rides: int) -> DataFrame:
-    """The number of other rides that a ride finds in its cell, for cells where that is not tiny.
+def _place_usage(features: DataFrame) -> DataFrame:
+    """For every cell, the number of other rides that a ride finds there.
 
-    A cell also gets its part of the other rides in its square degree. That tells a quiet corner of
-    a town from a place where nobody else rides at all.
+    A cell also gets its part of all rides in its square degree. That tells a quiet corner of a
+    town from a place where nobody else rides at all, and leaves no cell at 0.
     """
     degrees = (F.floor(F.col("place")[axis] / CELLS_PER_DEGREE) for axis in CELL)
-    others_around = F.sum("count").over(Window.partitionBy(*degrees)) - 1
-    others = F.col("count") - 1 + others_around / CELLS_PER_DEGREE**2
-    usage = features.groupBy("place").count().withColumn("count", others)
-    return usage.where(F.col("count") * _RAREST >= all_rides)
+    around = F.sum("count").over(Window.partitionBy(*degrees))
+    others = F.col("count") - 1 + around / CELLS_PER_DEGREE**2
+    return features.groupBy("place").count().withColumn("count", others)
