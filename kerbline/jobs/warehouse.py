@@ -48,6 +48,16 @@ class Warehouse:
         """The table of rides, deployments or pickups."""
         return base_table(self.spark, feed, self.path(feed.name))
 
+    def origins(self, feed: Feed) -> VersionedTable:
+        """For the rows of a base table that can be taken back, the file that each came from."""
+        path = f"{self.path(feed.name)}/_imports/origins"
+        schema = record(**{feed.key: TEXT}, file_name=TEXT)
+        return VersionedTable(self.spark, path, schema, [feed.key])
+
+    def withdrawn_files(self, feed: Feed) -> InsertOnlyTable:
+        path = f"{self.path(feed.name)}/_imports/withdrawn"
+        return InsertOnlyTable(self.spark, path, record(file_name=TEXT), ["file_name"])
+
     def read_rides(self) -> DataFrame:
         return self._read_input(RIDES)
 
@@ -106,4 +116,5 @@ class Warehouse:
 
 
 def base_table(spark: SparkSession, feed: Feed, path: str) -> InsertOnlyTable:
-    return InsertOnlyTable(spark, path, feed.stored_schema, [feed.key])
+    order = ["vehicle_id", feed.event_time]
+    return InsertOnlyTable(spark, path, feed.stored_schema, [feed.key], order)

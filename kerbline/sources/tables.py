@@ -1,8 +1,10 @@
 """The two kinds of stored table, both plain folders of files with one writer at a time.
 
-Neither ever deletes or rewrites a file, so a job that stops half way damages nothing.
+Neither ever deletes or changes a file, so a job that stops half way damages nothing.
 """
 
+import math
+import posixpath
 import re
 import secrets
 from collections.abc import Sequence
@@ -17,15 +19,23 @@ from pyspark.sql.types import StructType
 from kerbline.operators.joins import null_safe_join, unseen_rows
 from kerbline.operators.ranking import first_per_group
 from kerbline.runtime.folder import Folder
+from kerbline.runtime.sizes import estimated_bytes
 from kerbline.schemas import FLAG, INT, record
 
 # Marks the rows of a change set that remove their key.
 IS_DELETED = "is_deleted"
 
-# Once there are more change sets than this, they are folded into a new full version.
+# Once there are more change sets than this, the newest are merged. The merge takes in each older
+# version, at last the full one, that is at most so many times as large as what it has so far.
 MAX_CHANGE_SETS = 16
+MERGE_SIZE_RATIO = 2
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d{9})-(?P<kind>full|changes)(?:-(?P<tag>.+))?")
+FILE_BYTES = 512 * 1024**2
+
+# Small pages let a filter on the sort columns skip nearly all of a file.
+_SORTED_FILES = {"parquet.page.row.count.limit": 2000}
+
+_VERSION_NAME = re.compile(r"v(?P<number>\d{9})-(?P<kind>full|changes|merged)(?:-(?P<tag>.+))?")
 _COMMIT_MARKER = "_COMMITTED"
 
 
@@ -39,19 +49,30 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -
 class InsertOnlyTable:
     """A Parquet folder in which the first row stored for a key is final.
 
-    Any Parquet reader can read it. An interrupted insert is completed by repeating it.
+    Any Parquet reader can read ``data_path``. An interrupted insert is completed by repeating it.
+
+    Attributes:
+        order: The columns by which each file is sorted.
+        partition_by: The columns that have a subfolder for each value.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
+    order: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+    def data_path(self) -> str:
+        """The folder with the rows: ``path`` itself, until the table is first rewritten."""
+        rewrites = (each for each in reversed(self._rewrites()) if _is_committed(self.spark, each))
+        return next(rewrites, self.path)
 
     def read(self) -> DataFrame:
-        """The rows stored now, unaffected by later inserts. A missing table is empty."""
+        """The rows stored now, unaffected by later writes. A missing table is empty."""
         if not Folder(self.spark, self.path).exists():
             return local_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.data_path())
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
@@ -59,17 +80,40 @@ class InsertOnlyTable:
 
     def append(self, rows: DataFrame) -> int:
         """Store rows whose keys are known to be distinct and unseen, and return their number."""
-        written = Observation()
-        counted = rows.select(self.schema.names).observe(written, F.count("*").alias("rows"))
+        written, rows = Observation(), rows.select(self.schema.names)
+        if self.order:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.order)
+        counted = rows.observe(written, F.count("*").alias("rows"))
         # Under the default attempt id, Hadoop would also commit the leftovers of a killed insert.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
-        counted.write.mode("append").options(**attempt).parquet(self.path)
+        writer = counted.write.mode("append").options(**attempt, **_SORTED_FILES)
+        writer.partitionBy(*self.partition_by).parquet(self.data_path())
         return written.get["rows"]
 
     def insert(self, rows: DataFrame) -> int:
         """Store the unseen ones of rows with distinct keys, and return their number."""
         return self.append(self.unseen(rows))
 
+    def rewrite(self, rows: DataFrame, file_bytes: int = FILE_BYTES) -> None:
+        """Make ``rows`` the whole table, in files of about this size that each hold one range.
+
+        The files go into a new subfolder, to which readers and inserts turn only once it has
+        been read back and found to hold the same rows.
+        """
+        rows, order = rows.select(self.schema.names), [*self.order, *self.key]
+        files = math.ceil(estimated_bytes(self.read()) / file_bytes)
+        last = max((int(posixpath.basename(each)) for each in self._rewrites()), default=0)
+        folder = f"{self.path}/_rewrites/{last + 1:09d}"
+        arranged = rows.repartitionByRange(max(files, 1), *order).sortWithinPartitions(*order)
+        arranged.write.options(**_SORTED_FILES).partitionBy(*self.partition_by).parquet(folder)
+        if _digest(self.spark.read.schema(self.schema).parquet(folder)) != _digest(rows):
+            raise RuntimeError(f"{folder} does not hold the rows that were written to it")
+        Folder(self.spark, folder).touch(_COMMIT_MARKER)
+
+    def _rewrites(self) -> list[str]:
+        parent = f"{self.path}/_rewrites"
+        return [f"{parent}/{name}" for name in sorted(Folder(self.spark, parent).names())]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -77,7 +121,8 @@ class VersionedTable:
 
     Each write fills a new numbered subfolder, with either the full table or a set of changes, and
     then marks it as committed. Readers take the newest committed full version and the changes
-    after it, so they never see half a write, and a small change never rewrites a large table.
+    after it, so they never see half a write. Changes are merged by size, so the whole table is
+    rewritten only once they have grown to a good part of it.
 
     Attributes:
         key: The columns that identify a row, null equalling null. Only changes need it.
@@ -95,10 +140,9 @@ class VersionedTable:
         rows = self._scan(full, self.schema)
         if not change_sets:
             return rows
-        changes = self._scan(change_sets, record(self.schema, **{IS_DELETED: FLAG}, version_no=INT))
-        newest = first_per_group(changes, self.key, [F.desc("version_no"), IS_DELETED])
+        changes = self._changes(change_sets)
         untouched = null_safe_join(rows, changes.select(*self.key), self.key, "left_anti")
-        return untouched.union(newest.where(~F.col(IS_DELETED)).select(*rows.columns))
+        return untouched.union(self._newest(changes).where(~F.col(IS_DELETED)).select(rows.columns))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -119,11 +163,16 @@ class VersionedTable:
         columns = [*self.schema.fieldNames(), IS_DELETED, F.lit(number).alias("version_no")]
         self._commit(changes.select(*columns), number, f"changes-{tag}" if tag else "changes")
         if len(self._live_versions()[1]) > MAX_CHANGE_SETS:
-            self.replace(self.read())
+            self._merge_newest()
 
     def has_applied(self, tag: str) -> bool:
         return any(each["tag"] == tag and self._is_committed(each) for each in self._versions())
 
+    def newest_tag(self) -> str | None:
+        """The tag of the last changes applied, unless the table has been written whole since."""
+        written = filter(self._is_committed, reversed(self._versions()))
+        return next((each["tag"] for each in written if each["kind"] != "merged"), None)
+
     def current_paths(self) -> list[str]:
         """The folders that hold the current rows. After ``replace`` there is exactly one."""
         full, change_sets = self._live_versions()
@@ -131,9 +180,28 @@ class VersionedTable:
 
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
-        full, _ = self._live_versions()
-        folders = [self._folder(version) for version in self._versions()]
-        return folders[: folders.index(full[0])] if full else []
+        live = self.current_paths()
+        folders = map(self._folder, self._versions())
+        return [each for each in folders if each not in live and each < max(live, default="")]
+
+    def _merge_newest(self) -> None:
+        live = self.current_paths()
+        older, merged = live[:-2], live[-2:]
+        sizes = {each: Folder(self.spark, each).size() for each in live}
+        while older and sizes[older[-1]] <= MERGE_SIZE_RATIO * sum(map(sizes.get, merged)):
+            merged.insert(0, older.pop())
+        if not older:
+            self.replace(self.read())
+            return
+        last_kept = _VERSION_NAME.fullmatch(posixpath.basename(older[-1]))["number"]
+        changes = self._newest(self._changes(merged))
+        self._commit(changes, self._next_number(), f"merged-{last_kept}")
+
+    def _changes(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders, record(self.schema, **{IS_DELETED: FLAG}, version_no=INT))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self.key, [F.desc("version_no"), IS_DELETED])
 
     def _versions(self) -> list[re.Match]:
         """All versions, oldest first, including those whose write never finished."""
@@ -141,11 +209,18 @@ class VersionedTable:
         return [version for name in names if (version := _VERSION_NAME.fullmatch(name))]
 
     def _live_versions(self) -> tuple[list[str], list[str]]:
-        """The folder of the newest full version, if any, and those of the changes since."""
-        change_sets: list[str] = []
-        for version in filter(self._is_committed, reversed(self._versions())):
+        """The folder of the newest full version, if any, and those of the changes since.
+
+        Merged changes stand for all those after the version that their tag names.
+        """
+        change_sets, last_unmerged = [], math.inf
+        for version in reversed(self._versions()):
+            if int(version["number"]) > last_unmerged or not self._is_committed(version):
+                continue
             if version["kind"] == "full":
                 return [self._folder(version)], change_sets
+            if version["kind"] == "merged":
+                last_unmerged = int(version["tag"])
             change_sets.insert(0, self._folder(version))
         return [], change_sets
 
@@ -156,7 +231,7 @@ class VersionedTable:
         return f"{self.path}/{version[0]}"
 
     def _is_committed(self, version: re.Match) -> bool:
-        return Folder(self.spark, self._folder(version)).contains(_COMMIT_MARKER)
+        return _is_committed(self.spark, self._folder(version))
 
     def _commit(self, rows: DataFrame, number: int, suffix: str) -> None:
         folder = f"{self.path}/v{number:09d}-{suffix}"
@@ -167,3 +242,13 @@ class VersionedTable:
         if not folders:
             return local_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).format(self.file_format).load(folders)
+
+
+def _is_committed(spark: SparkSession, folder: str) -> bool:
+    return Folder(spark, folder).contains(_COMMIT_MARKER)
+
+
+def _digest(rows: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes, which does not depend on their order."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()

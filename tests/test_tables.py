@@ -77,6 +77,35 @@ def test_many_change_sets_are_folded_into_a_full_version(spark, table, monkeypat
     assert table.has_applied("set2")
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    many = spark.range(50_000).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+    table.replace(table.read().union(many.withColumn("value", F.lit(0))))
+    (full,) = table.current_paths()
+    table.upsert(many.limit(5000).withColumn("value", F.lit(-1)))
+    larger_changes = table.current_paths()[-1]
+    for value, key in enumerate(["b", "c", "b", "d"]):
+        table.apply(local_rows(spark, [(key, value, False), ("a", 0, True)], CHANGE), tag=key)
+
+    assert table.current_paths()[:-1] == [full, larger_changes] and table.newest_tag() == "d"
+    assert len(table.superseded_paths()) == 7
+    assert rows_of(table.read().where("length(key) = 1")) == [("b", 2), ("c", 1), ("d", 3)]
+    assert table.read().where("value = -1").count() == 5000
+
+
+def test_a_rewrite_counts_only_once_it_is_checked_and_inserts_go_on(spark, tmp_path):
+    table = InsertOnlyTable(spark, str(tmp_path / "table"), ENTRY, ["key"])
+    table.insert(local_rows(spark, [("a", 1), ("b", 2)], ENTRY))
+    ever_changing = F.try_reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    with pytest.raises(RuntimeError, match="does not hold the rows"):
+        table.rewrite(table.read().withColumn("key", ever_changing))
+    table.insert(local_rows(spark, [("c", 3)], ENTRY))
+
+    table.rewrite(table.read().where("key != 'a'"))
+    table.insert(local_rows(spark, [("b", 9), ("d", 4)], ENTRY))
+    assert rows_of(spark.read.parquet(table.data_path())) == [("b", 2), ("c", 3), ("d", 4)]
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):
