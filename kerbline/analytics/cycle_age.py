@@ -8,9 +8,10 @@ from kerbline.functions.times import DAY, elapsed_micros, period_no, shifted
 from kerbline.operators.asof import asof_join
 from kerbline.operators.joins import union_all
 from kerbline.operators.running import Frame, min_of, over_calendar
-from kerbline.plans.cycles import BY_START
+from kerbline.operators.slices import balanced_join
+from kerbline.plans.cycles import BY_START, timeline_slices
 from kerbline.plans.holding import STINT, innermost, numbered_cycles
-from kerbline.runtime.scratch import materialize
+from kerbline.runtime.scratch import materialize, reusable
 
 
 def revenue_by_cycle_age(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def revenue_by_cycle_age(rides: DataFrame, deployments: DataFrame, pickups: Data
     holds it; rather than being repeated, it is weighted by its number of cycles of each age.
     """
     earliest = min_of("time_deployment", Frame.UP_TO)
-    cycles = numbered_cycles(deployments, pickups, stint_start=earliest)
+    slices = timeline_slices(deployments, pickups, rides)
+    cycles = numbered_cycles(deployments, pickups, slices, stint_start=earliest)
     is_closed = F.isnotnull("time_pickup")
     closed = cycles.where(is_closed)
 
@@ -29,7 +31,7 @@ def revenue_by_cycle_age(rides: DataFrame, deployments: DataFrame, pickups: Data
     has_one_age = age == _whole_days("stint_start", "time_ride_start")
     ride = F.struct(*STINT, "ride_id", "time_ride_start")
     held = materialize(
-        innermost(rides, cycles)
+        innermost(rides, cycles, slices)
         .where(is_closed)
         .groupBy(
             age.alias("age_days"),
@@ -68,8 +70,8 @@ def _holders_by_age(rides: DataFrame, cycles: DataFrame) -> DataFrame:
     dates = cycles.groupBy(*STINT, period_no("time_deployment", DAY).alias("day")).agg(
         (F.min("position") - 1).alias("before_date"), F.max("position").alias("through_date")
     )
-    visits = (
-        rides.join(dates, STINT)
+    visits = reusable(
+        balanced_join(rides, dates, STINT, split_by=["ride_id"])
         .where(F.col("before_date") < F.col("holders"))
         .withColumn("days_ago", period_no("time_ride_start", DAY) - F.col("day"))
         .withColumn("same_time", shifted("time_ride_start", -F.col("days_ago") * DAY))

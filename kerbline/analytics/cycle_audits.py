@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.asof import asof_join
-from kerbline.plans.cycles import BY_START, dated_cycles
+from kerbline.plans.cycles import BY_START, dated_cycles, timeline_slices
 from kerbline.plans.holding import STINT, probe
 
 
 def rides_outside_cycles(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     """The rides that no cycle holds, each with the first ``reason`` that applies."""
-    probed = probe(rides, dated_cycles(deployments, pickups))
+    slices = timeline_slices(deployments, pickups, rides)
+    probed = probe(rides, dated_cycles(deployments, pickups, slices), slices)
     reason = (
         F.when(F.isnull("vehicle_id"), "no_vehicle")
         .when(F.isnull("time_ride_start"), "no_start")

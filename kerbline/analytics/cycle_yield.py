@@ -13,7 +13,7 @@ from kerbline.functions.times import HOUR, elapsed, elapsed_micros
 from kerbline.operators.joins import null_safe_join, union_all
 from kerbline.operators.ranking import top_per_group
 from kerbline.operators.running import Frame, count_of, min_of, over_calendar, sum_of
-from kerbline.plans.cycles import dated_cycles
+from kerbline.plans.cycles import dated_cycles, timeline_slices
 from kerbline.plans.holding import (
     CYCLE_BOUNDS,
     RIDE_BOUNDS,
@@ -52,13 +52,14 @@ def vehicle_utilization(rides: DataFrame, deployments: DataFrame, pickups: DataF
 
     Overlapping cycles, and the rides that they share, count once.
     """
-    cycles = reusable(dated_cycles(deployments, pickups))
+    slices = timeline_slices(deployments, pickups, rides)
+    cycles = reusable(dated_cycles(deployments, pickups, slices))
     is_closed = F.isnotnull("time_pickup")
     longest = F.max(_street_hours()).alias("street_hours")
     stints = cycles.where(is_closed).groupBy(*STINT).agg(longest)
     duration = F.greatest(elapsed("time_ride_start", "time_ride_end", HOUR), F.lit(0.0))
     held = (
-        innermost(rides, cycles)
+        innermost(rides, cycles, slices)
         .where(is_closed)
         .groupBy("vehicle_id", "ride_id")
         .agg(F.first(duration).alias("ride_hours"), F.first("gross_amount").alias("revenue"))
@@ -140,10 +141,11 @@ def top_rides_per_cycle(
     within blocks, and a cycle then chooses among the winners of its blocks. The usual stint of one
     cycle is one block, and a vehicle that is never picked up does not cost rides times cycles.
     """
-    cycles = numbered_cycles(deployments, pickups, stint_size=count_of(Frame.WHOLE))
+    slices = timeline_slices(deployments, pickups, rides)
+    cycles = numbered_cycles(deployments, pickups, slices, stint_size=count_of(Frame.WHOLE))
     block = [*STINT, "block"]
     details = F.col("gross_amount").alias("revenue"), ride_km().alias("ride_distance")
-    entries = innermost(rides.select(*RIDE_BOUNDS, *details), cycles).select(
+    entries = innermost(rides.select(*RIDE_BOUNDS, *details), cycles, slices).select(
         *STINT,
         F.explode(_blocks_tiling(F.col("position"))).alias("block"),
         "ride_id",

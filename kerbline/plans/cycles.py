@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from kerbline.operators.asof import asof_join
 from kerbline.operators.joins import null_safe_join, union_all
 from kerbline.operators.ranking import top_per_group
-from kerbline.operators.slices import balanced_join
-from kerbline.schemas import CYCLE
+from kerbline.operators.slices import Slices, balanced_join
+from kerbline.schemas import CYCLE, DEPLOYMENTS, PICKUPS, RIDES
 
 # Time and id columns that order cycle starts and cycle ends.
 BY_START = ("time_deployment", "deployment_task_id")
@@ -47,7 +47,29 @@ def vehicle_codes(pickups: DataFrame) -> DataFrame:
     return pickups.select("vehicle_id", "qr_code").distinct()
 
 
-def with_pickup_time(starts: DataFrame, pickups: DataFrame) -> DataFrame:
+def vehicle_events(
+    deployments: DataFrame, pickups: DataFrame, rides: DataFrame | None = None
+) -> DataFrame:
+    """The ``vehicle_id``, ``time`` and ``id`` of every cycle start, cycle end and ride start."""
+    tables = {DEPLOYMENTS: deployments, PICKUPS: pickups, RIDES: rides}
+    return union_all(
+        rows.select("vehicle_id", F.col(feed.event_time).alias("time"), F.col(feed.key).alias("id"))
+        for feed, rows in tables.items()
+        if rows is not None
+    )
+
+
+def timeline_slices(
+    deployments: DataFrame, pickups: DataFrame, rides: DataFrame | None = None
+) -> Slices:
+    """Where to cut the timelines of busy vehicles, for all steps of a query to share."""
+    events = vehicle_events(deployments, pickups, rides)
+    return Slices.measure(events, ["vehicle_id"], ["time", "id"])
+
+
+def with_pickup_time(
+    starts: DataFrame, pickups: DataFrame, slices: Slices | None = None
+) -> DataFrame:
     """Add ``time_pickup`` to each cycle start; it is null if the cycle is open."""
     closed = asof_join(
         starts,
@@ -57,6 +79,7 @@ def with_pickup_time(starts: DataFrame, pickups: DataFrame) -> DataFrame:
         right_on=BY_END,
         forward=True,
         strict=True,
+        slices=slices,
     )
     return closed.drop("pickup_task_id")
 
@@ -69,43 +92,52 @@ def with_pickup_ids(cycles: DataFrame, deployments: DataFrame, pickups: DataFram
     return null_safe_join(cycles, ends, ["vehicle_id", "time_pickup"], "inner")
 
 
-def with_codes(cycles: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Repeat cycles of ``deployments`` for every code that their vehicle has ever carried.
+def with_codes(cycles: DataFrame, pickups: DataFrame, slices: Slices | None = None) -> DataFrame:
+    """Repeat cycles for every code that their vehicle has ever carried.
 
     Codes are read only at pickups, so a vehicle that was never picked up has just the null code.
     """
-    return balanced_join(
-        cycles,
-        vehicle_codes(pickups),
-        "vehicle_id",
-        "left",
-        split_by=["deployment_task_id"],
-        like=cycle_starts(deployments),
-    ).select(*cycles.columns, "qr_code")
+    codes = vehicle_codes(pickups)
+    coded = balanced_join(cycles, codes, "vehicle_id", "left", split_by=BY_START, like=slices)
+    return coded.select(*cycles.columns, "qr_code")
 
 
-def next_pickups(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
+def next_pickups(
+    deployments: DataFrame, pickups: DataFrame, slices: Slices | None = None
+) -> DataFrame:
     """Each deployment with all pickups that tie for next, or with nulls if there is none."""
-    timed = with_pickup_time(cycle_starts(deployments), pickups)
+    timed = with_pickup_time(cycle_starts(deployments), pickups, slices)
     return with_pickup_ids(timed, deployments, pickups)
 
 
-def dated_cycles(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
+def dated_cycles(
+    deployments: DataFrame, pickups: DataFrame, slices: Slices | None = None
+) -> DataFrame:
     """One row per deployment that has a vehicle and a time, with the bounds of its cycle."""
-    return with_pickup_time(cycle_starts(deployments).dropna(), pickups)
+    return with_pickup_time(cycle_starts(deployments).dropna(), pickups, slices)
 
 
-def deployment_cycles(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
-    """The cycle table: one row per deployment, next pickup and QR code of the vehicle."""
-    paired = next_pickups(deployments, pickups)
-    return with_codes(paired, deployments, pickups).select(*CYCLE.fieldNames())
+def deployment_cycles(
+    deployments: DataFrame, pickups: DataFrame, codes: DataFrame | None = None
+) -> DataFrame:
+    """The cycle table: one row per deployment, next pickup and QR code of the vehicle.
+
+    Args:
+        codes: Every ``vehicle_id`` and ``qr_code`` ever read, if ``pickups`` has only those
+            that can close these deployments.
+    """
+    slices = timeline_slices(deployments, pickups)
+    paired = next_pickups(deployments, pickups, slices)
+    return with_codes(paired, pickups if codes is None else codes, slices).select(*CYCLE.names)
 
 
 def latest_deployments(deployments: DataFrame, pickups: DataFrame, n: int) -> DataFrame:
     """Each vehicle's ``n`` latest deployments, numbered by ``recency``, with their next pickups."""
-    timed = with_pickup_time(cycle_starts(deployments).where(F.isnotnull("vehicle_id")), pickups)
-    latest = top_per_group(timed, ["vehicle_id"], newest_first(), n, "recency")
-    return with_pickup_ids(latest, deployments, pickups)
+    starts = cycle_starts(deployments).where(F.isnotnull("vehicle_id"))
+    latest = top_per_group(starts, ["vehicle_id"], newest_first(), n, "recency")
+    # So few deployments are left that only a vehicle's pickups can make it large.
+    slices = Slices.measure(cycle_ends(pickups), ["vehicle_id"], BY_END)
+    return with_pickup_ids(with_pickup_time(latest, pickups, slices), deployments, pickups)
 
 
 def slim_cycles(deployments: DataFrame, pickups: DataFrame, n: int) -> DataFrame:

@@ -19,7 +19,13 @@ from kerbline.operators.asof import asof_join
 from kerbline.operators.joins import null_safe_join, union_all
 from kerbline.operators.running import Aggregate, Frame, count_of, min_of, running
 from kerbline.operators.slices import Slices
-from kerbline.plans.cycles import BY_START, cycle_starts, dated_cycles, with_codes, with_pickup_ids
+from kerbline.plans.cycles import (
+    BY_START,
+    dated_cycles,
+    timeline_slices,
+    with_codes,
+    with_pickup_ids,
+)
 from kerbline.runtime.scratch import reusable
 from kerbline.schemas import CYCLE_KEY
 
@@ -43,13 +49,15 @@ def in_cycle() -> Column:
     return in_closed_cycle() | in_open_cycle()
 
 
-def numbered_cycles(deployments: DataFrame, pickups: DataFrame, **more: Aggregate) -> DataFrame:
+def numbered_cycles(
+    deployments: DataFrame, pickups: DataFrame, slices: Slices, **more: Aggregate
+) -> DataFrame:
     """The dated cycles with their ``position``, and ``more`` running aggregates of the stint."""
-    cycles = dated_cycles(deployments, pickups)
-    return reusable(_along_stints(cycles, deployments, position=count_of(Frame.UP_TO), **more))
+    cycles = dated_cycles(deployments, pickups, slices)
+    return reusable(_along_stints(cycles, slices, position=count_of(Frame.UP_TO), **more))
 
 
-def probe(rides: DataFrame, cycles: DataFrame) -> DataFrame:
+def probe(rides: DataFrame, cycles: DataFrame, slices: Slices) -> DataFrame:
     """Each ride beside the latest dated cycle begun by its start, and whether it ``is_held``.
 
     A ride that does not end after its start gets a second row, for the latest cycle begun by its
@@ -65,6 +73,7 @@ def probe(rides: DataFrame, cycles: DataFrame) -> DataFrame:
         keys=["vehicle_id"],
         left_on=("_probe", "ride_id"),
         right_on=BY_START,
+        slices=slices,
     )
     is_first_row = F.col("_probe") == start
     is_for_first_row = pickup.isNull() | ((start < pickup) & (start <= end))
@@ -72,10 +81,10 @@ def probe(rides: DataFrame, cycles: DataFrame) -> DataFrame:
     return found.withColumn("is_held", is_held.eqNullSafe(True)).drop("_probe")
 
 
-def innermost(rides: DataFrame, cycles: DataFrame) -> DataFrame:
+def innermost(rides: DataFrame, cycles: DataFrame, slices: Slices) -> DataFrame:
     """One row per ride and stint that holds it, with the last dated cycle there that does."""
     usable = rides.dropna(subset=["vehicle_id", "time_ride_start"])
-    return probe(usable, cycles).where("is_held").drop("is_held")
+    return probe(usable, cycles, slices).where("is_held").drop("is_held")
 
 
 def summarize_cycles(
@@ -86,15 +95,16 @@ def summarize_cycles(
     Each ride is counted once, for its innermost cycle, and the totals are then accumulated
     outwards along the stint. Aggregates must be sums, minima or maxima over ``Frame.FROM``.
     """
-    cycles = reusable(dated_cycles(deployments, pickups))
+    slices = timeline_slices(deployments, pickups, rides)
+    cycles = reusable(dated_cycles(deployments, pickups, slices))
     values = rides.withColumns({name: each.value for name, each in aggregates.items()})
     own = (
-        union_all([innermost(values, cycles), cycles])
+        union_all([innermost(values, cycles, slices), cycles])
         .groupBy(*CYCLE_BOUNDS)
         .agg(*(each.fold(F.col(name)).alias(name) for name, each in aggregates.items()))
     )
     outwards = {name: each.of(name) for name, each in aggregates.items()}
-    return _along_stints(own, deployments, **outwards)
+    return _along_stints(own, slices, **outwards)
 
 
 def spread(rows: DataFrame, first: Column, last: Column, cycles: DataFrame) -> DataFrame:
@@ -109,9 +119,10 @@ def spread(rows: DataFrame, first: Column, last: Column, cycles: DataFrame) -> D
 
 def rides_by_cycle(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     """One row per row of the cycle table and ride that it holds."""
-    cycles = numbered_cycles(deployments, pickups)
-    cycle_rows = with_codes(with_pickup_ids(cycles, deployments, pickups), deployments, pickups)
-    held = spread(innermost(rides, cycles), F.lit(1), F.col("position"), cycle_rows)
+    slices = timeline_slices(deployments, pickups, rides)
+    cycles = numbered_cycles(deployments, pickups, slices)
+    cycle_rows = with_codes(with_pickup_ids(cycles, deployments, pickups), pickups, slices)
+    held = spread(innermost(rides, cycles, slices), F.lit(1), F.col("position"), cycle_rows)
     return held.select(*CYCLE_KEY, *rides.columns)
 
 
@@ -126,8 +137,9 @@ def tag_rides(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> D
 
     newest = min_of(F.struct(-F.unix_micros("time_deployment"), "deployment_task_id"), Frame.UP_TO)
     cycle = F.struct("time_deployment", "newest.deployment_task_id", "time_pickup")
+    slices = timeline_slices(deployments, pickups, rides)
     return (
-        probe(rides, numbered_cycles(deployments, pickups, newest=newest))
+        probe(rides, numbered_cycles(deployments, pickups, slices, newest=newest), slices)
         .groupBy("vehicle_id", "ride_id")
         .agg(
             F.first(F.struct(*rides.columns)).alias("ride"),
@@ -144,9 +156,7 @@ def tag_rides(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> D
     )
 
 
-def _along_stints(
-    cycles: DataFrame, deployments: DataFrame, /, **aggregates: Aggregate
-) -> DataFrame:
-    """Running aggregates along each stint, for a table with a row per cycle of ``deployments``."""
-    slices = Slices.measure(cycle_starts(deployments).dropna(), ["vehicle_id"], BY_START)
-    return running(slices.settle(cycles), slices, ["time_pickup"], **aggregates)
+def _along_stints(cycles: DataFrame, slices: Slices, /, **aggregates: Aggregate) -> DataFrame:
+    """Running aggregates along each stint, for a table with a row per dated cycle."""
+    by_start = slices.ordered_by(*BY_START)
+    return running(by_start.settle(cycles), by_start, ["time_pickup"], **aggregates)

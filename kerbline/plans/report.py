@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import point, ride_km
+from kerbline.operators.joins import WantedKeys
 from kerbline.operators.ranking import top_per_group
 from kerbline.operators.slices import balanced_join
 from kerbline.plans.cycles import latest_deployments, newest_first, vehicle_codes
 from kerbline.plans.holding import CYCLE_BOUNDS, in_cycle
-from kerbline.runtime.scratch import materialize, reusable
+from kerbline.runtime.scratch import materialize_with, reusable
+from kerbline.runtime.sizes import fits_broadcast
 from kerbline.schemas import CYCLE
 
 REPORT_ITEMS = 5
@@ -22,6 +24,9 @@ OK = "ok"
 UNDATED = "undated_latest_cycle"
 NOT_FOUND = "not_found"
 
+# Vehicles share this many slots in the broadcast that drops old rides before their shuffle.
+_VEHICLE_SLOTS = 2**21
+
 
 def best_ride_first(amount: str = "gross_amount") -> list[Column]:
     """The order of rides by revenue. A ride without an amount outranks all paid ones."""
@@ -60,23 +65,15 @@ def for_codes(rows: DataFrame, codes: str | DataFrame) -> DataFrame:
 
 
 def reportable_cycles(
-    deployments: DataFrame,
-    pickups: DataFrame,
-    codes: str | DataFrame | None = None,
-    n: int = REPORT_ITEMS,
+    deployments: DataFrame, pickups: DataFrame, n: int = REPORT_ITEMS
 ) -> DataFrame:
-    """The part of the cycle table that the reports of all codes, or of ``codes``, can draw on.
+    """The part of the cycle table that reports can draw on.
 
     A code's ``n`` latest cycle rows are among the ``n`` latest of its vehicles. Cutting to those
     before the codes are attached matters: in the full table, a default vehicle id with many
     deployments and many codes has a row for every combination of them.
     """
-    pairs = vehicle_codes(pickups).dropna()
-    carriers = reusable(pairs if codes is None else for_codes(pairs, codes))
-    if codes is not None:
-        vehicles = carriers.select("vehicle_id").distinct()
-        deployments = reusable(deployments.join(vehicles, "vehicle_id", "left_semi"))
-        pickups = reusable(pickups.join(vehicles, "vehicle_id", "left_semi"))
+    carriers = reusable(vehicle_codes(pickups).dropna())
     latest = _latest_rows(latest_deployments(deployments, pickups, n), "vehicle_id", n)
     coded = balanced_join(carriers, latest, "vehicle_id", split_by=["qr_code"])
     return coded.select(*CYCLE.fieldNames())
@@ -100,7 +97,9 @@ def current_rides(current: DataFrame, rides: DataFrame) -> DataFrame:
     """
     rides = rides.dropna(subset=["vehicle_id", "time_ride_start"])
     bounds = current.select(*CYCLE_BOUNDS).distinct()
-    return balanced_join(rides, bounds, "vehicle_id", split_by=["ride_id"]).where(in_cycle())
+    recent = rides if fits_broadcast(bounds) else _without_old_rides(rides, current)
+    joined = balanced_join(recent, bounds, "vehicle_id", split_by=["ride_id"], like=rides)
+    return joined.where(in_cycle())
 
 
 def top_rides(current: DataFrame, rides: DataFrame, n: int = REPORT_ITEMS) -> DataFrame:
@@ -117,17 +116,19 @@ def vehicle_reports(cycles: DataFrame, rides: DataFrame, n: int = REPORT_ITEMS)
     With fewer than ``n``, ``deployments`` fills the report up with the cycles before the latest,
     newest first and at most ``n - 1`` of them.
     """
-    histories = materialize(
+    histories, (earliest,) = materialize_with(
         latest_cycles(cycles, n)
         .groupBy("qr_code")
         .agg(
             F.min_by(F.struct(*CYCLE_BOUNDS), "recency").alias("current"),
             _list_of(deployment_record(), "recency").alias("history"),
         )
-        .select("qr_code", "current.*", "history")
+        .select("qr_code", "current.*", "history"),
+        F.min(F.unix_micros("time_deployment")),
     )
+    is_recent = F.col("time_ride_start") >= F.timestamp_micros(F.lit(earliest).cast("long"))
     ride_lists = (
-        top_rides(histories, rides, n)
+        top_rides(histories, rides.where(is_recent), n)
         .groupBy("deployment_task_id")
         .agg(_list_of(ride_record(), "time_ride_start", "revenue_rank").alias("rides"))
     )
@@ -142,6 +143,16 @@ def vehicle_reports(cycles: DataFrame, rides: DataFrame, n: int = REPORT_ITEMS)
     )
 
 
+def reports_for(
+    codes: str | DataFrame, rides: DataFrame, deployments: DataFrame, pickups: DataFrame
+) -> DataFrame:
+    """The report table of some codes, from just the rows of the vehicles that have carried them."""
+    carriers = for_codes(pickups.select("vehicle_id", "qr_code").dropna(), codes)
+    vehicles = WantedKeys(reusable(carriers.select("vehicle_id").distinct()), "vehicle_id")
+    tasks = (reusable(vehicles.narrow(each)) for each in (deployments, pickups))
+    return vehicle_reports(for_codes(reportable_cycles(*tasks), codes), vehicles.prune(rides))
+
+
 def look_up(reports: DataFrame, codes: str | DataFrame) -> DataFrame:
     """One report row for each distinct code asked for; a code without a report is not found."""
     if isinstance(codes, str):
@@ -182,6 +193,14 @@ def report_items(reports: DataFrame) -> DataFrame:
     )
 
 
+def _without_old_rides(rides: DataFrame, current: DataFrame) -> DataFrame:
+    """Drop the rides that start before the current cycles of all vehicles in their slot."""
+    slot = F.pmod(F.xxhash64("vehicle_id"), F.lit(_VEHICLE_SLOTS)).alias("_slot")
+    earliest = current.groupBy(slot).agg(F.min("time_deployment").alias("_earliest"))
+    slotted = rides.select("*", slot).join(F.broadcast(earliest), "_slot")
+    return slotted.where(F.col("time_ride_start") >= F.col("_earliest")).select(*rides.columns)
+
+
 def _latest_rows(cycles: DataFrame, key: str, n: int) -> DataFrame:
     return top_per_group(cycles, [key], [*newest_first(), "pickup_task_id"], n, "recency")
 

@@ -23,7 +23,7 @@ def rank_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_qr_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment with every code that its vehicle has ever carried."""
     data = DataFolder(spark, data_dir)
-    return cycles.with_codes(cycles.cycle_starts(data.deployments), data.deployments, data.pickups)
+    return cycles.with_codes(cycles.cycle_starts(data.deployments), data.pickups)
 
 
 def project_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

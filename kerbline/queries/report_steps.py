@@ -7,6 +7,7 @@ from kerbline.functions.geo import point
 from kerbline.plans import documents, report
 from kerbline.plans.cycles import cycle_starts, deployment_cycles
 from kerbline.plans.holding import RIDE_BOUNDS, in_closed_cycle, in_open_cycle
+from kerbline.runtime.scratch import reusable
 from kerbline.sources.data_folder import DataFolder
 
 
@@ -51,12 +52,20 @@ def backfill_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rides and how many earlier cycles each report lists."""
-    return _reports(DataFolder(spark, data_dir)).select(
-        "qr_code",
-        "status",
-        report.list_size("rides").alias("ride_items"),
-        report.list_size("deployments").alias("deployment_items"),
+    """How many rides and earlier cycles each report lists, and how many cycles it could list."""
+    data = DataFolder(spark, data_dir)
+    latest = reusable(report.latest_cycles(_cycles(data)))
+    remaining = latest.groupBy("qr_code").agg((F.max("recency") - 1).alias("remaining_cycles"))
+    return (
+        report.vehicle_reports(latest, data.rides)
+        .join(remaining, "qr_code")
+        .select(
+            "qr_code",
+            "status",
+            report.list_size("rides").alias("ride_items"),
+            report.list_size("deployments").alias("deployment_items"),
+            "remaining_cycles",
+        )
     )
 
 
