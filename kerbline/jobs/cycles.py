@@ -1,19 +1,21 @@
 """Building the stored cycle table and keeping it up to date."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import DAY, period_no
 from kerbline.jobs.warehouse import Warehouse
-from kerbline.operators.joins import null_safe_join, row_changes, union_all
+from kerbline.operators.joins import WantedKeys, null_safe_join, row_changes, union_all
 from kerbline.operators.ranking import with_serial_numbers
 from kerbline.plans.cycles import deployment_cycles, slim_cycles, with_cycle_ids
 from kerbline.plans.holding import tag_rides
 from kerbline.plans.merging import as_stored
 from kerbline.plans.report import REPORT_ITEMS
-from kerbline.runtime.scratch import materialize
+from kerbline.runtime.scratch import materialize, materialize_with
 from kerbline.runtime.session import side_by_side
-from kerbline.schemas import RIDES
+from kerbline.schemas import RIDES, Feed
 from kerbline.sources.tables import IS_DELETED
 
 
@@ -34,24 +36,47 @@ def rebuild_tagged_rides(warehouse: Warehouse) -> None:
     warehouse.tagged_rides.replace(tag_rides(rides, *warehouse.read_tasks()))
 
 
-def refresh_cycles(warehouse: Warehouse, arrived_tasks: DataFrame) -> DataFrame:
+def refresh_cycles(warehouse: Warehouse, arrived: Mapping[Feed, DataFrame]) -> DataFrame:
     """Bring the cycle table up to date after a load, and return the rows inserted and deleted.
 
-    A task affects only its own vehicle, but it can affect that vehicle's whole history: a late
-    pickup shortens an old cycle, and a new code adds a row to every deployment. So exactly the
-    vehicles of ``arrived_tasks`` are rebuilt, and only the difference is written.
+    A task affects only its own vehicle, and only the deployments since that vehicle's last pickup
+    before it. A code that is new to the vehicle is the exception, as it adds a row to every
+    deployment. Just those cycles are rebuilt, and only the difference is written.
 
     Args:
-        arrived_tasks: At least the tasks stored since the last refresh; others do no harm.
+        arrived: By feed, at least the tasks stored since the last refresh; others do no harm.
     """
-    vehicles = materialize(arrived_tasks.select("vehicle_id").distinct())
-
-    def of_these_vehicles(rows: DataFrame) -> DataFrame:
-        return materialize(null_safe_join(rows, vehicles, ["vehicle_id"], "left_semi"))
-
+    deployments, pickups = warehouse.read_tasks()
+    timed = (rows.withColumn("time", F.col(feed.event_time)) for feed, rows in arrived.items())
+    arrivals = materialize(
+        union_all([*timed, pickups.limit(0)])
+        .groupBy("vehicle_id", "qr_code")
+        .agg(F.min("time").alias("earliest"))
+    )
+    vehicles = WantedKeys(arrivals, "vehicle_id")
+    codes, spans = _codes_and_spans(vehicles.prune(pickups), arrivals)
+
+    def in_spans(table: tuple[DataFrame, str]) -> DataFrame:
+        rows, time = table
+        spanned = null_safe_join(vehicles.prune(rows), spans, ["vehicle_id"], "inner")
+        is_settled = (F.col(time) < F.col("since")).eqNullSafe(True)
+        return materialize(spanned.where(~is_settled).drop("since"))
+
+    tables = [
+        (warehouse.cycles.read(), "time_deployment"),
+        (deployments, "time_task_resolved"),
+        (pickups, "time_task_created"),
+    ]
+    old, *tasks = side_by_side(warehouse.spark, in_spans, tables)
+    return _swap_rows(warehouse, old, deployment_cycles(*tasks, codes))
+
+
+def rebuild_vehicles(warehouse: Warehouse, vehicles: DataFrame) -> DataFrame:
+    """Rebuild all cycles of some vehicles, as when tasks were removed; return what changed."""
+    own = WantedKeys(vehicles, "vehicle_id")
     tables = [warehouse.cycles.read(), *warehouse.read_tasks()]
-    old, deployments, pickups = side_by_side(warehouse.spark, of_these_vehicles, tables)
-    return _swap_rows(warehouse, old, deployment_cycles(deployments, pickups))
+    old, *tasks = side_by_side(warehouse.spark, lambda rows: materialize(own.narrow(rows)), tables)
+    return _swap_rows(warehouse, old, deployment_cycles(*tasks))
 
 
 def refresh_recent_cycles(warehouse: Warehouse, days: int = 21) -> DataFrame:
@@ -67,16 +92,39 @@ def refresh_recent_cycles(warehouse: Warehouse, days: int = 21) -> DataFrame:
     def in_period(time: str) -> Column:
         return F.isnotnull(time) & (F.col(time) >= period_start)
 
-    rebuilt = deployment_cycles(deployments.where(in_period("time_task_resolved")), pickups)
+    recent = deployments.where(in_period("time_task_resolved"))
+    rebuilt = deployment_cycles(recent, pickups.where(in_period("time_task_created")), pickups)
     _swap_rows(warehouse, warehouse.cycles.read().where(in_period("time_deployment")), rebuilt)
     return warehouse.cycles.read().withColumn("refreshed", in_period("time_deployment"))
 
 
+def _codes_and_spans(pickups: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The codes of the vehicles with arrivals, and ``since`` when to rebuild each: null for ever.
+
+    A pickup before all of its vehicle's arrivals is *settled*: the cycle table reflects it.
+    """
+    pair, created = ["vehicle_id", "qr_code"], F.col("time_task_created")
+    earliest = arrivals.groupBy("vehicle_id").agg(F.min("earliest").alias("earliest"))
+    codes = materialize(
+        pickups.join(earliest, "vehicle_id")
+        .groupBy(*pair)
+        .agg(F.max(F.when(created < F.col("earliest"), created)).alias("settled"))
+    )
+    new_codes = null_safe_join(codes.where(F.isnull("settled")), arrivals, pair, "left_semi")
+    since = F.when(F.count("is_new") == 0, F.max("settled")).alias("since")
+    known = union_all([earliest, codes, new_codes.withColumn("is_new", F.lit(True))])
+    return codes, materialize(known.groupBy("vehicle_id").agg(since))
+
+
 def _swap_rows(warehouse: Warehouse, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Replace some stored rows with others in one commit. Rows that stay keep their id."""
-    changes = materialize(row_changes(old, new))
-    marked = changes.withColumn(IS_DELETED, F.col("change_type") == "delete")
-    (last_id,) = warehouse.cycles.read().agg(F.max("id")).first()
-    inserts = with_serial_numbers(marked.where(~F.col(IS_DELETED)), "id", after=last_id or 0)
-    warehouse.cycles.apply(union_all([inserts, marked.where(IS_DELETED)]))
+    """Replace some stored rows with others in one commit. Rows that stay keep their id.
+
+    The commit is tagged with the last id given out, so only a full version is scanned for it.
+    """
+    table, is_deleted = warehouse.cycles, F.col("change_type") == "delete"
+    changes, (added,) = materialize_with(row_changes(old, new), F.count_if(~is_deleted))
+    last_id = int(table.newest_tag() or table.read().agg(F.max("id")).first()[0] or 0)
+    marked = changes.withColumn(IS_DELETED, is_deleted)
+    inserts = with_serial_numbers(marked.where(~is_deleted), "id", after=last_id)
+    table.apply(union_all([inserts, marked.where(is_deleted)]), tag=str(last_id + added))
     return changes

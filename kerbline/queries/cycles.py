@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.jobs import cycles as cycle_jobs
-from kerbline.operators.joins import union_all
 from kerbline.plans import holding, report
 from kerbline.queries.trial import trial_warehouse, warehouse_with_stale_cycles
 from kerbline.schemas import TASK_FEEDS
@@ -43,7 +42,7 @@ def keep_latest_cycles_per_vehicle(spark: SparkSession, data_dir: str) -> DataFr
 def refresh_cycles_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and deletes that bring the cycle table up to date with the staged tasks."""
     data = DataFolder(spark, data_dir)
-    arrived = union_all(data.staged(feed) for feed in TASK_FEEDS)
+    arrived = {feed: data.staged(feed) for feed in TASK_FEEDS}
     return cycle_jobs.refresh_cycles(warehouse_with_stale_cycles(data), arrived)
 
 

@@ -28,11 +28,13 @@ def keep_cycles(
     tasks = union_all(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items())
 
     def refresh(batch: DataFrame, _: int) -> None:
+        arrived = {feed: batch.where(F.col("feed") == feed.name) for feed in streams}
+
         def store(feed: Feed) -> int:
-            own = batch.where(F.col("feed") == feed.name)
-            return warehouse.base(feed).insert(first_per_group(own, [feed.key], feed.columns))
+            distinct = first_per_group(arrived[feed], [feed.key], feed.columns)
+            return warehouse.base(feed).insert(distinct)
 
         side_by_side(warehouse.spark, store, list(streams))
-        refresh_cycles(warehouse, batch)
+        refresh_cycles(warehouse, arrived)
 
     return LiveTable(for_each_batch(tasks, refresh, folder, interval), warehouse.cycles.read)

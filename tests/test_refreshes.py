@@ -1,10 +1,12 @@
 """Partial refreshes must leave what a full rebuild would, and be safe to repeat."""
 
+from unittest.mock import patch
+
 import pytest
 
 from kerbline.jobs import cycles, fleet
 from kerbline.jobs.warehouse import Warehouse
-from kerbline.operators.joins import union_all
+from kerbline.plans.cycles import deployment_cycles
 from kerbline.plans.report import report_items, vehicle_reports
 from kerbline.queries import imports
 from kerbline.queries.trial import (
@@ -13,10 +15,11 @@ from kerbline.queries.trial import (
     warehouse_with_reports,
     warehouse_with_stale_cycles,
 )
-from kerbline.schemas import FEEDS, TASK_FEEDS
+from kerbline.schemas import DEPLOYMENTS, FEEDS, PICKUPS, TASK_FEEDS
 from kerbline.sources.data_folder import DataFolder
+from kerbline.sources.tables import VersionedTable, local_rows
 from tests.support.compare import assert_matches, assert_same_table
-from tests.support.tables import rows_of
+from tests.support.tables import deployment, pickup, rows_of
 
 
 class Interrupted(Exception):
@@ -34,7 +37,7 @@ def data(spark, awkward_data):
 
 def test_refreshed_cycles_equal_a_rebuild_and_keep_their_ids(data):
     warehouse = warehouse_with_stale_cycles(data)
-    arrived = union_all(data.staged(feed) for feed in TASK_FEEDS)
+    arrived = {feed: data.staged(feed) for feed in TASK_FEEDS}
     ids_before = {row[1:]: row[0] for row in rows_of(warehouse.cycles.read())}
 
     cycles.refresh_cycles(warehouse, arrived)
@@ -47,6 +50,43 @@ def test_refreshed_cycles_equal_a_rebuild_and_keep_their_ids(data):
     assert rows_of(warehouse.cycles.read()) == refreshed
 
 
+def test_a_task_rebuilds_only_the_end_of_a_long_history_unless_its_code_is_new(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def store(feed, *rows):
+        tasks = local_rows(spark, rows, feed.schema)
+        warehouse.base(feed).append(tasks)
+        return {feed: tasks}
+
+    def work_for(arrived):
+        """The deployments that a refresh rebuilds, and how often it reads the cycle table."""
+        read_table = VersionedTable.read
+        with (
+            patch.object(cycles, "deployment_cycles", side_effect=deployment_cycles) as rebuild,
+            patch.object(VersionedTable, "read", autospec=True, side_effect=read_table) as read,
+        ):
+            cycles.refresh_cycles(warehouse, arrived)
+        stored = warehouse.cycles.read()
+        assert rows_of(stored.drop("id")) == rows_of(deployment_cycles(*warehouse.read_tasks()))
+        assert stored.select("id").distinct().count() == stored.count()
+        return rebuild.call_args.args[0].count(), read.call_count
+
+    store(DEPLOYMENTS, *(deployment(f"d{n}", "v", 10 * n) for n in range(50)))
+    store(PICKUPS, *(pickup(f"p{n}", "v", "old", 10 * n + 5) for n in range(49)))
+    cycles.rebuild_cycles(warehouse)
+    assert work_for(store(PICKUPS, pickup("a", "v", "old", 471))) == (3, 2)
+    assert work_for(store(DEPLOYMENTS, deployment("b", "v", 485))) == (3, 1)
+    assert work_for(store(PICKUPS, pickup("c", "v", "new", 495))) == (51, 1)
+
+
+def test_recent_cycles_are_paired_only_with_recent_pickups(data, capsys):
+    warehouse = warehouse_with_stale_cycles(data)
+    with patch.object(cycles, "deployment_cycles", side_effect=deployment_cycles) as rebuild:
+        cycles.refresh_recent_cycles(warehouse)
+    rebuild.call_args.args[1].explain("formatted")
+    assert "GreaterThanOrEqual(time_task_created," in capsys.readouterr().out
+
+
 def test_a_mistyped_table_location_is_an_error(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), {"pickups": str(tmp_path / "pikups")})
     with pytest.raises(FileNotFoundError, match="no pickups table"):
