@@ -36,10 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _check(options: Options) -> int:
     """Check the CSV files without loading any, and copy their bad records to the quarantine."""
     found = check_bucket(_warehouse(options), options.bucket, _feeds(options), options.dialect)
-    bad_files = sorted(found.collect())
-    for file in bad_files:
+    for file in found.orderBy("file_name").toLocalIterator():
         print(f"{file.file_name}: {file.bad_records} bad, from record {file.first_bad_record_no}")
-    return int(bool(bad_files))
+    return int(not found.isEmpty())
 
 
 def _import(options: Options) -> int:
@@ -51,7 +50,8 @@ def _import(options: Options) -> int:
 def _set_aside(options: Options) -> None:
     """Make later imports pass over the files that have a bad record, until they are repaired."""
     for feed in _feeds(options):
-        for file in set_aside_bad_files(_warehouse(options), options.bucket, feed, options.dialect):
+        found = set_aside_bad_files(_warehouse(options), options.bucket, feed, options.dialect)
+        for file in found.orderBy("file_name").toLocalIterator():
             print(f"set aside {file.file_name}: record {file.first_bad_record_no} ({file.problem})")
 
 

@@ -27,12 +27,16 @@ class CsvDialect:
 
     name = "strict"
     field_pattern = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
+    ends_lines_at_cr = False
 
     @property
     def record_pattern(self) -> str:
         """A regular expression, for Python and Java alike, for a record with sound quoting."""
         return f"{self.field_pattern}(?:,{self.field_pattern})*+"
 
+    def is_misencoded(self, record_text: Column, is_header: Column) -> Column:
+        return ~is_header & ~F.is_valid_utf8(record_text)
+
     def fields(self, record_text: Column) -> Column:
         """The record's fields, still in their quotes."""
         with_quotes = F.regexp_extract_all(

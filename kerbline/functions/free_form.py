@@ -2,13 +2,14 @@
 
 import string
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.csv_dialect import QUOTED_TEXT, CsvDialect
-from kerbline.functions.times import DAY, SECOND, shifted
+from kerbline.functions.numbers import is_finite
+from kerbline.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed_micros, shifted
 
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _MONTH = (
@@ -16,75 +17,109 @@ _MONTH = (
     "|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
 )
 _WEEKDAY = "(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
-_YEAR = r"(\d{4}|\d\d)(?![\d:])"
+_YEAR = r"(\d{4}|\d\d?)(?![\d:])"
 _GAP = r"[-/., ]+"
-
-# Zone abbreviations, and the fixed offsets from UTC that they stand for.
-_ZONE_OFFSETS = {
-    "z": "+00",
-    "zulu": "+00",
-    "utc": "+00",
-    "gmt": "+00",
-    "wet": "+00",
-    "bst": "+01",
-    "cet": "+01",
-    "cest": "+02",
-    "eet": "+02",
-    "eest": "+03",
-    "edt": "-04",
-    "est": "-05",
-    "cdt": "-05",
-    "cst": "-06",
-    "mdt": "-06",
-    "mst": "-07",
-    "pdt": "-07",
-    "pst": "-08",
+_CLOCK = r"\d\d?:[\d:.]++(?: ?[ap]m\b)?"
+
+# Zone abbreviations, and the hours by which they are ahead of UTC in any season.
+_ZONE_HOURS = {
+    "hst": -10,
+    "pst": -8,
+    "mst": -7,
+    "pdt": -7,
+    "cst": -6,
+    "mdt": -6,
+    "cdt": -5,
+    "est": -5,
+    "edt": -4,
+    "nst": -3.5,
+    "gmt": 0,
+    "utc": 0,
+    "wet": 0,
+    "z": 0,
+    "zulu": 0,
+    "bst": 1,
+    "cet": 1,
+    "cest": 2,
+    "eet": 2,
+    "ist": 2,
+    "sast": 2,
+    "eest": 3,
+    "msk": 3,
+    "hkt": 8,
+    "jst": 9,
+    "kst": 9,
+    "acst": 9.5,
+    "aest": 10,
+    "aedt": 11,
+    "nzst": 12,
+    "nzdt": 13,
 }
 
-# Applied in order, these bring each spelling to "year|month|day time zone". No rule reads a date
-# with bars, so a date that one rule has rewritten is safe from the others.
+# Applied in order, these bring each spelling to "year|month|day clock zone", where a day of the
+# year has no month and a Julian day no year either. No rule reads a date with bars, so a date that
+# one rule has rewritten is safe from the others.
 _REWRITES = (
     (r"\|", "?"),
     (r"\A\s+|\s+\z", ""),
     (r"\s+", " "),
     (r"\Aepoch\z", "1970-01-01"),
-    (rf"\A{_WEEKDAY},? ", ""),
-    (rf"\A{_MONTH} (\d\d?) (\d\d?:[\d:.]+) (\d{{4}})", "$4|$1|$2 $3"),  # Apr 1 13:05:00 2025
+    (r" allballs\b", " 00:00 z"),
+    (rf"\A{_WEEKDAY}(?:, ?| )", ""),
+    (rf"\A{_MONTH} (\d\d?),? ({_CLOCK}) (\d{{4}})", "$4|$1|$2 $3"),  # Apr 1 13:05:00 2025
+    (rf"\A{_MONTH} (\d\d?),? ({_CLOCK} ?\S+) (\d{{4}})\z", "$4|$1|$2 $3"),  # Apr 1 13:05 UTC 2025
     (rf"\A{_MONTH}{_GAP}(\d\d?){_GAP}{_YEAR}", "$3|$1|$2"),  # April 1, 2025
     (rf"\A(\d\d?){_GAP}{_MONTH}{_GAP}{_YEAR}", "$3|$2|$1"),  # 01-Apr-25
     (rf"\A(\d{{4}}){_GAP}{_MONTH}{_GAP}(\d\d?)", "$1|$2|$3"),  # 2025-Apr-01
     (rf"\A(\d\d?)[-/.](\d\d?)[-/.]{_YEAR}", "$3|$1|$2"),  # 4/1/2025
     (r"\A(\d{4})[-/.](\d\d?)[-/.](\d\d?)", "$1|$2|$3"),  # 2025/4/1
+    (r"\A(\d{4})[-/.](\d{3})(?!\d)", "$1||$2"),  # 2025.091
+    (r"\Aj ?(\d{7})", "||$1"),  # J2460767
     (r"\A(\d{4}|\d\d)(\d\d)(\d\d)(?!\d)", "$1|$2|$3"),  # 20250401
     (r"(?<=[ T])(\d\d)(\d\d)(\d\d)(?!\d)", "$1:$2:$3"),  # 130500
 )
 _PARTS = (
-    r"\A(\d+)\|(\d+|[a-z]{3})[a-z]*\|(\d\d?)(?!\d)"
-    r"(?:[ T,]+(\d\d?):(\d\d?)(?::(\d\d?(?:\.\d*)?))? ?([ap]m)?)?"
-    r" *(?:([+-])(\d\d??):?(\d\d)?|([a-z]+(?:/[\w+-]+)*))?\z"
+    r"\A(\d*)\|(\d*|[a-z]{3})(?:(?<=[a-z])[a-z]+)?\|(\d{1,7})(?!\d)"
+    r"(?:[ T,]+(\d\d?):(\d\d?)(?::(\d\d?(?:\.\d*)?))? ?([ap]m(?![a-z]))?)?"
+    r" *(?:(utc|gmt)?([+-])(\d\d??)(?::?(\d\d)(?::(\d\d))?)?|([a-z][\w/+-]*))?\z"
 )
+_PART_COUNT = 13
 _NOT_FINITE = r"(?i)\A(nan|[+-]?inf(inity)?)\z"
+_FAR_OFFSET = r"[+-]1[6-9](:\d\d)? *\z"
+
+# The Julian day of 1970-01-01, and the first and last day of the years 1 to 9999 counted from it.
+_EPOCH_JULIAN_DAY = 2_440_588
+_DAYS = -719_162, 2_932_896
 
 
 class FreeFormDialect(CsvDialect):
-    """Accepts everything that the strict dialect does, with the same values, and also:
+    """Accepts the spellings of the strict dialect, with the same values, and also:
 
-    - quotes around any part of a field (``ab"c,d"e``), and CRLF line ends;
+    - quotes around any part of a field (``ab"c,d"e``), and CRLF or a lone CR for a line feed;
     - ``NaN``, ``Infinity`` and ``inf``, and any white space around a number or timestamp;
     - dates with month names, weekdays, slashes, dots, two-digit years or no separators, read
-      month first where that is ambiguous, and the word ``epoch``;
-    - times that are absent, lack seconds, use AM and PM, are ``24:00`` or a leap second, or have
-      more than six fraction digits;
-    - offsets like ``-8`` and ``+0530``, common abbreviations, and names like ``Europe/Paris``.
-
-    Words with no fixed instant, such as ``now``, ``today`` and ``infinity``, stay errors.
+      month first where that is ambiguous, and ``2025.091``, ``J2460767`` and ``epoch``;
+    - times that are absent, lack seconds, use AM and PM, are ``24:00``, a leap second or
+      ``allballs``, have more than six fraction digits, or come before the year;
+    - offsets like ``-8``, ``+0530`` and ``+07:30:00``, ``GMT+3`` for three hours behind, common
+      abbreviations, and zone names in any case. A local time that a clock change skips has the
+      offset before the change, and one that occurs twice the offset after it.
+
+    It refuses zero bytes and bad UTF-8 even in the header, numbers beyond the range of a double,
+    offsets of 16 hours or more, years outside 1 to 9999, and words with no fixed instant, such as
+    ``now`` and ``infinity``.
     """
 
     name = "free_form"
     field_pattern = r'(?:"[^"]*+"|[^",]++)*+'
+    ends_lines_at_cr = True
+
+    def is_misencoded(self, record_text: Column, is_header: Column) -> Column:
+        return ~F.is_valid_utf8(record_text) | record_text.contains("\0")
 
     def fields(self, record_text: Column) -> Column:
-        return super().fields(F.regexp_replace(record_text, r"\r\z", ""))
+        without_line_end = F.regexp_replace(record_text, r"\r\z", "")
+        return super().fields(F.regexp_replace(without_line_end, r"\r\n?", "\n"))
 
     def text(self, field: Column) -> Column:
         unquoted = F.regexp_replace(field, f'"({QUOTED_TEXT})"', "$1")
@@ -92,16 +127,17 @@ class FreeFormDialect(CsvDialect):
 
     def number(self, text: Column) -> Column:
         bare = F.btrim(text, F.lit(" \t\r\n"))
-        return F.when(bare.rlike(_NOT_FINITE), bare.try_cast("double")).otherwise(
-            super().number(bare)
-        )
+        value = super().number(bare)
+        is_in_range = is_finite(value) & ((value != 0) | ~bare.rlike(r"\A[^eE]*[1-9]"))
+        return F.when(bare.rlike(_NOT_FINITE), bare.try_cast("double")).when(is_in_range, value)
 
     def timestamp(self, text: Column) -> Column:
         rewritten = reduce(
             lambda value, rule: F.regexp_replace(value, f"(?i){rule[0]}", rule[1]), _REWRITES, text
         )
         parts = _with_value(rewritten, _split_parts)
-        return F.coalesce(super().timestamp(text), _with_value(parts, _instant))
+        plain = F.when(~text.rlike(_FAR_OFFSET), super().timestamp(text))
+        return F.coalesce(plain, _with_value(parts, _instant))
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -111,45 +147,78 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _split_parts(rewritten: Column) -> Column:
     pattern = f"(?i){_PARTS}"
-    listed = F.regexp_replace(rewritten, pattern, "$1,$2,$3,$4,$5,$6,$7,$8,$9,$10,$11")
+    groups = ",".join(f"${number + 1}" for number in range(_PART_COUNT))
+    listed = F.regexp_replace(rewritten, pattern, groups)
     return F.when(rewritten.rlike(pattern), F.split(listed, ","))
 
 
 def _instant(parts: Column) -> Column:
-    year, month, day, hour, minute, second, half_day, *zone = (parts[i] for i in range(11))
-    hour, minute = _number_or_zero(hour, "int"), _number_or_zero(minute, "int")
-    second = _number_or_zero(second, "double")
-    hour = F.when(half_day == "", hour).when(
-        hour <= 12, hour % 12 + F.when(_lower(half_day) == "pm", 12).otherwise(0)
-    )
-    ends_day = (hour == 24) & (minute == 0) & (second == 0)
-    minute_start = F.format_string(
-        "%s %d:%d:00 %s",
-        _iso_date(year, month, day),
-        F.when(ends_day, 0).otherwise(hour),
-        minute,
-        _zone_id(*zone),
-    ).try_cast("timestamp")
-    rest = F.when(ends_day, DAY).when(second <= 60, F.bround(second * SECOND).cast("long"))
-    return shifted(minute_start, rest)
-
-
-def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    century = F.when(F.length(year) == 4, "").when(year < "70", "20").otherwise("19")
+    fields = [parts[number] for number in range(_PART_COUNT)]
+    date, clock, offset, name = fields[:3], fields[3:7], fields[7:-1], fields[-1]
+    local = F.timestamp_micros(_days_since_epoch(*date) * DAY + _time_of_day(*clock))
+    abbreviations = ",".join(f"{each}:{int(hours * HOUR)}" for each, hours in _ZONE_HOURS.items())
+    abbreviated = F.try_element_at(F.str_to_map(F.lit(abbreviations)), _lower(name)).cast("long")
+    ahead = F.when(name == "", _offset(*offset)).otherwise(abbreviated)
+    reading = F.struct(local.alias("local"), _zone_id(name).alias("zone"))
+    return F.coalesce(shifted(local, -ahead), _with_value(reading, _to_utc))
+
+
+def _offset(posix_name: Column, sign: Column, *digits: Column) -> Column:
+    """Microseconds ahead of UTC. After a name, the sign means the opposite."""
+    hours, minutes, seconds = (_number_or_zero(each, "long") for each in digits)
+    is_possible = (hours < 16) & (minutes < 60) & (seconds < 60)
+    size = F.when(is_possible, hours * HOUR + minutes * MINUTE + seconds * SECOND)
+    return size * F.when((sign == "+") == (posix_name == ""), 1).otherwise(-1)
+
+
+def _days_since_epoch(year: Column, month: Column, day: Column) -> Column:
+    year_no, day_no = _number_or_zero(year, "int"), day.cast("long")
+    year_no = F.when(F.length(year) == 4, year_no).otherwise((year_no + 30) % 100 + 1970)
     named = F.find_in_set(_lower(month), F.lit(",".join(_MONTHS)))
     month_no = F.when(named > 0, named.cast("string")).otherwise(month)
-    return F.when(year != "0000", F.concat_ws("-", F.concat(century, year), month_no, day))
 
+    def days_to(month_and_day: Column) -> Column:
+        date = F.format_string("%04d-%s", year_no, month_and_day).try_cast("date")
+        return F.unix_date(date).cast("long")
 
-def _zone_id(sign: Column, hours: Column, minutes: Column, name: Column) -> Column:
-    offsets = F.map_from_arrays(F.lit(list(_ZONE_OFFSETS)), F.lit(list(_ZONE_OFFSETS.values())))
-    offset = F.concat(sign, F.lpad(hours, 2, "0"), F.lit(":"), F.lpad(minutes, 2, "0"))
-    return (
-        F.when(sign != "", offset)
-        .when(name == "", "UTC")
-        .when(name.contains("/"), name)
-        .otherwise(F.try_element_at(offsets, _lower(name)))
+    of_year = days_to(F.lit("1-1")) + day_no - 1
+    days = (
+        F.when(year == "", day_no - _EPOCH_JULIAN_DAY)
+        .when(month != "", days_to(F.concat_ws("-", month_no, day)))
+        .when((day_no > 0) & (of_year <= days_to(F.lit("12-31"))), of_year)
     )
+    return _with_value(days, lambda each: F.when(each.between(*_DAYS), each))
+
+
+def _time_of_day(hour: Column, minute: Column, second: Column, half_day: Column) -> Column:
+    hour, minute = _number_or_zero(hour, "long"), _number_or_zero(minute, "long")
+    hour = F.when(half_day == "", hour).when(
+        hour <= 12, hour % 12 + F.when(_lower(half_day) == "pm", 12).otherwise(0)
+    )
+    rest = F.rint(_number_or_zero(second, "double") * SECOND).cast("long")
+    time = hour * HOUR + minute * MINUTE + rest
+    return F.when((minute < 60) & (rest < 61 * SECOND) & (time <= DAY), time)
+
+
+def _zone_id(name: Column) -> Column:
+    place = F.find_in_set(_lower(name), F.lit(_zone_ids().lower()))
+    return F.get(F.split(F.lit(_zone_ids()), ","), place - 1)
+
+
+@cache
+def _zone_ids() -> str:
+    """The names of the IANA time zones that Spark knows, separated by commas."""
+    java = SparkSession.active()._jvm.java
+    return java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
+
+
+def _to_utc(reading: Column) -> Column:
+    """The instant of a ``local`` time in a ``zone``. Of two, Spark by itself takes the first."""
+    local, zone = reading["local"], reading["zone"]
+    first = F.to_utc_timestamp(local, zone)
+    next_day = shifted(first, DAY)
+    second = shifted(local, elapsed_micros(F.from_utc_timestamp(next_day, zone), next_day))
+    return F.when(F.from_utc_timestamp(second, zone) == local, second).otherwise(first)
 
 
 def _number_or_zero(digits: Column, data_type: str) -> Column:

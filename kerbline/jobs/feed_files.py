@@ -1,47 +1,46 @@
 """Checking a feed's files, and remembering those that its table has dealt with."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.csv_dialect import STRICT, CsvDialect
 from kerbline.jobs.warehouse import base_table
-from kerbline.plans.parsing import file_findings, good_rows, parse_records
-from kerbline.runtime.scratch import materialize
-from kerbline.schemas import BUCKET_FILE, LONG, TEXT, Feed, record
+from kerbline.operators.ranking import first_per_group
+from kerbline.plans.parsing import file_findings, parse_records
+from kerbline.runtime.scratch import materialize_with
+from kerbline.schemas import BUCKET_FILE, FLAG, LONG, TEXT, Feed, record
 from kerbline.sources.bucket import Bucket
-from kerbline.sources.file_tasks import BucketFile
-from kerbline.sources.tables import InsertOnlyTable, local_rows
+from kerbline.sources.tables import InsertOnlyTable
 
 _LOG_ENTRY = record(
-    BUCKET_FILE, data_records=LONG, first_bad_record_no=LONG, problem=TEXT, dialect=TEXT
+    BUCKET_FILE, data_records=LONG, first_bad_record_no=LONG, problem=TEXT, dialect=TEXT, stops=FLAG
 )
 
 
-class CheckedFile(NamedTuple):
-    """A version of a file, and the ``problem`` of its first bad record if it has one."""
+class BadFile(NamedTuple):
+    """A file, its first bad record, and what is wrong with that."""
 
     file_name: str
-    size: int
-    modified_ns: int
-    data_records: int = 0
-    first_bad_record_no: int | None = None
-    problem: str | None = None
+    first_bad_record_no: int
+    problem: str
+
+
+def is_new() -> Column:
+    """Whether a file of ``FeedFiles.look_up`` is missing from the log."""
+    return F.isnull("data_records")
 
 
 @dataclass(frozen=True)
 class FeedFiles:
     """The files that feed one table.
 
-    A log in the table's folder lists the good files that are loaded and the bad ones that are set
-    aside. An import therefore costs only its new files, however long the bucket's history is. A
-    file that changes, as when it is repaired, counts as new. So does one that was set aside under
-    another dialect.
-
-    The lists here have one entry per file of the bucket's listing, never one per record.
+    A log in the table's folder lists the good files that are loaded, and the bad ones, each of
+    which either ``stops`` imports or is set aside. An import therefore reads only new files,
+    however long the bucket's history is. A file that changes, as when it is repaired, counts as
+    new. So does one that was found bad under another dialect.
     """
 
     bucket: Bucket
@@ -58,39 +57,47 @@ class FeedFiles:
         path = f"{self.table_path}/_imports/files"
         return InsertOnlyTable(self.bucket.spark, path, _LOG_ENTRY, BUCKET_FILE.names)
 
-    def listing(self) -> list[BucketFile]:
-        """The feed's files, in load order."""
-        return self.bucket.with_prefix(self.feed.prefix)
-
-    def logged_and_new(
-        self, files: Sequence[BucketFile]
-    ) -> tuple[list[CheckedFile], list[BucketFile]]:
-        """Divide files into those that are in the log and those that are not."""
-        listed = local_rows(self.bucket.spark, files, BUCKET_FILE)
-        entries = (
-            self.log.read()
-            .where(F.isnull("problem") | (F.col("dialect") == self.dialect.name))
-            .join(listed, BUCKET_FILE.names, "left_semi")
-            .drop("dialect")
-        )
-        # A file that was set aside and later loaded has two entries, of which the last counts.
-        loaded_last = sorted(entries.collect(), key=lambda entry: entry.problem is None)
-        logged = {entry.file_name: CheckedFile(*entry) for entry in loaded_last}
-        return list(logged.values()), [file for file in files if file.file_name not in logged]
-
-    def check(self, files: Sequence[BucketFile]) -> tuple[list[CheckedFile], DataFrame]:
-        """Parse files all at once, and return what was found in each and their good rows.
-
-        The rows are kept in scratch space, so that what was checked is what gets loaded.
+    def look_up(self, files: DataFrame | None = None) -> tuple[DataFrame, BadFile | None]:
+        """The feed's files with what the log says of them, and the first that stops imports.
+
+        Args:
+            files: The listing to take them from, if not the whole bucket's.
+        """
+        listing = self.bucket.with_prefix(self.feed.prefix) if files is None else files
+        own = listing.where(F.col("file_name").startswith(self.feed.prefix))
+        applies = F.isnull("problem") | (F.col("dialect") == self.dialect.name)
+        entries = self.log.read().where(applies)
+        # A file may have stopped an import, then been set aside, and at last been loaded.
+        latest = first_per_group(entries, BUCKET_FILE.names, [F.isnotnull("problem"), "stops"])
+        stopper = F.when(F.col("stops"), F.struct(*BadFile._fields))
+        return _with_first(own.join(latest, BUCKET_FILE.names, "left"), stopper)
+
+    def parse(self, files: DataFrame) -> tuple[DataFrame, BadFile | None]:
+        """The parsed records of these files, and the first file that has a bad one.
+
+        The records are kept in scratch space, so that what was checked is what gets loaded.
+        """
+        parsed = parse_records(self.bucket.read(files, self.dialect), self.feed, self.dialect)
+        bad = F.when(F.isnotnull("problem"), F.struct("file_name", "record_no", "problem"))
+        return _with_first(parsed.drop("record_text"), bad)
+
+    def add_to_log(self, checked: DataFrame, stops: bool = False) -> None:
+        """Record good files as loaded, once their rows are stored, and bad ones as set aside.
+
+        Args:
+            stops: Whether the bad ones are to stop imports instead.
         """
-        records = self.bucket.read(files, self.dialect)
-        parsed = materialize(parse_records(records, self.feed, self.dialect).drop("record_text"))
-        per_file = parsed.groupBy("file_name").agg(*file_findings()).drop("bad_records")
-        findings = {file_name: found for file_name, *found in per_file.collect()}
-        checked = [CheckedFile(*file, *findings.get(file.file_name, ())) for file in files]
-        return checked, good_rows(parsed, self.feed)
-
-    def add_to_log(self, files: Sequence[CheckedFile]) -> None:
-        """Record good files as loaded, once their rows are stored, and bad ones as set aside."""
-        if entries := [(*file, self.dialect.name) for file in files]:
-            self.log.append(local_rows(self.bucket.spark, entries, _LOG_ENTRY).coalesce(1))
+        outcome = {"dialect": F.lit(self.dialect.name), "stops": F.isnotnull("problem") & stops}
+        self.log.append(checked.withColumns(outcome))
+
+
+def verdicts(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each of the files with what was found in its parsed records. An empty file is good."""
+    findings = parsed.groupBy("file_name").agg(*file_findings())
+    checked = files.select(*BUCKET_FILE.names).join(findings, "file_name", "left")
+    return checked.fillna(0, ["data_records", "bad_records"])
+
+
+def _with_first(rows: DataFrame, bad_file: Column) -> tuple[DataFrame, BadFile | None]:
+    stored, (first,) = materialize_with(rows, F.min(bad_file))
+    return stored, first and BadFile(*first)

@@ -31,9 +31,9 @@ def is_good_record() -> Column:
 def parse_records(records: DataFrame, feed: Feed, dialect: CsvDialect = STRICT) -> DataFrame:
     """Add the feed's columns, bound by position, and the ``problem`` that makes a record bad.
 
-    The problem is null for headers and good records. Otherwise it is the first that applies of
-    "encoding" (not UTF-8), "quoting", "field_count", "null_key", "bad_timestamp" and
-    "bad_number". The feed's columns mean something only in good records.
+    The problem is the first that applies of "encoding" (not UTF-8), "quoting", "field_count",
+    "null_key", "bad_timestamp" and "bad_number", or else null. Of a header, a dialect checks at
+    most the encoding. The feed's columns mean something only in good records.
     """
     convert = {TEXT: lambda text: text, TIME: dialect.timestamp, NUMBER: dialect.number}
     texts = {
@@ -42,14 +42,15 @@ def parse_records(records: DataFrame, feed: Feed, dialect: CsvDialect = STRICT)
     }
     values = {each.name: convert[each.dataType](F.col(_text(each.name))) for each in feed.schema}
     problem = (
-        F.when(~F.is_valid_utf8("record_text"), "encoding")
+        F.when(dialect.is_misencoded(F.col("record_text"), ~is_data_record()), "encoding")
+        .when(~is_data_record(), F.lit(None))
         .when(F.isnull("_fields"), "quoting")
         .when(F.array_size("_fields") != len(feed.columns), "field_count")
         .when(F.isnull(feed.key), "null_key")
         .when(_has_unreadable(feed, TIME), "bad_timestamp")
         .when(_has_unreadable(feed, NUMBER), "bad_number")
     )
-    parsed = F.struct(*feed.columns, F.when(is_data_record(), problem).alias("problem"))
+    parsed = F.struct(*feed.columns, problem.alias("problem"))
     return (
         records.withColumn("_fields", dialect.fields(F.col("record_text")))
         .withColumns(texts)

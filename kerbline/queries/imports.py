@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.free_form import FREE_FORM
 from kerbline.jobs import imports
+from kerbline.jobs.warehouse import Warehouse
 from kerbline.operators.joins import union_all
 from kerbline.plans import merging, parsing
 from kerbline.queries.trial import trial_warehouse, unpacked_bucket
-from kerbline.runtime.session import side_by_side
+from kerbline.runtime.scratch import scratch_path
+from kerbline.runtime.session import at_once, side_by_side
 from kerbline.schemas import DEPLOYMENTS, FEEDS, INT, LONG, PICKUPS, RIDES, TEXT, Feed, record
 from kerbline.sources.bucket import Bucket
 from kerbline.sources.data_folder import DataFolder
@@ -39,6 +42,21 @@ def import_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _imported(DataFolder(spark, data_dir), PICKUPS)
 
 
+def import_free_form_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that both buckets load into empty tables when looser spellings are accepted."""
+    data, loose = DataFolder(spark, data_dir), scratch_path(spark, "bucket")
+    Bucket(spark, loose).write_pieces(data.free_form_files)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    for bucket in (unpacked_bucket(data.bucket_records), loose):
+        imports.import_feeds(warehouse, bucket, dialect=FREE_FORM)
+
+    def loaded(feed: Feed) -> DataFrame:
+        rows = warehouse.base(feed).read().withColumnRenamed(feed.key, "key_value")
+        return rows.select(F.lit(feed.name).alias("feed"), "*")
+
+    return union_all(map(loaded, FEEDS))
+
+
 def resume_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three runs of each import: one that stops, then two with the bad files set aside."""
     data = DataFolder(spark, data_dir)
@@ -111,7 +129,10 @@ def vehicle_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _imported(data: DataFolder, feed: Feed) -> DataFrame:
-    bucket = unpacked_bucket(data.bucket_records, feed.prefix)
-    table = trial_warehouse(data, [feed]).base(feed)
+    bucket, table = at_once(
+        data.spark,
+        lambda: unpacked_bucket(data.bucket_records, feed.prefix),
+        lambda: trial_warehouse(data, [feed]).base(feed),
+    )
     imports.import_feed(data.spark, feed, bucket, table.path)
     return table.read()

@@ -53,6 +53,7 @@ PICKUP = record(
 # Where a row came from. Among incoming rows with one key, the first in this order is kept.
 ORIGIN = record(file_name=TEXT, record_no=LONG)
 BUCKET_RECORD = record(ORIGIN, record_text=TEXT)
+FILE_PIECE = record(file_name=TEXT, piece_no=LONG, content=BinaryType())
 BUCKET_FILE = record(file_name=TEXT, size=LONG, modified_ns=LONG)
 REPORT_REQUEST = record(request_id=LONG, qr_code=TEXT, time_requested=TIME)
 

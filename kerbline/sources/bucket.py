@@ -4,157 +4,181 @@ Spark's own CSV reader would lose data here. It skips files whose name starts wi
 drops empty lines, repairs broken quotes and has no record numbers, and if fields may hold line
 breaks it gives each file to a single task. Instead, tasks read byte ranges through Arrow and only
 find where records end. Fields are split and checked afterwards, by built-in expressions.
+
+Listings and ranges are DataFrames, so a bucket may hold any number of files of any size.
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import accumulate, pairwise
-from typing import NamedTuple
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbline.functions.csv_dialect import STRICT, CsvDialect
-from kerbline.operators.slices import SLICE, Slices
+from kerbline.functions.numbers import total
+from kerbline.operators.running import Frame, nearest, running, sum_of
+from kerbline.operators.slices import Slices
 from kerbline.runtime.folder import Folder
-from kerbline.schemas import BUCKET_FILE, FLAG, INT, LONG, TEXT, record
-from kerbline.sources import bucket_watch, file_tasks
-from kerbline.sources.file_tasks import BucketFile
-from kerbline.sources.tables import local_rows
+from kerbline.schemas import BUCKET_FILE
+from kerbline.sources import file_tasks
 
-# Sent by value, these need not be installed on the executors.
-cloudpickle.register_pickle_by_value(bucket_watch)
+# Sent by value, this need not be installed on the executors.
 cloudpickle.register_pickle_by_value(file_tasks)
 
-MIN_TASK_BYTES = 512 * 1024
+MIN_TASK_BYTES = 1024**2
 MAX_TASK_BYTES = 64 * 1024**2
 
 # Opening a file costs about as much as reading this many bytes of it.
 OPEN_COST_BYTES = 16 * 1024
 
-
-class _Range(NamedTuple):
-    file_name: str
-    start: int
-    stop: int
-    mid_record: bool = False
-    first_record_no: int = 1
-
-
-_RANGE = record(file_name=TEXT, start=LONG, stop=LONG, mid_record=FLAG, first_record_no=LONG)
-_COUNTS = "file_name string, start long, mid_record boolean, records long, runs_on boolean"
+_SURVEYED = """file_name string, start long, stop long,
+    closes_at long, records array<long>, open_lines array<long>"""
 _RECORDS = "file_name string, record_no long, record_text binary"
 
 
 class Bucket:
     """A folder of CSV files on a shared mount, HDFS, S3 or GCS. Names are relative to it.
 
+    A listing has the columns ``file_name``, ``size`` and ``modified_ns``, which together tell one
+    version of a file from another. It is made afresh each time that it is used.
+
     Args:
         range_bytes: How much of a file one task reads; by default chosen to occupy the cluster.
     """
 
     def __init__(self, spark: SparkSession, location: str, range_bytes: int | None = None) -> None:
         self.spark = spark
-        self.uri = re.sub("^s3[an]:", "s3:", Folder(spark, location).uri)
+        self._folder = Folder(spark, location)
+        self.uri = self._folder.uri
         self._files, self._root = FileSystem.from_uri(self.uri)
         self._range_bytes = range_bytes
 
-    def with_prefix(self, prefix: str) -> list[BucketFile]:
-        """The files whose name starts with ``prefix``, in name order, whatever their suffix.
+    def with_prefix(self, *prefixes: str) -> DataFrame:
+        """The files whose name starts with one of the prefixes, whatever their suffix.
 
         A prefix is text, not a folder: ``rides`` matches ``rides/a/1.txt`` and ``rides_old.csv``.
         """
-        return file_tasks.list_files(self._files, self._root, prefix)
+        return self._all_files(self.spark.range(0, 1, 1, 1), prefixes)
 
-    def with_suffix(self, folder: str, suffix: str = ".csv") -> list[BucketFile]:
-        """The files directly inside ``folder`` whose name ends in ``suffix``, in name order."""
-        inside = posixpath.join(folder, "")
-        files = file_tasks.list_files(self._files, self._root, inside, deep=False)
-        return [file for file in files if file.file_name.endswith(suffix)]
+    def with_suffix(self, folder: str, suffix: str = ".csv") -> DataFrame:
+        """The files directly inside ``folder`` whose name ends in ``suffix``."""
+        inside = self._first_level(self.spark.range(0, 1, 1, 1), [posixpath.join(folder, "")])
+        return inside.where(F.isnotnull("size") & F.col("file_name").endswith(suffix))
 
-    def watch(self, prefixes: Sequence[str]) -> DataFrame:
-        """A stream that lists every present and future file with such a prefix at least once."""
-        self.spark.dataSource.register(bucket_watch.BucketListing)
-        source = self.spark.readStream.format(bucket_watch.BucketListing.name())
-        return source.options(uri=self.uri, prefixes="\n".join(prefixes)).load()
+    def watch(self, *prefixes: str) -> DataFrame:
+        """A stream of the files with these prefixes that are new or have changed.
 
-    def read(self, files: Sequence[BucketFile], dialect: CsvDialect = STRICT) -> DataFrame:
+        It relies on neither name order nor modification times, so it cannot miss a late file.
+        """
+        triggers = self.spark.readStream.format("rate-micro-batch")
+        once_per_batch = triggers.options(rowsPerBatch=1, numPartitions=1).load()
+        return self._all_files(once_per_batch, prefixes).dropDuplicates()
+
+    def read(self, files: DataFrame, dialect: CsvDialect = STRICT) -> DataFrame:
         """One row per record: ``file_name``, ``record_no`` (1 is the header) and ``record_text``.
 
-        A large file is read by many tasks. Its ranges are counted first, so that each task knows
-        the number of its first record and whether it begins inside a quoted field.
+        A large file is read by many tasks, and a quoted field may span any number of their ranges.
+        A record too long for Spark to hold, about 2 GB, is an error that names its place.
         """
-        work = sum(file.size + OPEN_COST_BYTES for file in files)
+        size = F.col("size")
+        work, largest = files.agg(total(size + OPEN_COST_BYTES), F.max(size)).first()
         fair_share = work // self.spark.sparkContext.defaultParallelism
         task_bytes = min(max(fair_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
-        step = self._range_bytes or task_bytes
-
-        def scan(ranges: list[_Range], task: Callable, schema: str) -> DataFrame:
-            on_files = partial(task, self._files, self._root, dialect.record_pattern)
-            return _packed(self.spark, ranges, task_bytes).mapInArrow(on_files, schema)
-
-        ranges = [
-            _Range(file.file_name, start, min(start + step, file.size))
-            for file in files
-            for start in range(0, file.size, step)
-        ]
-        if continued := [each for each, following in pairwise(ranges) if following.start]:
-            # Two rows for each range: metadata of the same order as the listing.
-            ranges = _numbered(ranges, scan(continued, file_tasks.count_records, _COUNTS).collect())
-        records = scan(ranges, file_tasks.read_records, _RECORDS)
+        step, tasks = self._range_bytes or task_bytes, work // task_bytes + 1
+        framing = file_tasks.Framing(dialect.record_pattern, dialect.ends_lines_at_cr)
+
+        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))).alias("start")
+        ranges = (
+            files.where(size > 0)
+            .select("file_name", "size", starts)
+            .select("file_name", "start", F.least(F.col("start") + step, size).alias("stop"))
+        )
+        if (largest or 0) > step:
+            survey = partial(file_tasks.survey_ranges, framing=framing)
+            ranges = _lined_up(self._map(ranges.repartition(tasks), survey, _SURVEYED))
+        else:
+            ranges = ranges.withColumn("first_record_no", F.lit(1))
+        read = partial(file_tasks.read_records, framing=framing)
+        records = self._map(ranges.repartition(tasks), read, _RECORDS)
         return records.withColumn("record_text", F.col("record_text").cast("string"))
 
     def write(self, records: DataFrame) -> None:
-        """The inverse of ``read``: turn records into files, none of which may exist yet.
+        """The inverse of ``read``: turn records into files, none of which may exist yet."""
+        line = F.concat("record_text", F.lit("\n")).cast("binary").alias("content")
+        self.write_pieces(records.select("file_name", F.col("record_no").alias("piece_no"), line))
 
-        A very large file is sorted and written in parts by many tasks, and then put together.
+    def write_pieces(self, pieces: DataFrame) -> None:
+        """Make new files of the ``content`` of each ``file_name``, in the order of ``piece_no``.
+
+        On a mounted file system, many tasks fill a very large file at once. Other stores take a
+        file only as one stream.
         """
-        existing = local_rows(self.spark, self.with_prefix(""), BUCKET_FILE)
-        if clash := records.join(existing, "file_name", "left_semi").first():
-            raise FileExistsError(f"{self.uri}/{clash.file_name}")
-        slices = Slices.measure(records, ["file_name"], ["record_no"])
-        if slices.cuts is None:
-            self._write_whole_files(records)
+        if self._folder.exists():
+            if clash := pieces.join(self.with_prefix(""), "file_name", "left_semi").first():
+                raise FileExistsError(f"{self.uri}/{clash.file_name}")
+        slices = Slices.measure(pieces, ["file_name"], ["piece_no"])
+        if slices.cuts is None or not isinstance(self._files, LocalFileSystem):
+            in_order = pieces.repartition("file_name").sortWithinPartitions("file_name", "piece_no")
+            self._run(in_order, file_tasks.write_files)
             return
-        parts_folder = f".parts-{uuid.uuid4().hex}"
-        part_name = F.format_string(f"{parts_folder}/%s/%09d", "file_name", SLICE)
-        name = F.when(F.isnull(SLICE), F.col("file_name")).otherwise(part_name)
-        self._write_whole_files(slices.label(records).withColumn("file_name", name))
-        self._run(partial(file_tasks.join_parts, parts_folder), slices.cuts.select("file_name"))
-        self._files.delete_dir(f"{self._root}/{parts_folder}")
-
-    def _write_whole_files(self, records: DataFrame) -> None:
-        line = F.concat("record_text", F.lit("\n")).cast("binary").alias("line")
-        in_order = records.repartition("file_name").sortWithinPartitions("file_name", "record_no")
-        self._run(file_tasks.write_files, in_order.select("file_name", line))
-
-    def _run(self, task: Callable, rows: DataFrame) -> None:
-        written = rows.mapInArrow(partial(task, self._files, self._root), "file_name string")
-        written.write.format("noop").mode("append").save()
-
-
-def _packed(spark: SparkSession, ranges: list[_Range], task_bytes: int) -> DataFrame:
-    """The ranges as a table in which each partition has about ``task_bytes`` to read."""
-    costs = (min(each.stop - each.start + OPEN_COST_BYTES, task_bytes) for each in ranges)
-    rows = [(*each, done // task_bytes) for each, done in zip(ranges, accumulate(costs, initial=0))]
-    tasks = rows[-1][-1] + 1 if rows else 1
-    return local_rows(spark, rows, record(_RANGE, task=INT)).repartitionById(tasks, "task")
-
-
-def _numbered(ranges: list[_Range], counts: list[Row]) -> list[_Range]:
-    """Tell every range that continues a file where the range before it left off."""
-    outcomes = {(row.file_name, row.start, row.mid_record): row for row in counts}
-    numbered: list[_Range] = []
-    for each in ranges:
-        if each.start:
-            before = numbered[-1]
-            outcome = outcomes[before.file_name, before.start, before.mid_record]
-            first_record_no = before.first_record_no + outcome.records
-            each = each._replace(mid_record=outcome.runs_on, first_record_no=first_record_no)
-        numbered.append(each)
-    return numbered
+        length, draft = F.octet_length("content"), f".unfinished-{uuid.uuid4().hex}"
+        placed = running(pieces, slices, offset=sum_of(length, Frame.BEFORE))
+        self._run(placed, partial(file_tasks.write_in_place, draft=draft))
+        names = pieces.select("file_name").distinct()
+        self._run(names, partial(file_tasks.publish_drafts, draft=draft))
+        self._files.delete_dir(f"{self._root}/{draft}")
+
+    def _first_level(self, trigger: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+        """For each row of ``trigger``, the files and the folders that the prefixes match."""
+        unknown = dict.fromkeys(["size", "modified_ns"], F.lit(None).cast("long"))
+        asked = trigger.select(F.explode(F.lit(list(prefixes))).alias("file_name"))
+        shallow = partial(file_tasks.list_entries, deep=False)
+        return self._map(asked.withColumns(unknown), shallow, BUCKET_FILE)
+
+    def _all_files(self, trigger: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+        shortest = {min((p for p in prefixes if each.startswith(p)), key=len) for each in prefixes}
+        by_folder = self._first_level(trigger, sorted(shortest)).repartition("file_name")
+        deep = partial(file_tasks.list_entries, deep=True)
+        return self._map(by_folder, deep, BUCKET_FILE).where(F.isnotnull("size"))
+
+    def _map(self, rows: DataFrame, task: Callable, schema: StructType | str) -> DataFrame:
+        return rows.mapInArrow(partial(task, self._files, self._root), schema)
+
+    def _run(self, rows: DataFrame, task: Callable) -> None:
+        self._map(rows, task, "file_name string").write.format("noop").mode("append").save()
+
+
+def _lined_up(surveyed: DataFrame) -> DataFrame:
+    """Move the ends of ranges so that they cut no record, and add their ``first_record_no``.
+
+    Whether a range ends inside a record is either certain, or the same as for its start, or the
+    opposite. So it follows from the last certain range and the number of opposites since.
+    """
+    by_file = Slices(["file_name"], ["start"])
+
+    def ends_inside(starts_inside: Column | int) -> Column:
+        passes_through = (F.lit(starts_inside) == 1) & F.isnull("closes_at")
+        is_open = passes_through | (F.col("open_lines")[starts_inside] > 0)
+        return (is_open & (F.col("next_close") != file_tasks.BROKEN)).eqNullSafe(True).cast("int")
+
+    is_opposite = (ends_inside(0) > ends_inside(1)).cast("int")
+    certain = F.when(ends_inside(0) == ends_inside(1), ends_inside(0) + F.col("opposites"))
+    ranges = running(surveyed, by_file, next_close=nearest("closes_at", Frame.AFTER))
+    ranges = running(ranges, by_file, opposites=sum_of(is_opposite, Frame.BEFORE))
+    ranges = running(ranges, by_file, certain=nearest(certain, Frame.BEFORE))
+
+    inside = ((F.coalesce("certain", F.lit(0)) + F.col("opposites")) % 2).cast("int")
+    runs_on = ends_inside(inside)
+    records = F.col("records")[inside] - runs_on * (F.col("open_lines")[inside] - 1)
+    own = ranges.where((inside == 0) | F.isnotnull("closes_at"))
+    return running(own, by_file, before=sum_of(records, Frame.BEFORE)).select(
+        "file_name",
+        F.when(inside == 1, F.col("closes_at")).otherwise(F.col("start")).alias("start"),
+        F.when(runs_on == 1, F.col("next_close")).otherwise(F.col("stop")).alias("stop"),
+        (F.col("before") + 1).alias("first_record_no"),
+    )

@@ -6,7 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbline.schemas import BUCKET_RECORD, DEPLOYMENTS, PICKUPS, REPORT_REQUEST, RIDES, Feed
+from kerbline.schemas import (
+    BUCKET_RECORD,
+    DEPLOYMENTS,
+    FILE_PIECE,
+    PICKUPS,
+    REPORT_REQUEST,
+    RIDES,
+    Feed,
+)
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
@@ -50,6 +58,11 @@ class DataFolder:
         """The CSV files that await import, archived as one row per record."""
         return self._read("bucket_records", BUCKET_RECORD)
 
+    @property
+    def free_form_files(self) -> DataFrame:
+        """The loosely written CSV files of a second bucket, archived as pieces of their bytes."""
+        return self._read("free_form_files", FILE_PIECE)
+
     @property
     def report_requests(self) -> DataFrame:
         return self._read("report_requests", REPORT_REQUEST)

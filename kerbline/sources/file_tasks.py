@@ -1,126 +1,132 @@
-"""Work on bucket files outside the JVM: listing them, finding CSV records, writing records out.
+"""Work on bucket files outside the JVM: listing them, finding CSV records, writing bytes out.
 
 This module travels to the executors by value, so it imports nothing else from the package.
 """
 
-import io
+import os
 import posixpath
 import re
-import shutil
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
-# A quote that is still open this many bytes after its line began is broken, not a long field.
-MAX_MULTILINE_BYTES = 256 * 1024**2
+Batches = Iterable[pa.RecordBatch]
 
+# Neither Spark nor Arrow can hold a longer value.
+LONGEST_VALUE_BYTES = 2**31 - 64
 
-class BucketFile(NamedTuple):
-    """A file's name within the bucket, and what tells one version of it from another."""
+# What a range says of an open quote that reaches it, if the quoting then breaks.
+BROKEN = -1
 
-    file_name: str
-    size: int
-    modified_ns: int
+_SEARCH_BYTES = 64 * 1024
 
 
-def list_files(files: FileSystem, root: str, prefix: str, deep: bool = True) -> list[BucketFile]:
-    """The files whose name starts with ``prefix``, in name order; in subfolders too if ``deep``."""
+class Framing(NamedTuple):
+    """A pattern for a record with sound quoting, and whether a lone CR ends a line."""
 
-    def name(entry: FileInfo) -> str:
-        return entry.path.removeprefix(root).lstrip("/")
-
-    folder = posixpath.dirname(f"{root}/{prefix}")
-    entries = files.get_file_info(FileSelector(folder, allow_not_found=True))
-    found = [entry for entry in entries if name(entry).startswith(prefix)]
-    for subfolder in [entry.path for entry in found if deep and not entry.is_file]:
-        found += files.get_file_info(FileSelector(subfolder, recursive=True))
-    return sorted(
-        BucketFile(name(entry), entry.size, entry.mtime_ns) for entry in found if entry.is_file
-    )
+    record_pattern: str
+    ends_at_cr: bool
 
 
 class ByteRange:
     """The lines that start within a byte range of a file, grouped into records.
 
-    A record is one line, unless a quoted field holds line feeds. It then runs from a line with an
+    A record is one line, unless a quoted field holds line ends. It then runs from a line with an
     odd number of quotes to the next such line, provided that the whole is soundly quoted. If it
     is not, the first line stands alone, so one stray quote never swallows the records after it.
     """
 
-    def __init__(self, files: FileSystem, path: str, start: int, stop: int, pattern: str) -> None:
-        self._is_record = re.compile(pattern.encode()).fullmatch
-        with io.BufferedReader(files.open_input_file(path), 256 * 1024) as stream:
-            self._data = _lines_starting_in(stream, start, stop)
-            self._bounds, self._odd_lines = _index_lines(self._data)
-            self._own_lines = len(self._bounds) - 1
-            if self._ends_inside_quotes() and (tail := _rest_of_record(stream)):
-                self._data += tail
-                self._bounds = np.append(self._bounds, len(self._data))
-                self._odd_lines.append(self._own_lines)
-
-    def split(self, mid_record: bool) -> tuple[np.ndarray, bool]:
-        """The offsets that bound the records starting here, and whether the next range starts
-        in the middle of a record, given whether this one does."""
-        if mid_record and not self._odd_lines:
-            return self._bounds[-1:], True
-        is_bound = np.ones(len(self._bounds), bool)
-        if mid_record:
-            is_bound[: self._odd_lines[0] + 1] = False
+    def __init__(
+        self, files: FileSystem, path: str, start: int, stop: int, framing: Framing
+    ) -> None:
+        self._is_record = re.compile(framing.record_pattern.encode()).fullmatch
+        line_end = re.compile(rb"\r\n?|\n" if framing.ends_at_cr else rb"\n")
+        with files.open_input_file(path) as file:
+            self._start, stop = (_next_line(file, offset, line_end) for offset in (start, stop))
+            if stop - self._start > LONGEST_VALUE_BYTES:
+                raise ValueError(f"{path}: the record that ends at byte {stop} is too long to hold")
+            self._data = file.read_at(stop - self._start, self._start)
+        self._size = len(self._data)
+        if self._data and not line_end.fullmatch(self._data[-1:]):
+            self._data += b"\n"
+        self._bounds, self._odd_lines = _index_lines(self._data, framing.ends_at_cr)
+
+    def records(self) -> pa.Array:
+        """The records, without the last byte of their line end."""
+        bounds, _ = self._split(first_line=0)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self._data)]
+        with_line_ends = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return pc.binary_slice(with_line_ends, 0, -1).cast(pa.binary())
+
+    def survey(self) -> dict:
+        """What is needed to line the range up with its neighbours.
+
+        ``closes_at`` is where a record that comes in with an open quote ends: ``BROKEN``, or null
+        if the quote stays open. The lists describe the range as a whole, and from there on.
+        ``open_lines`` counts its last lines if a quote leaves them open, each being a record.
+        """
+        resumed = self._odd_lines[0] + 1 if self._odd_lines else len(self._bounds) - 1
+        inside = self._data[: self._bounds[resumed]]
+        closes_at = self._start + min(len(inside), self._size) if self._odd_lines else None
+        is_sound = self._is_record(b'"\n' + (inside[:-1] if self._odd_lines else inside + b'"'))
+        splits = [self._split(first_line) for first_line in (0, resumed)]
+        return {
+            "closes_at": closes_at if is_sound else BROKEN,
+            "records": [len(bounds) - 1 for bounds, _ in splits],
+            "open_lines": [open_lines for _, open_lines in splits],
+        }
+
+    def _split(self, first_line: int) -> tuple[np.ndarray, int]:
+        bounds, is_bound = self._bounds, np.arange(len(self._bounds)) >= first_line
         for first, last in pairwise(self._odd_lines):
-            begin, end = self._bounds[first], self._bounds[last + 1] - 1
-            fits = end - begin <= MAX_MULTILINE_BYTES
-            if is_bound[first] and fits and self._is_record(self._data, begin, end):
+            if is_bound[first] and self._is_record(self._data, bounds[first], bounds[last + 1] - 1):
                 is_bound[first + 1 : last + 1] = False
-        runs_on = not is_bound[self._own_lines]
-        is_bound[self._own_lines + 1 :] = runs_on
-        return self._bounds[is_bound], runs_on
+        for last in self._odd_lines[-1:]:
+            if is_bound[last] and self._is_record(self._data[bounds[last] :] + b'"'):
+                return bounds[is_bound], len(bounds) - 1 - last
+        return bounds[is_bound], 0
 
-    def records(self, mid_record: bool) -> pa.Array:
-        """The records that start here, without their line feeds."""
-        bounds, _ = self.split(mid_record)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self._data)]
-        with_line_feeds = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-        return pc.binary_slice(with_line_feeds, 0, -1).cast(pa.binary())
-
-    def _ends_inside_quotes(self) -> bool:
-        if not self._odd_lines:
-            return False
-        return bool(self._is_record(self._data[self._bounds[self._odd_lines[-1]] :] + b'"'))
-
-
-def count_records(
-    files: FileSystem, root: str, pattern: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each range, and both ways in which it may start: its records and how it ends."""
-    for each, lines in _open_ranges(files, root, pattern, batches):
-        outcomes = []
-        for mid_record in (False, True):
-            bounds, runs_on = lines.split(mid_record)
-            outcomes.append(
+
+def list_entries(files: FileSystem, root: str, batches: Batches, deep: bool) -> Batches:
+    """Pass files on, and replace each row without a size, a prefix, by what starts with it.
+
+    Unless the listing is ``deep``, a subfolder becomes a prefix in turn.
+    """
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        for prefix in batch["file_name"].filter(batch["size"].is_null()).to_pylist():
+            folder = posixpath.dirname(f"{root}/{prefix}")
+            found = [
                 {
-                    "file_name": each["file_name"],
-                    "start": each["start"],
-                    "mid_record": mid_record,
-                    "records": len(bounds) - 1,
-                    "runs_on": runs_on,
+                    "file_name": name if entry.is_file else f"{name}/",
+                    "size": entry.size if entry.is_file else None,
+                    "modified_ns": entry.mtime_ns,
                 }
-            )
-        yield pa.RecordBatch.from_pylist(outcomes)
+                for entry in files.get_file_info(FileSelector(folder, True, recursive=deep))
+                if (name := entry.path.removeprefix(root).lstrip("/")).startswith(prefix)
+            ]
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+
+def survey_ranges(files: FileSystem, root: str, batches: Batches, framing: Framing) -> Batches:
+    """The ranges, each with the columns of ``ByteRange.survey``."""
+    counts = pa.list_(pa.int64())
+    added = [("closes_at", pa.int64()), ("records", counts), ("open_lines", counts)]
+    for batch in batches:
+        rows = [each | _open(files, root, each, framing).survey() for each in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([*batch.schema, *added]))
 
 
-def read_records(
-    files: FileSystem, root: str, pattern: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The numbered records of each range, as bytes."""
-    for each, lines in _open_ranges(files, root, pattern, batches):
-        records = lines.records(each["mid_record"])
+def read_records(files: FileSystem, root: str, batches: Batches, framing: Framing) -> Batches:
+    """The numbered records, as bytes, of ranges that no record runs into or out of."""
+    for each in chain.from_iterable(batch.to_pylist() for batch in batches):
+        records = _open(files, root, each, framing).records()
         yield pa.record_batch(
             {
                 "file_name": pa.repeat(each["file_name"], len(records)),
@@ -130,82 +136,86 @@ def read_records(
         )
 
 
-def write_files(
-    files: FileSystem, root: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Write lines that are sorted by file and record number."""
-    for name, runs in groupby(_runs_of_one_file(batches), key=lambda run: run[0]):
-        with _new_file(files, root, name) as stream:
-            for _, lines in runs:
-                stream.write(b"".join(lines.to_numpy(zero_copy_only=False)))
+def write_files(files: FileSystem, root: str, batches: Batches) -> Batches:
+    """Write ``content`` that is sorted by file. A file gets its name only once it is complete."""
+    for name, runs in groupby(_runs(batches), key=lambda run: run["file_name"][0]):
+        unfinished = f"{root}/.unfinished-{uuid.uuid4().hex}"
+        files.create_dir(root)
+        with files.open_output_stream(unfinished) as stream:
+            for run in runs:
+                stream.write(_content(run))
+        _publish(files, unfinished, _path_inside(root, name.as_py()))
         yield pa.record_batch({"file_name": [name]})
 
 
-def join_parts(
-    parts_folder: str, files: FileSystem, root: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Write each named file from the parts in the subfolder of its name."""
+def write_in_place(files: FileSystem, root: str, batches: Batches, draft: str) -> Batches:
+    """Write each ``content`` at its ``offset`` in its file, under the mounted folder ``draft``."""
+    for run in _runs(batches):
+        path = _path_inside(f"{root}/{draft}", run["file_name"][0].as_py())
+        files.create_dir(posixpath.dirname(path))
+        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+            file.seek(run["offset"][0].as_py())
+            file.write(_content(run))
+        yield run.select(["file_name"])[:1]
+
+
+def publish_drafts(files: FileSystem, root: str, batches: Batches, draft: str) -> Batches:
+    """Move the named files from the folder ``draft`` into the bucket."""
     for batch in batches:
         for name in batch["file_name"].to_pylist():
-            with _new_file(files, root, name) as stream:
-                for part in list_files(files, root, f"{parts_folder}/{name}/", deep=False):
-                    with files.open_input_file(f"{root}/{part.file_name}") as source:
-                        shutil.copyfileobj(source, stream, 8 * 1024**2)
+            # An earlier attempt of this task may have moved it already.
+            if files.get_file_info(f"{root}/{draft}/{name}").is_file:
+                _publish(files, f"{root}/{draft}/{name}", _path_inside(root, name))
         yield batch
 
 
-@contextmanager
-def _new_file(files: FileSystem, root: str, name: str) -> Iterator[pa.NativeFile]:
-    """A stream to a file that gets its name only once it is complete."""
-    if any(part in ("", ".", "..") for part in name.split("/")):
-        raise ValueError(f"{name!r} is not a plain path inside the bucket")
-    path, unfinished = f"{root}/{name}", f"{root}/.unfinished-{uuid.uuid4().hex}"
+def _publish(files: FileSystem, unfinished: str, path: str) -> None:
     files.create_dir(posixpath.dirname(path))
-    with files.open_output_stream(unfinished) as stream:
-        yield stream
     files.move(unfinished, path)
 
 
-def _runs_of_one_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    for batch in batches:
-        runs = pc.run_end_encode(batch["file_name"])
-        limits = pairwise([0, *runs.run_ends.to_pylist()])
-        for name, (begin, end) in zip(runs.values.to_pylist(), limits, strict=True):
-            yield name, batch["line"][begin:end]
+def _path_inside(root: str, name: str) -> str:
+    if any(part in ("", ".", "..") for part in name.split("/")):
+        raise ValueError(f"{name!r} is not a plain path inside the bucket")
+    return f"{root}/{name}"
 
 
-def _open_ranges(
-    files: FileSystem, root: str, pattern: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[dict, ByteRange]]:
-    for batch in batches:
-        for each in batch.to_pylist():
-            path = f"{root}/{each['file_name']}"
-            yield each, ByteRange(files, path, each["start"], each["stop"], pattern)
+def _runs(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Runs of rows of one file. If they have offsets, each row starts where the last ended."""
+    for batch in filter(len, batches):
+        is_break = np.asarray(pc.not_equal(batch["file_name"][1:], batch["file_name"][:-1]))
+        if "offset" in batch.column_names:
+            lengths = pc.binary_length(batch["content"]).to_numpy()
+            is_break = is_break | (np.diff(batch["offset"]) != lengths[:-1])
+        bounds = [0, *np.flatnonzero(is_break) + 1, len(batch)]
+        yield from (batch[begin:end] for begin, end in pairwise(bounds))
 
 
-def _lines_starting_in(stream: io.BufferedReader, start: int, stop: int) -> bytes:
-    if start:
-        stream.seek(start - 1)
-        stream.readline(stop - start + 1)
-    data = stream.read(stop - stream.tell())
-    if data and not data.endswith(b"\n"):
-        data += stream.readline().removesuffix(b"\n") + b"\n"
-    return data
+def _content(run: pa.RecordBatch) -> bytes:
+    return b"".join(run["content"].to_numpy(zero_copy_only=False))
 
 
-def _index_lines(data: bytes) -> tuple[np.ndarray, list[int]]:
+def _open(files: FileSystem, root: str, each: dict, framing: Framing) -> ByteRange:
+    return ByteRange(files, f"{root}/{each['file_name']}", each["start"], each["stop"], framing)
+
+
+def _next_line(file: pa.NativeFile, offset: int, line_end: re.Pattern) -> int:
+    """Where the first line at or after ``offset`` starts, or else the file ends."""
+    if not offset:
+        return 0
+    for at in range(offset - 1, file.size(), _SEARCH_BYTES):
+        found = line_end.search(file.read_at(_SEARCH_BYTES + 1, at))
+        if found and found.start() < _SEARCH_BYTES:
+            return at + found.end()
+    return file.size()
+
+
+def _index_lines(data: bytes, ends_at_cr: bool) -> tuple[np.ndarray, list[int]]:
     """The offsets that bound the lines, and which lines have an odd number of quotes."""
     raw = np.frombuffer(data, np.uint8)
-    bounds = np.concatenate(([0], np.flatnonzero(raw == ord("\n")) + 1))
+    is_end = raw == ord("\n")
+    if ends_at_cr:
+        is_end |= (raw == ord("\r")) & ~np.append(is_end[1:], False)
+    bounds = np.concatenate(([0], np.flatnonzero(is_end) + 1))
     quotes_before = np.searchsorted(np.flatnonzero(raw == ord('"')), bounds)
     return bounds, np.flatnonzero(np.diff(quotes_before) & 1).tolist()
-
-
-def _rest_of_record(stream: io.BufferedReader) -> bytes:
-    """The lines up to the next one with an odd number of quotes; nothing if none is in reach."""
-    rest = bytearray()
-    while len(rest) <= MAX_MULTILINE_BYTES and (line := stream.readline()):
-        rest += line
-        if line.count(b'"') & 1:
-            return bytes(rest).removesuffix(b"\n") + b"\n"
-    return b""

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.csv_dialect import STRICT, CsvDialect
-from kerbline.jobs.feed_files import FeedFiles
+from kerbline.jobs.feed_files import FeedFiles, is_new, verdicts
 from kerbline.jobs.imports import append_new_rows
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.operators.joins import union_all
+from kerbline.operators.slices import balanced_join
 from kerbline.plans.merging import as_stored, winning_rows
+from kerbline.plans.parsing import good_rows
 from kerbline.runtime.scratch import materialize
 from kerbline.runtime.session import side_by_side
 from kerbline.schemas import FEEDS, ORIGIN, TEXT, TIME, Feed, record
 from kerbline.sources.bucket import Bucket
-from kerbline.sources.file_tasks import BucketFile
-from kerbline.sources.tables import InsertOnlyTable, local_rows
+from kerbline.sources.tables import InsertOnlyTable
 from kerbline.streaming.live import LiveTable, for_each_batch
 
 
@@ -52,21 +53,19 @@ def import_arriving_files(
     spark = warehouse.spark
     bucket = Bucket(spark, bucket_folder)
 
-    def import_batch(listing: DataFrame, _: int) -> None:
-        listed = [BucketFile(*file) for file in listing.collect()]
-
+    def import_batch(arrived: DataFrame, _: int) -> None:
         def import_own_files(feed: Feed) -> None:
-            own = [file for file in listed if file.file_name.startswith(feed.prefix)]
             files = FeedFiles(bucket, feed, warehouse.path(feed.name), dialect)
-            _load_new(files, own, row_log(spark, folder, feed))
+            if not arrived.where(F.col("file_name").startswith(feed.prefix)).isEmpty():
+                _load_new(files, arrived, row_log(spark, folder, feed))
 
         side_by_side(spark, import_own_files, feeds)
 
     def added_rows() -> DataFrame:
         return union_all(row_log(spark, folder, feed).read() for feed in feeds)
 
-    listings = bucket.watch([feed.prefix for feed in feeds])
-    return LiveTable(for_each_batch(listings, import_batch, folder, interval), added_rows)
+    arrivals = bucket.watch(*(feed.prefix for feed in feeds))
+    return LiveTable(for_each_batch(arrivals, import_batch, folder, interval), added_rows)
 
 
 def row_log(spark: SparkSession, folder: str, feed: Feed) -> InsertOnlyTable:
@@ -75,15 +74,14 @@ def row_log(spark: SparkSession, folder: str, feed: Feed) -> InsertOnlyTable:
     return InsertOnlyTable(spark, f"{folder}/rows/{feed.name}", schema, ["key_value"])
 
 
-def _load_new(files: FeedFiles, listed: list[BucketFile], added_rows: InsertOnlyTable) -> None:
-    _, new = files.logged_and_new(listed)
-    if not new:
-        return
+def _load_new(files: FeedFiles, arrived: DataFrame, added_rows: InsertOnlyTable) -> None:
     feed, table = files.feed, files.table
-    checked, rows = files.check(new)
-    bad_names = [(file.file_name,) for file in checked if file.problem]
-    rejected = local_rows(table.spark, bad_names, record(file_name=TEXT))
-    accepted = rows.join(rejected, "file_name", "left_anti")
+    new = files.look_up(arrived)[0].where(is_new())
+    parsed, _ = files.parse(new)
+    checked = materialize(verdicts(new, parsed))
+    good_files = checked.where(F.isnull("problem")).select("file_name")
+    rows = good_rows(parsed, feed)
+    accepted = balanced_join(rows, good_files, "file_name", split_by=["record_no"])
     added = materialize(winning_rows(accepted, table.read(), feed))
     origins = {
         "feed": F.lit(feed.name),

@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kerbline.schemas import BUCKET_RECORD, FEEDS, REPORT_REQUEST
+from kerbline.schemas import BUCKET_RECORD, FEEDS, FILE_PIECE, REPORT_REQUEST
 
 INPUT_SCHEMAS = {
     **{feed.name: feed.schema for feed in FEEDS},
     **{f"staged_{feed.name}": feed.staged_schema for feed in FEEDS},
     "bucket_records": BUCKET_RECORD,
+    "free_form_files": FILE_PIECE,
     "report_requests": REPORT_REQUEST,
 }
 

@@ -1,11 +1,9 @@
 """Listing, reading and writing bucket files. The broken quoting here is made up for the tests."""
 
+import random
 import re
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException
 
 from kerbline.functions.csv_dialect import STRICT
@@ -13,7 +11,6 @@ from kerbline.functions.free_form import FREE_FORM
 from kerbline.schemas import BUCKET_RECORD
 from kerbline.sources.bucket import Bucket
 from kerbline.sources.data_folder import DataFolder
-from kerbline.sources.file_tasks import ByteRange
 from kerbline.sources.tables import local_rows
 from tests.support.tables import rows_of, write_files
 
@@ -22,7 +19,7 @@ NAMES += ["rides_old.csv", "Rides/6.csv", "archive/rides/7.csv"]
 
 
 def names(files):
-    return [file.file_name for file in files]
+    return sorted(file.file_name for file in files.collect())
 
 
 @pytest.fixture
@@ -34,7 +31,8 @@ def test_a_prefix_is_text_not_a_folder(bucket):
     assert names(bucket.with_prefix("rides")) == sorted(NAMES[:6])
     assert names(bucket.with_prefix("rides/a")) == ["rides/a b/4.txt"]
     assert names(bucket.with_prefix("")) == sorted(NAMES)
-    assert bucket.with_prefix("nothing/here") == []
+    assert names(bucket.with_prefix("rides/", "rides", "Rides")) == sorted(NAMES[:7])
+    assert names(bucket.with_prefix("nothing/here")) == []
 
 
 def test_a_suffix_scan_stays_in_its_folder(bucket):
@@ -59,7 +57,8 @@ def test_written_records_are_read_back_in_any_ranges(spark, tmp_path, awkward_da
     assert rows_of(bucket.read(bucket.with_prefix(""))) == rows_of(records)
 
 
-def test_large_files_are_put_together_from_parts(slicing_spark, tmp_path, awkward_data):
+def test_large_files_are_filled_by_many_tasks(slicing_spark, tmp_path, awkward_data, monkeypatch):
+    monkeypatch.delattr("kerbline.sources.file_tasks.write_files")
     records = DataFolder(slicing_spark, awkward_data).bucket_records
     bucket = Bucket(slicing_spark, str(tmp_path))
     bucket.write(records)
@@ -78,24 +77,38 @@ def test_a_file_name_cannot_lead_out_of_the_bucket(spark, tmp_path, name):
         Bucket(spark, str(tmp_path / "in")).write(records)
 
 
-@settings(max_examples=1500, deadline=None, database=None)
-@given(
-    text=st.text('a,"\n', max_size=40),
-    step=st.integers(1, 20),
-    dialect=st.sampled_from([STRICT, FREE_FORM]),
-)
-def test_any_ranges_find_the_records_of_a_sequential_read(tmp_path_factory, text, step, dialect):
-    pattern = dialect.record_pattern
-    terminated = text.removesuffix("\n") + "\n" if text else ""
-    up_to_line_end = pattern.replace('[^",]', '[^",\n]')
-    expected = re.findall(f"({up_to_line_end}|[^\n]*)\n", terminated)
-
-    path = tmp_path_factory.getbasetemp() / "ranges.csv"
-    path.write_bytes(text.encode())
-    found, mid_record = [], False
-    for start in range(0, len(text), step):
-        stop = min(start + step, len(text))
-        lines = ByteRange(LocalFileSystem(), str(path), start, stop, pattern)
-        found += lines.records(mid_record).to_pylist()
-        _, mid_record = lines.split(mid_record)
-    assert [record.decode() for record in found] == expected
+@pytest.mark.parametrize("step", [1, 2, 3, 7, 20])
+@pytest.mark.parametrize("dialect", [STRICT, FREE_FORM], ids=["strict", "free form"])
+def test_any_ranges_find_the_records_of_a_sequential_read(spark, tmp_path, step, dialect):
+    pick = random.Random(step)
+    alphabets = ['a,"\n', 'a,"\n\r', ['"', '","', "\n", '"\n"', "a\n"]]
+    files = {
+        f"{number}.csv": "".join(pick.choices(pick.choice(alphabets), k=pick.randrange(40)))
+        for number in range(300)
+    }
+    marks, line_end = ("\r\n", "(?:\r\n?|\n)") if dialect.ends_lines_at_cr else ("\n", "\n")
+    up_to_line_end = dialect.record_pattern.replace('[^",]', f'[^",{marks}]')
+    expected = []
+    for name, text in files.items():
+        terminated = text + "\n" * (text[-1:] not in marks)
+        records = re.findall(f"(?:{up_to_line_end}|[^{marks}]*){line_end}", terminated)
+        expected += [(name, number, record[:-1]) for number, record in enumerate(records, 1)]
+
+    bucket = Bucket(spark, write_files(tmp_path, files), step)
+    assert rows_of(bucket.read(bucket.with_prefix(""), dialect)) == sorted(expected)
+
+
+def test_a_quoted_field_may_span_any_number_of_ranges(spark, tmp_path):
+    field = '"' + 'a line, with ""quotes""\n' * 5000 + '"'
+    lines = ["h", f"k1,{field},x", 'k2,"stray', *["k3,plain"] * 5000, 'k4,"last"']
+    bucket = Bucket(spark, write_files(tmp_path, {"a": "\n".join(lines)}), range_bytes=100)
+    found = rows_of(bucket.read(bucket.with_prefix("")), "record_no", "record_text")
+    assert found == list(enumerate(lines, 1))
+
+
+def test_a_record_that_spark_cannot_hold_is_an_error_not_a_bad_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbline.sources.file_tasks.LONGEST_VALUE_BYTES", 1000)
+    text = 'h\n"' + "x\n" * 1000 + '"\n'
+    bucket = Bucket(spark, write_files(tmp_path, {"a": text}), range_bytes=100)
+    with pytest.raises(PythonException, match="a: the record that ends at byte 2005 is too long"):
+        bucket.read(bucket.with_prefix("")).collect()

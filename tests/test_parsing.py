@@ -48,11 +48,34 @@ LOOSE_TIMES = {
     "2025-04-01 13:04:60": AFTERNOON,
     "2025-04-01 13:04:59.9999999": AFTERNOON,
     "\tepoch": utc(1970, 1, 1),
+    "2025-04-01 22:05 JST": AFTERNOON,
+    "2025-04-01 16:05 msk": AFTERNOON,
+    "2025-04-01 23:05 AEST": AFTERNOON,
+    "2025-04-01 09:35 NST": AFTERNOON,
+    "2025-04-01 14:05 CET": AFTERNOON,
+    "Tue Apr 1 13:05:00 UTC 2025": AFTERNOON,
+    "Tue Apr 1 10:35:00pm ACST 2025": AFTERNOON,
+    "Apr 1 6:05 AM 2025 PST8PDT": AFTERNOON,
+    "2025-04-01 15:05 europe/paris": AFTERNOON,
+    "2025-04-01 9:05 AMERICA/NEW_YORK": AFTERNOON,
+    "2025-03-30 02:30 Europe/Paris": utc(2025, 3, 30, 1, 30),
+    "2025-10-26 02:30 Europe/Paris": utc(2025, 10, 26, 1, 30),
+    "2025-10-26 01:30 Europe/Paris": utc(2025, 10, 25, 23, 30),
+    "2025-04-01 20:35:15+07:30:15": AFTERNOON,
+    "2025-04-01 10:05 GMT+3": AFTERNOON,
+    "2025-04-01 18:50 utc-05:45": AFTERNOON,
+    "2025.091 13:05": AFTERNOON,
+    "2024.366": utc(2024, 12, 31),
+    "J2460767 1:05:00pm": AFTERNOON,
+    "2025-04-01 allballs": utc(2025, 4, 1),
+    "4/1/5": utc(2005, 4, 1),
+    "2025-03-31 23:59:60": utc(2025, 4, 1),
 }
 BAD_TIMES = ["", " ", "08:00:00", "2025", "now", "infinity", "0000-01-01 00:00:00"]
 BAD_TIMES += ["2025-04-31 08:00:00", "2025-02-29 08:00:00", "2025-04-01 24:00:01", "13/13/2025"]
 BAD_TIMES += ["2025-04-01 13:05 PM", "2025-04-01 08:00 Mars/Base", "2025-04-01 08:00:00 XYZ"]
 BAD_TIMES += ["2025-Marble-01", "2025-4x-01", "2025-04-01 08:61:00", "2025-04-01 08:00:61"]
+BAD_TIMES += ["2025.366", "2025.000", "J9999999", "28/04/2025", "2025-04-01 08:00 +16", "allballs"]
 
 STRICT_NUMBERS = {"-3": -3.0, ".5": 0.5, "+2.5e+01": 25.0, " 1E-2 ": 0.01, "7.": 7.0}
 LOOSE_NUMBERS = {"\t4\n": 4.0, "4\n": 4.0, "Infinity": math.inf, "-inf": -math.inf, "nan": math.nan}
@@ -103,7 +126,7 @@ def test_text_is_kept_exactly(spark, dialect):
         '""': "",
         '""""': '"',
         " a\\ ": " a\\ ",
-        '"a,""b""\r\nc"': 'a,"b"\r\nc',
+        '"a,""b""\r\nc"': 'a,"b"\r\nc' if dialect is STRICT else 'a,"b"\nc',
         "Ａ\U0001f6f4": "Ａ\U0001f6f4",
         '"' + long_text.replace('"', '""') + '"': long_text,
     }
@@ -132,3 +155,18 @@ def test_free_form_takes_partial_quotes_and_crlf(spark):
     good, unclosed = parse(spark, ['r,a"b,""c"d,,,,,,,"4".5\r', 'r,a"b,,,,,,,'], FREE_FORM)
     assert (good["problem"], good["vehicle_id"], good["gross_amount"]) == (None, 'ab,"cd', 4.5)
     assert unclosed["problem"] == "quoting"
+
+
+def test_free_form_turns_any_line_end_in_quotes_into_a_line_feed(spark):
+    (row,) = parse(spark, ['r,"a\r\nb\rc\nd",,,,,,,'], FREE_FORM)
+    assert row["vehicle_id"] == "a\nb\nc\nd"
+
+
+def test_free_form_refuses_what_a_database_cannot_store(spark):
+    assert read_numbers(spark, ["1e999", "-1e-999", "0e-999"], FREE_FORM) == {
+        "1e999": "bad_number",
+        "-1e-999": "bad_number",
+        "0e-999": 0,
+    }
+    rows = parse(spark, ["r,a\0b,,,,,,,", "r,v,2025-04-01 08:00:00+16,,,,,,"], FREE_FORM)
+    assert [row["problem"] for row in rows] == ["encoding", "bad_timestamp"]
