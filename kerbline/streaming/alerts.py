@@ -2,19 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import micros, shifted
+from kerbline.functions.times import micros, shifted, utc_date
 from kerbline.operators.asof import asof_join
 from kerbline.operators.joins import union_all
 from kerbline.plans.cycles import BY_START, cycle_starts
-from kerbline.schemas import FLAG, TEXT, TIME, record
-from kerbline.sources.tables import IS_DELETED, InsertOnlyTable, VersionedTable
+from kerbline.schemas import DATE, FLAG, LONG, TEXT, TIME, record
+from kerbline.sources.tables import IS_DELETED, InsertOnlyTable, VersionedTable, local_rows
 from kerbline.streaming.live import LiveTable, for_each_batch
 
 ALERT = record(deployment_task_id=TEXT, vehicle_id=TEXT, time_deployment=TIME, deadline=TIME)
-_RIDE_START = record(ride_id=TEXT, vehicle_id=TEXT, time_ride_start=TIME)
+_RIDE_START = record(ride_id=TEXT, vehicle_id=TEXT, time_ride_start=TIME, ride_date=DATE)
 
 
 def keep_unridden_alerts(
@@ -27,11 +27,15 @@ def keep_unridden_alerts(
     """Keep an alert for each deployment whose vehicle starts no ride within ``patience``.
 
     The latest ride start of the whole fleet serves as the clock: an alert is raised once that has
-    passed the deadline, and withdrawn if a late ride disproves it.
+    passed the deadline, and withdrawn if a late ride disproves it. A batch reads only the stored
+    ride starts of its deployments' dates, and only the alerts that its own rides could reach.
     """
     spark = rides.sparkSession
     # A repeated batch stores its starts twice, which changes neither the first nor the latest.
-    starts = InsertOnlyTable(spark, f"{folder}/ride_starts", _RIDE_START, ["ride_id"])
+    starts = InsertOnlyTable(
+        spark, f"{folder}/ride_starts", _RIDE_START, ["ride_id"], partition_by=["ride_date"]
+    )
+    clock = VersionedTable(spark, f"{folder}/clock", record(micros=LONG))
     unridden = VersionedTable(
         spark, f"{folder}/unridden", record(ALERT, is_overdue=FLAG), ["deployment_task_id"]
     )
@@ -39,40 +43,50 @@ def keep_unridden_alerts(
     def update(batch: DataFrame, _: int) -> None:
         new_starts = batch.where(F.isnotnull("ride_id")).select(*_RIDE_START.fieldNames())
         new_deployments = batch.where(F.isnotnull("deadline")).select(*ALERT.fieldNames())
-        earlier_starts = starts.read()
+        start = F.unix_micros("time_ride_start")
+        times = union_all([new_starts, clock.read()])
+        first, now = times.agg(F.min(start), F.greatest(F.max(start), F.max("micros"))).first()
+        days = F.sequence(utc_date("time_deployment"), utc_date("deadline"))
+        # One value per calendar day at most.
+        awaited = new_deployments.select(F.explode(days)).distinct().collect()
+        earlier_starts = starts.read().where(F.col("ride_date").isin([day for (day,) in awaited]))
+        open_to_change = ~F.col("is_overdue") | (F.col("deadline") >= _instant(first))
+
         starts.append(new_starts)
-        unridden.apply(_alert_changes(unridden.read(), new_deployments, earlier_starts, new_starts))
+        clock.replace(local_rows(spark, [(now,)], clock.schema))
+        watched = union_all([unridden.read().where(open_to_change), new_deployments])
+        vehicles = new_deployments.select("vehicle_id").distinct()
+        # Deployments stored before have been checked against the earlier starts already.
+        unchecked = earlier_starts.join(vehicles, "vehicle_id", "left_semi")
+        unridden.apply(_alert_changes(watched, union_all([new_starts, unchecked]), _instant(now)))
 
     deadline = shifted("time_deployment", micros(patience))
     events = union_all(
         [
             cycle_starts(deployments).dropna().withColumn("deadline", deadline),
-            rides.where(F.isnotnull("time_ride_start")).select(*_RIDE_START.fieldNames()),
+            rides.where(F.isnotnull("time_ride_start"))
+            .withColumn("ride_date", utc_date("time_ride_start"))
+            .select(*_RIDE_START.fieldNames()),
         ]
     )
     query = for_each_batch(events, update, folder, interval)
     return LiveTable(query, lambda: unridden.read().where("is_overdue").drop("is_overdue"))
 
 
-def _alert_changes(
-    unridden: DataFrame,
-    new_deployments: DataFrame,
-    earlier_starts: DataFrame,
-    new_starts: DataFrame,
-) -> DataFrame:
+def _instant(unix_micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(unix_micros).cast("long"))
+
+
+def _alert_changes(watched: DataFrame, starts: DataFrame, clock: Column) -> DataFrame:
     """Changes to the unridden deployments: new ones, ridden ones and newly overdue ones."""
-    # Deployments stored before have been checked against the earlier starts already.
-    vehicles = new_deployments.select("vehicle_id").distinct()
-    unchecked = earlier_starts.join(vehicles, "vehicle_id", "left_semi")
     checked = asof_join(
-        union_all([unridden, new_deployments]),
-        union_all([new_starts, unchecked]),
+        watched,
+        starts,
         keys=["vehicle_id"],
         left_on=BY_START,
         right_on=("time_ride_start", "ride_id"),
         forward=True,
     )
-    clock = earlier_starts.union(new_starts).agg(F.max("time_ride_start")).scalar()
     judged = checked.select(
         *ALERT.fieldNames(),
         F.col("is_overdue").alias("was_overdue"),

@@ -1,6 +1,7 @@
 """Streams fed in shuffled parts, with a crash after each part's writes, must match batch SQL."""
 
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -182,10 +183,16 @@ def test_a_running_import_notices_late_and_repaired_files(spark, folder, tmp_pat
     warehouse, bucket = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "bucket"
     running = imports.import_arriving_files(warehouse, str(bucket), folder, "200 milliseconds")
 
+    def batches_done():
+        return (running.query.lastProgress or {"batchId": -1})["batchId"] + 1
+
     def keys_after(name, text):
         bucket.mkdir(exist_ok=True)
         Path(write_files(tmp_path, {"upload": text}), "upload").replace(bucket / name)
-        running.query.processAllAvailable()
+        # The batch under way may have listed the bucket already, so wait for the one after it.
+        awaited = batches_done() + 2
+        while batches_done() < awaited and running.query.isActive:
+            time.sleep(0.1)
         return rows_of(warehouse.base(DEPLOYMENTS).read(), "task_id")
 
     try:
@@ -197,6 +204,21 @@ def test_a_running_import_notices_late_and_repaired_files(spark, folder, tmp_pat
         running.query.stop()
 
 
+def test_a_watched_bucket_announces_only_new_and_changed_files(spark, folder, tmp_path):
+    def announced(files):
+        found, bucket = [], Bucket(spark, write_files(tmp_path / "bucket", files))
+
+        def note(batch, _):
+            found.extend(rows_of(batch, "file_name"))
+
+        live.for_each_batch(bucket.watch("rides"), note, folder, None).awaitTermination()
+        return found
+
+    assert announced({"rides/2": "a", "rides/3": "a", "other": "a"}) == [("rides/2",), ("rides/3",)]
+    assert announced({}) == []
+    assert announced({"rides/1": "a", "rides/3": "changed"}) == [("rides/1",), ("rides/3",)]
+
+
 def test_a_late_ride_joins_two_sessions(inbox, folder):
     def sessions_after(*hours):
         inbox.deliver("rides", [ride(f"r{hour}", "v", hour, None) for hour in hours])
@@ -216,3 +238,18 @@ def test_an_alert_waits_for_its_deadline_and_yields_to_a_late_ride(inbox, folder
     assert alerts_after("other", 24) == []
     assert alerts_after("other", 25) == [("d", "v", at(0), at(24))]
     assert alerts_after("v", 24) == []
+
+
+def test_alerts_keep_their_clock_and_read_only_the_dates_that_they_need(inbox, folder):
+    def alerts_now():
+        streams = inbox.stream("deployments"), inbox.stream("rides")
+        standing = alerts.keep_unridden_alerts(*streams, folder).finished()
+        return rows_of(standing, "deployment_task_id")
+
+    inbox.deliver("rides", [ride("near", "ridden", 30, None), ride("far", "other", 240, None)])
+    assert alerts_now() == []
+    # The stored start that set the clock is corrupted on purpose: reading it would fail the batch.
+    (far,) = Path(folder).glob("ride_starts/ride_date=2021-04-11/*.parquet")
+    far.write_bytes(b"unreadable")
+    inbox.deliver("deployments", [deployment("a", "ridden", 20), deployment("b", "unridden", 20)])
+    assert alerts_now() == [("b",)]
