@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import CELL, cell_of, on_map, ride_km
+from kerbline.functions.geo import CELL, NEIGHBOUR_STEPS, cell_of, on_map, ride_km
 from kerbline.functions.numbers import total
 from kerbline.functions.times import MINUTE, elapsed, utc_date, utc_hour
 from kerbline.operators.components import smallest_connected
@@ -19,9 +19,6 @@ from kerbline.runtime.scratch import materialize
 # Service areas are drawn on a finer grid than other maps: squares of about 200 metres.
 SQUARES_PER_DEGREE = 500
 
-# Half of a square's eight neighbours; the other four find it from their side.
-_NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
-
 _DRIFT_STEPS_PER_PLAN = 5
 
 
@@ -98,7 +95,7 @@ def service_areas(
     needed = max(min_rides, math.ceil(all_rides * min_share))
     busy = starts.where(F.col("rides") >= needed).withColumn("node", _square(0, 0))
 
-    neighbours = F.explode(F.array(*(_square(*step) for step in _NEIGHBOUR_STEPS)))
+    neighbours = F.explode(F.array(*(_square(*step) for step in NEIGHBOUR_STEPS)))
     touching = busy.select(F.col("node").alias("origin"), neighbours.alias("node")).join(
         busy.select("node"), "node"
     )

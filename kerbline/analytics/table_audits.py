@@ -133,3 +133,14 @@ def arrival_lateness(
         "max_hours",
         "earliest_event",
     )
+
+
+def vehicle_directory(rows: DataFrame, feed: Feed) -> DataFrame:
+    """For each vehicle of a base table, its rows and the span of their keys and event times."""
+    return rows.groupBy(F.lit(feed.name).alias("table_name"), "vehicle_id").agg(
+        F.count("*").alias("vehicle_rows"),
+        F.min(feed.key).alias("smallest_key"),
+        F.max(feed.key).alias("greatest_key"),
+        F.min(feed.event_time).alias("first_event"),
+        F.max(feed.event_time).alias("last_event"),
+    )

@@ -14,6 +14,9 @@ KM_PER_MILE = 1.609
 CELLS_PER_DEGREE = 100
 CELL = ["cell_lat", "cell_lng"]
 
+# Half of a grid square's eight neighbours; the other four find it from their side.
+NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
+
 
 def great_circle_km(
     lat1: ColumnOrName, lng1: ColumnOrName, lat2: ColumnOrName, lng2: ColumnOrName

@@ -21,6 +21,7 @@ from kerbline.queries import (
     report_steps,
     reports,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -29,6 +30,7 @@ TOPICS = (
     imports,
     cycles,
     reports,
+    upkeep,
     audits,
     codes,
     operations,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.analytics import codes
+from kerbline.analytics import codes, suggestions
 from kerbline.sources.data_folder import DataFolder
 
 
@@ -33,6 +33,12 @@ def unknown_qr_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.unknown_codes(data.report_requests, data.deployments, data.pickups)
 
 
+def suggest_qr_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested code that has no cycle, the closest codes that have one."""
+    data = DataFolder(spark, data_dir)
+    return suggestions.suggest_codes(data.report_requests, data.deployments, data.pickups)
+
+
 def approx_popular_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes with at least 0.1% of all requests, whose reports are worth keeping ready."""
     return codes.popular_codes(DataFolder(spark, data_dir).report_requests)

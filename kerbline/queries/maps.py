@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.analytics import cycle_yield, geography
+from kerbline.analytics import cycle_yield, geography, parking
 from kerbline.sources.data_folder import DataFolder
 
 
@@ -21,6 +21,12 @@ def cell_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.cell_net_flow(DataFolder(spark, data_dir).rides)
 
 
+def parked_supply_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vehicles stand parked in each map cell, against the rides that start there."""
+    data = DataFolder(spark, data_dir)
+    return parking.parked_supply_by_cell(data.rides, data.deployments, data.pickups)
+
+
 def deployment_spot_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the vehicles placed in each map cell go on to earn."""
     data = DataFolder(spark, data_dir)

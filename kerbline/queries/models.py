@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.models import demand, sites, tariff, unusual_rides, weak_cycles
+from kerbline.models import demand, rebalancing, sites, tariff, unusual_rides, weak_cycles
 from kerbline.sources.data_folder import DataFolder
 
 
@@ -43,3 +43,8 @@ def predict_weak_cycles(
 def score_unusual_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each ride is in time, place, distance and price, to rank rides for a check."""
     return unusual_rides.score_unusual_rides(DataFolder(spark, data_dir).rides)
+
+
+def plan_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's shortest crew moves from where vehicles piled up to where they are missing."""
+    return rebalancing.plan_rebalancing_moves(DataFolder(spark, data_dir).rides)
