@@ -1,22 +1,26 @@
 """Encoding texts with a public tokenizer file."""
 
-import json
 import os
+import string
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from kerbline.llm.arrays import cut_bytes, flat_bytes
-from kerbline.llm.words import chunks, is_between
+from kerbline.llm.arrays import bounds_of, cut_bytes, flat_bytes
+from kerbline.llm.words import chunks
 
 # Token ids are held as little-endian unsigned 32-bit integers, also inside binary columns.
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of this many words, which takes about 70 MB.
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 32
+# A task remembers words and their ids until they take this much memory, and then starts afresh.
+_MEMORY_BYTES = 24 * 1024**2
+_WORDS_PER_CALL = 32
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -41,69 +45,94 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _encodes_words_alone(self._tokenizer)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
+        self._is_cut = _cut_table(tokenizer)
+        self._token_bytes = _token_bytes(tokenizer)
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's ids."""
         data, bounds = flat_bytes(texts)
-        words = chunks(data, bounds, _word_ends(data) & self._by_word)
+        words = chunks(data, bounds, self._is_cut[_byte_pairs(data)])
         id_bytes, id_bounds = flat_bytes(self._ids_of(words.distinct).take(words.codes))
         text_bounds = id_bounds[words.bounds] // ID_TYPE.itemsize
         ids = np.insert(id_bytes.view(ID_TYPE), text_bounds[1:], self._end_id)
         return ids, text_bounds + np.arange(len(text_bounds))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        unknown = np.flatnonzero(~found.astype(bool))
-        found[unknown] = self._tokenize(distinct.take(unknown))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-            unknown = np.arange(len(words))
-        short = unknown[np.diff(flat_bytes(distinct)[1])[unknown] <= _LONGEST_REMEMBERED]
-        self._known.update(zip(words[short], found[short]))
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, words: pa.Array) -> np.ndarray:
-        texts = words.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        # In small batches, since an encoding takes a kilobyte however short its text.
-        ids = [
-            encoding.ids
-            for first in range(0, len(texts), 256)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + 256], add_special_tokens=False
-            )
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._word_ids.nbytes > _MEMORY_BYTES:
+            self._words = self._word_ids = pa.array([], pa.large_binary())
+        # Looked up this way round, it is the shorter list that goes into a hash table.
+        places = pc.index_in(self._words, words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(words.take(new))])
+        return self._word_ids.take(entries)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Neighbours share a call wherever a text could be cut between them."""
+        data, bounds = flat_bytes(words)
+        is_apart = np.ones(len(bounds), bool)
+        is_apart[1:-1] = ~self._is_cut[_byte_pairs(data)[bounds[1:-1] - 1]]
+        is_apart[::_WORDS_PER_CALL] = True
+        # One text per call, or the tokenizer would start threads on a core that Spark has filled.
+        found = [
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in cut_bytes(data, bounds[is_apart]).view(pa.large_string()).to_pylist()
         ]
-        lists = pa.array(ids, pa.large_list(pa.uint32()))
-        packed = cut_bytes(lists.values.to_numpy().astype(ID_TYPE), lists.offsets.to_numpy())
-        return packed.to_numpy(zero_copy_only=False)
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a visible character meets white space, or a Latin letter a full stop or comma."""
-    this, following = data[:-1], data[1:]
-    visible = is_between(this, "!", "~")
-    # U+00C0 to U+07FF take two bytes, and none of them is white space.
-    visible[1:] |= is_between(data[:-2], "\xc3", "\xdf")
-    before_space = visible & ((following == ord(" ")) | (following == ord("\n")))
-    is_stop = (following == ord(".")) | (following == ord(","))
-    return before_space | (is_between(this | 0x20, "a", "z") & is_stop)
-
-
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether cutting a text at its word ends leaves its ids as they are."""
-    if tokenizer.normalizer or not tokenizer.pre_tokenizer:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    return plain.items() <= splitter.items() and not any(
-        added.rstrip
-        or added.single_word
-        or _word_ends(np.frombuffer(added.content.encode(), np.uint8)).any()
-        for added in tokenizer.get_added_tokens_decoder().values()
+        ids = np.fromiter(chain.from_iterable(found), ID_TYPE)
+        if is_apart.all():
+            return cut_bytes(ids, bounds_of(list(map(len, found))))
+        return cut_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each two adjacent bytes as one number. The end of a Latin-1 letter counts as an "a"."""
+    this = data[:-1].astype(np.uint16)
+    is_sign = (this[1:] == "×".encode()[1]) | (this[1:] == "÷".encode()[1])
+    this[1:][(data[:-2] == 0xC3) & ~is_sign] = ord("a")
+    return this << 8 | data[1:]
+
+
+def _cut_table(tokenizer: Tokenizer) -> np.ndarray:
+    """For every pair of bytes, whether cutting a text between them leaves its ids as they are."""
+    is_cut = np.zeros((256, 256), bool)
+    if _is_plain_byte_level(tokenizer):
+        is_cut[ord("!") : ord("~") + 1, list(b" \n")] = True
+        letters, marks = list(string.ascii_letters.encode()), list(string.punctuation.encode())
+        is_cut[np.ix_(letters, marks)] = True
+    for added in tokenizer.get_added_tokens_decoder().values():
+        is_cut.flat[_byte_pairs(np.frombuffer(added.content.encode(), np.uint8))] = False
+    return is_cut.reshape(-1)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens are pieces of words that spell out the text byte for byte."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and not any(each.lstrip or each.rstrip or each.single_word for each in added)
     )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id of a byte-level tokenizer stands for."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(added.content.encode())
+    return sizes
