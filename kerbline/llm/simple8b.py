@@ -83,6 +83,7 @@ def _cheapest_selectors(ids: np.ndarray, escape_bytes: int) -> np.ndarray:
     blocks = np.pad(ids, (0, -len(ids) % BLOCK_IDS)).reshape(-1, BLOCK_IDS)
     # Cost and selector in one number, so that a minimum picks both. One id always fits a word.
     best = np.full(blocks.shape, 0xFFFF, np.uint16)
+    remaining = np.arange(len(blocks))
     for selector in reversed(range(15)):
         slots, mask = int(SLOTS[selector]), int(_MASKS[selector])
         too_wide = (blocks >= max(mask, 1)).view(np.uint8)
@@ -95,7 +96,10 @@ def _cheapest_selectors(ids: np.ndarray, escape_bytes: int) -> np.ndarray:
         if unfit.all():
             break
         cost = (escapes * np.uint16(escape_bytes) + 8) * np.uint16(480 // slots << 4) | selector
-        np.minimum(best, cost | unfit * np.uint16(0xFFFF), out=best)
+        best[remaining] = np.minimum(best[remaining], cost | unfit * np.uint16(0xFFFF))
+        # Where these slots fit nowhere in a block, narrower ones won't either.
+        fitting = ~unfit.all(axis=1)
+        blocks, remaining = blocks[fitting], remaining[fitting]
     return (best & 15).astype(np.uint8)
 
 
