@@ -13,6 +13,8 @@ models      fitted tariffs, forecasts and scores
 jobs        batch entry points that read and write tables
 streaming   entry points that keep tables current from streams
 queries     every job and analysis as a function of a session and a data folder
+
+The optional package ``llm`` prepares text corpora. It uses ``runtime`` and ``operators`` only.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

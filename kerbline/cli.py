@@ -14,12 +14,14 @@ from kerbline.jobs.cycles import rebuild_cycles, refresh_recent_cycles
 from kerbline.jobs.fleet import refresh_from_files
 from kerbline.jobs.imports import ImportResult, check_bucket, import_feeds, set_aside_bad_files
 from kerbline.jobs.reports import export_reports, rebuild_reports, report_on
+from kerbline.jobs.upkeep import compact_tables
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.documents import report_document
 from kerbline.plans.report import look_up
 from kerbline.queries.catalog import all_queries
 from kerbline.runtime.session import build_session
 from kerbline.schemas import FEEDS, Feed
+from kerbline.sources.tables import FILE_BYTES
 from kerbline.streaming.imports import import_arriving_files
 
 Options = argparse.Namespace
@@ -88,6 +90,11 @@ def _export(options: Options) -> None:
     print(export_reports(_warehouse(options)))
 
 
+def _compact(options: Options) -> None:
+    """Rewrite the base tables into few files, arranged by vehicle and time."""
+    compact_tables(_warehouse(options), options.file_bytes)
+
+
 def _show(options: Options) -> int:
     """Print one QR code's current report as JSON."""
     warehouse, code = _warehouse(options), options.code
@@ -156,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, incoming)
     option = command("watch", _watch, incoming)
     option("--interval", help='like "1 minute"; without it, stop once caught up')
+    option = command("compact", _compact, stored)
+    option("--file-bytes", type=int, default=FILE_BYTES, help="about how large each file gets")
     option = command("show", _show, stored)
     option("code")
     option("--stored", action="store_true", help="look it up in the report table, which is faster")

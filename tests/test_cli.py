@@ -36,7 +36,7 @@ def test_from_files_to_a_report_and_on_past_a_bad_file(run, tmp_path):
 
     assert run("set-aside", *incoming) == (0, "set aside pickups/2.csv: record 2 (field_count)\n")
     assert run("import", "--feed", "pickups", *incoming)[0] == 0
-    assert run("cycles", *stored) == run("reports", *stored) == (0, "")
+    assert run("compact", *stored) == run("cycles", *stored) == run("reports", *stored) == (0, "")
     status, output = run("show", "QB", *stored)
     assert (status, json.loads(output)["rides"][0]["revenue"]) == (0, "3.5")
     assert run("show", "QB", "--stored", *stored) == (0, output)
