@@ -38,7 +38,8 @@ def benchmark_overlaps(
     """The pairs in which tiles cover enough of an item's words.
 
     Columns: ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, counted in words. Words are
-    runs of letters and digits, and their case is ignored.
+    runs of letters and digits, and their case is ignored. Of equally long matches, the earliest
+    in the item and then in the document is tiled first.
 
     A null or empty text, or one of fewer than ``min_match`` words, matches nothing on either
     side. Long texts are searched whole. Repeated rows count once, and of different texts under

@@ -43,8 +43,9 @@ def pack_sequences(
     is a power of two already. Sequence ids are unique but not consecutive.
 
     Every id of every row lies in exactly one piece: a null or empty text is its end id alone, a
-    long text fills whole sequences, and a repeated row is packed each time. Rows without an id
-    are left out, other columns are ignored, and no rows give no sequences.
+    long text fills whole sequences, and a repeated row is packed each time. Pieces of one class
+    are placed in order of id, then of text. Rows without an id are left out, other columns are
+    ignored, and no rows give no sequences.
 
     Args:
         end_id: The id that follows each document.

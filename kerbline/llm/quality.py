@@ -44,7 +44,8 @@ def score_quality(
     All are chances of good quality: by the text alone, by the host's and by the path's other
     documents, and by all of these. A null host has the global prior, and a null path is the empty
     one. A null text is judged as the empty text, long texts count whole, and a repeated row counts
-    each time. Rows without an id are left out, other columns are ignored, and no rows give no rows.
+    each time; equal texts under one path tie. Rows without an id are left out, other columns are
+    ignored, and no rows give no rows.
 
     Args:
         host: A document's site, such as ``url_host(col("url"))``.

@@ -136,6 +136,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: ``doc_id`` and the fields of ``toxicity_of``.
 
     Null and empty texts score 0, long texts are scanned whole, and repeated rows score alike.
+    Passages that tie are all listed, and none includes a stretch that adds nothing to its score.
     Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     verdicts = texts_of(docs).select("doc_id", toxicity_of(F.col("text"), model).alias("found"))
