@@ -22,14 +22,20 @@ from kerbline.operators.ranking import first_per_group
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the labelled ones does not find toxic. Empty texts stay."""
+    """The documents that a model of the labelled ones does not find toxic.
+
+    Null and empty texts stay, a score of exactly 0.5 goes, and without labels all documents stay.
+    """
     model = fit_toxicity(docs, training_labels(spark, sf_dir))
     is_clean = toxicity_of(F.col("text"), model)["score"] < DECISION_SCORE
     return docs.where(F.isnotnull("doc_id") & is_clean)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in ASCII case, the one with the largest id."""
+    """Of texts that differ only in ASCII case, the one with the largest id.
+
+    Null and empty texts are equal. Of several rows with that id, a hash of the text picks one.
+    """
     groups = exact_duplicates(docs, keep="largest", fold_ascii_case=True)
     kept = settle(groups.where("kept").select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
@@ -37,17 +43,26 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of similar texts, the one with the smallest id."""
+    """Of each class of similar texts, the one with the smallest id.
+
+    A similarity of exactly 0.8 links two texts. Null, empty and blank texts are one class.
+    """
     return _without(docs, near_duplicates(docs).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold less than half of every benchmark item."""
+    """The documents that hold less than half of every benchmark item.
+
+    Null and empty texts stay, and items of fewer than five words reject nothing.
+    """
     return _without(docs, benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place and checksum of every piece of the documents in sequences of 2,048 tokens."""
+    """The place and checksum of every piece of the documents in sequences of 2,048 tokens.
+
+    A null or empty text is one piece, its end id, and a repeated row is packed each time.
+    """
     return piece_digests(docs)
 
 
