@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import cut_bytes, mix, run_sums
-from kerbline.llm.corpus import Columns, map_portions, settle, texts_of
+from kerbline.llm.corpus import Columns, map_portions, settle, texts_of, thinned
 from kerbline.llm.dart_sketch import shingle_sets, signatures
 from kerbline.operators.components import smallest_connected
 from kerbline.operators.joins import union_all
@@ -67,11 +67,13 @@ def near_duplicates(
     distinct = settle(first_per_group(sketches, ["content"], ["doc_id"]))
 
     members = _canopies(distinct, min_bands, block_docs)
-    compare = partial(_links, texts=texts, shingle_words=shingle_words, threshold=threshold)
-    roots = smallest_connected(compare(_own_blocks(members)), "node", "root")
+    compare = partial(_links, shingle_words=shingle_words, threshold=threshold)
+    links = compare(_own_blocks(members), thinned(texts, members))
+    roots = smallest_connected(links, "node", "root")
     crowded = members.where(F.col("blocks") > 1)
     if not crowded.isEmpty():
-        more = compare(_block_pairs(_mark_outsiders(crowded, roots), block_docs))
+        tiles = _block_pairs(_mark_outsiders(crowded, roots), block_docs)
+        more = compare(tiles, thinned(texts, crowded))
         roots = smallest_connected(union_all([roots, more]), "node", "root")
 
     classes = settle(_with_class(distinct, roots).select("content", "class_id"))
