@@ -22,7 +22,7 @@ def revenue_by_cycle_age(rides: DataFrame, deployments: DataFrame, pickups: Data
     """
     earliest = min_of("time_deployment", Frame.UP_TO)
     slices = timeline_slices(deployments, pickups, rides)
-    cycles = numbered_cycles(deployments, pickups, slices, stint_start=earliest)
+    cycles = numbered_cycles(deployments, pickups, slices.tasks, stint_start=earliest)
     is_closed = F.isnotnull("time_pickup")
     closed = cycles.where(is_closed)
 
@@ -31,7 +31,7 @@ def revenue_by_cycle_age(rides: DataFrame, deployments: DataFrame, pickups: Data
     has_one_age = age == _whole_days("stint_start", "time_ride_start")
     ride = F.struct(*STINT, "ride_id", "time_ride_start")
     held = materialize(
-        innermost(rides, cycles, slices)
+        innermost(rides, cycles, slices.events)
         .where(is_closed)
         .groupBy(
             age.alias("age_days"),

@@ -11,7 +11,7 @@ from kerbline.plans.holding import STINT, probe
 def rides_outside_cycles(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     """The rides that no cycle holds, each with the first ``reason`` that applies."""
     slices = timeline_slices(deployments, pickups, rides)
-    probed = probe(rides, dated_cycles(deployments, pickups, slices), slices)
+    probed = probe(rides, dated_cycles(deployments, pickups, slices.tasks), slices.events)
     reason = (
         F.when(F.isnull("vehicle_id"), "no_vehicle")
         .when(F.isnull("time_ride_start"), "no_start")

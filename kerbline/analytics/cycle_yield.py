@@ -53,13 +53,13 @@ def vehicle_utilization(rides: DataFrame, deployments: DataFrame, pickups: DataF
     Overlapping cycles, and the rides that they share, count once.
     """
     slices = timeline_slices(deployments, pickups, rides)
-    cycles = reusable(dated_cycles(deployments, pickups, slices))
+    cycles = reusable(dated_cycles(deployments, pickups, slices.tasks))
     is_closed = F.isnotnull("time_pickup")
     longest = F.max(_street_hours()).alias("street_hours")
     stints = cycles.where(is_closed).groupBy(*STINT).agg(longest)
     duration = F.greatest(elapsed("time_ride_start", "time_ride_end", HOUR), F.lit(0.0))
     held = (
-        innermost(rides, cycles, slices)
+        innermost(rides, cycles, slices.events)
         .where(is_closed)
         .groupBy("vehicle_id", "ride_id")
         .agg(F.first(duration).alias("ride_hours"), F.first("gross_amount").alias("revenue"))
@@ -142,10 +142,10 @@ def top_rides_per_cycle(
     cycle is one block, and a vehicle that is never picked up does not cost rides times cycles.
     """
     slices = timeline_slices(deployments, pickups, rides)
-    cycles = numbered_cycles(deployments, pickups, slices, stint_size=count_of(Frame.WHOLE))
+    cycles = numbered_cycles(deployments, pickups, slices.tasks, stint_size=count_of(Frame.WHOLE))
     block = [*STINT, "block"]
     details = F.col("gross_amount").alias("revenue"), ride_km().alias("ride_distance")
-    entries = innermost(rides.select(*RIDE_BOUNDS, *details), cycles, slices).select(
+    entries = innermost(rides.select(*RIDE_BOUNDS, *details), cycles, slices.events).select(
         *STINT,
         F.explode(_blocks_tiling(F.col("position"))).alias("block"),
         "ride_id",

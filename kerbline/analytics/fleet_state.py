@@ -11,7 +11,7 @@ from kerbline.operators.joins import union_all
 from kerbline.operators.ranking import first_per_group
 from kerbline.operators.running import Frame, nearest, over_calendar, running
 from kerbline.operators.slices import Slices
-from kerbline.plans.cycles import timeline_slices
+from kerbline.plans.cycles import task_slices
 from kerbline.plans.holding import numbered_cycles, spread
 from kerbline.schemas import DEPLOYMENTS, PICKUPS, Feed
 
@@ -93,7 +93,7 @@ def idle_spells(
     An open cycle is taken to end at the latest start of any ride; a gap up to there is ``ongoing``.
     Gaps are found once per vehicle, and only the long ones are then handed to their cycles.
     """
-    cycles = numbered_cycles(deployments, pickups, timeline_slices(deployments, pickups))
+    cycles = numbered_cycles(deployments, pickups, task_slices(deployments, pickups))
 
     def marks(rows: DataFrame, time: str, row_id: str, *more: Column) -> DataFrame:
         place = F.col(time).alias("idle_from"), F.col(row_id).alias("mark_id")

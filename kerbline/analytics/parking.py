@@ -54,7 +54,7 @@ def _spells(
         left_on=("parked_from", "vehicle_id"),
         right_on=("time", "id"),
         forward=True,
-        slices=timeline_slices(deployments, pickups, rides),
+        slices=timeline_slices(deployments, pickups, rides).events,
     )
     last_end = rides.agg(F.max("time_ride_end")).scalar()
     return closed.select(*arrivals.columns, F.coalesce("time", last_end).alias("parked_to"))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.runtime.scratch import materialize_with
+
 # So many values are still worth spelling out in a filter.
 MAX_LISTED_KEYS = 100
 
@@ -30,9 +32,10 @@ class WantedKeys:
     """
 
     def __init__(self, wanted: DataFrame, key: str) -> None:
-        self._key, self._values = key, wanted.select(key).distinct()
-        listed = [value for (value,) in self._values.take(MAX_LISTED_KEYS + 1)]
-        self._listed = listed if len(listed) <= MAX_LISTED_KEYS else None
+        self._key, self._listed = key, None
+        self._values, (count,) = materialize_with(wanted.select(key).distinct(), F.count("*"))
+        if count <= MAX_LISTED_KEYS:
+            self._listed = [value for (value,) in self._values.collect()]
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows with one of the values."""

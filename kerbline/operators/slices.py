@@ -8,7 +8,7 @@ All other keys stay whole, and a table without large keys gets the plain window
 The sample decides only where work runs. Any choice of cuts gives the same results.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
@@ -55,14 +55,23 @@ class Slices:
     most_cuts: int = 0
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
+    def measure(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        count: Callable[[], int] | None = None,
+    ) -> "Slices":
         """Choose cuts from a count and a sample of ``rows``, reading only the named columns.
 
         The result also suits any table derived from ``rows`` that keeps these columns, so
         measure the stored table rather than something expensive to compute.
+
+        Args:
+            count: Gives the number of rows to size the slices by, if not ``rows.count``.
         """
         places = rows.select(*keys, *order)
-        slice_rows = _rows_per_slice(places)
+        slice_rows = _rows_per_slice(places, count or places.count)
         if slice_rows is None:
             return cls(keys, order)
         stride = min(SAMPLES_PER_SLICE, slice_rows)
@@ -81,6 +90,13 @@ class Slices:
         most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
         return cls(keys, order, rows.sparkSession.createDataFrame(found, cuts.schema), most_cuts)
 
+    def part(self, first_key: str) -> "Slices":
+        """The cuts for one value of the first key, which lets one pass measure several tables."""
+        name, *keys = self.keys
+        if self.cuts is None or (cuts := self.cuts.where(F.col(name) == first_key)).isEmpty():
+            return Slices(keys, self.order)
+        return replace(self, keys=keys, cuts=cuts.drop(name))
+
     def ordered_by(self, *order: str, fill: Mapping[str, Column] | None = None) -> "Slices":
         """The same cuts for a table whose order columns have other names, to spare measuring it.
 
@@ -88,7 +104,7 @@ class Slices:
             fill: A value for each of those columns that the cuts have no counterpart to.
         """
         if self.cuts is None:
-            return replace(self, order=order)
+            return Slices(self.keys, order)
         given = dict(fill or {})
         counterparts = [name for name in order if name not in given]
         old_names = dict(zip(counterparts, self.order, strict=True))
@@ -163,15 +179,17 @@ def balanced_join(
     return Slices.measure(rows if like is None else like, keys, split_by).join(rows, lookup, how)
 
 
-def _rows_per_slice(rows: DataFrame) -> int | None:
+def _rows_per_slice(rows: DataFrame, count: Callable[[], int]) -> int | None:
     """The size that slices of this table should have; None if it is too small to need any."""
     settings = rows.sparkSession.conf
-    if fixed := settings.get(SLICE_ROWS_SETTING, None):
-        all_rows = rows.count()
-        is_large = all_rows >= int(fixed) * SLICES_PER_PARTITION
-        return max(int(fixed), all_rows // MAX_CUTS) if is_large else None
-    if is_tiny(rows) or (all_rows := rows.count()) <= SMALL_TABLE_ROWS:
+    fixed = int(settings.get(SLICE_ROWS_SETTING, None) or 0)
+    if not fixed and is_tiny(rows):
+        return None
+    all_rows = count()
+    if all_rows <= (fixed * SLICES_PER_PARTITION or SMALL_TABLE_ROWS):
         return None
+    if fixed:
+        return max(fixed, all_rows // MAX_CUTS)
     share = all_rows // int(settings.get("spark.sql.shuffle.partitions")) // SLICES_PER_PARTITION
     return max(min(share, MAX_SLICE_ROWS), MIN_SLICE_ROWS, all_rows // MAX_CUTS)
 

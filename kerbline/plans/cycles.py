@@ -5,6 +5,8 @@ is created, strictly later. Without such a pickup it is open. Pickups are not us
 deployments in a row both end at the same pickup.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,12 +61,24 @@ def vehicle_events(
     )
 
 
-def timeline_slices(
-    deployments: DataFrame, pickups: DataFrame, rides: DataFrame | None = None
-) -> Slices:
-    """Where to cut the timelines of busy vehicles, for all steps of a query to share."""
+class TimelineSlices(NamedTuple):
+    """Where to cut the timelines of busy vehicles: of their ``tasks``, and of all ``events``."""
+
+    tasks: Slices
+    events: Slices
+
+
+def task_slices(deployments: DataFrame, pickups: DataFrame) -> Slices:
+    return Slices.measure(vehicle_events(deployments, pickups), ["vehicle_id"], ["time", "id"])
+
+
+def timeline_slices(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> TimelineSlices:
+    """Measure the three tables in one pass, for all steps of a query to share."""
     events = vehicle_events(deployments, pickups, rides)
-    return Slices.measure(events, ["vehicle_id"], ["time", "id"])
+    kinds = {"tasks": vehicle_events(deployments, pickups), "events": events}
+    both = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    measured = Slices.measure(both, ["kind", "vehicle_id"], ["time", "id"], events.count)
+    return TimelineSlices(*map(measured.part, kinds))
 
 
 def with_pickup_time(
@@ -126,17 +140,25 @@ def deployment_cycles(
         codes: Every ``vehicle_id`` and ``qr_code`` ever read, if ``pickups`` has only those
             that can close these deployments.
     """
-    slices = timeline_slices(deployments, pickups)
+    slices = task_slices(deployments, pickups)
     paired = next_pickups(deployments, pickups, slices)
     return with_codes(paired, pickups if codes is None else codes, slices).select(*CYCLE.names)
 
 
-def latest_deployments(deployments: DataFrame, pickups: DataFrame, n: int) -> DataFrame:
-    """Each vehicle's ``n`` latest deployments, numbered by ``recency``, with their next pickups."""
+def pickup_slices(pickups: DataFrame) -> Slices:
+    return Slices.measure(cycle_ends(pickups), ["vehicle_id"], BY_END)
+
+
+def latest_deployments(
+    deployments: DataFrame, pickups: DataFrame, n: int, slices: Slices
+) -> DataFrame:
+    """Each vehicle's ``n`` latest deployments, numbered by ``recency``, with their next pickups.
+
+    Args:
+        slices: Those of the pickups suffice, since so few deployments are left.
+    """
     starts = cycle_starts(deployments).where(F.isnotnull("vehicle_id"))
     latest = top_per_group(starts, ["vehicle_id"], newest_first(), n, "recency")
-    # So few deployments are left that only a vehicle's pickups can make it large.
-    slices = Slices.measure(cycle_ends(pickups), ["vehicle_id"], BY_END)
     return with_pickup_ids(with_pickup_time(latest, pickups, slices), deployments, pickups)
 
 
@@ -145,7 +167,7 @@ def slim_cycles(deployments: DataFrame, pickups: DataFrame, n: int) -> DataFrame
 
     A code's ``n`` latest cycles are always among these, so reports need no others.
     """
-    latest = latest_deployments(deployments, pickups, n)
+    latest = latest_deployments(deployments, pickups, n, pickup_slices(pickups))
     deployed, picked_up = (each.select("vehicle_id").distinct() for each in (deployments, pickups))
     carriers = union_all([vehicle_codes(pickups), deployed.subtract(picked_up)])
     # Here it is a vehicle's codes that may be many, so they are the side that is split.

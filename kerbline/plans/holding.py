@@ -96,15 +96,15 @@ def summarize_cycles(
     outwards along the stint. Aggregates must be sums, minima or maxima over ``Frame.FROM``.
     """
     slices = timeline_slices(deployments, pickups, rides)
-    cycles = reusable(dated_cycles(deployments, pickups, slices))
+    cycles = reusable(dated_cycles(deployments, pickups, slices.tasks))
     values = rides.withColumns({name: each.value for name, each in aggregates.items()})
     own = (
-        union_all([innermost(values, cycles, slices), cycles])
+        union_all([innermost(values, cycles, slices.events), cycles])
         .groupBy(*CYCLE_BOUNDS)
         .agg(*(each.fold(F.col(name)).alias(name) for name, each in aggregates.items()))
     )
     outwards = {name: each.of(name) for name, each in aggregates.items()}
-    return _along_stints(own, slices, **outwards)
+    return _along_stints(own, slices.tasks, **outwards)
 
 
 def spread(rows: DataFrame, first: Column, last: Column, cycles: DataFrame) -> DataFrame:
@@ -120,9 +120,9 @@ def spread(rows: DataFrame, first: Column, last: Column, cycles: DataFrame) -> D
 def rides_by_cycle(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     """One row per row of the cycle table and ride that it holds."""
     slices = timeline_slices(deployments, pickups, rides)
-    cycles = numbered_cycles(deployments, pickups, slices)
-    cycle_rows = with_codes(with_pickup_ids(cycles, deployments, pickups), pickups, slices)
-    held = spread(innermost(rides, cycles, slices), F.lit(1), F.col("position"), cycle_rows)
+    cycles = numbered_cycles(deployments, pickups, slices.tasks)
+    cycle_rows = with_codes(with_pickup_ids(cycles, deployments, pickups), pickups, slices.tasks)
+    held = spread(innermost(rides, cycles, slices.events), F.lit(1), F.col("position"), cycle_rows)
     return held.select(*CYCLE_KEY, *rides.columns)
 
 
@@ -138,8 +138,9 @@ def tag_rides(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> D
     newest = min_of(F.struct(-F.unix_micros("time_deployment"), "deployment_task_id"), Frame.UP_TO)
     cycle = F.struct("time_deployment", "newest.deployment_task_id", "time_pickup")
     slices = timeline_slices(deployments, pickups, rides)
+    cycles = numbered_cycles(deployments, pickups, slices.tasks, newest=newest)
     return (
-        probe(rides, numbered_cycles(deployments, pickups, slices, newest=newest), slices)
+        probe(rides, cycles, slices.events)
         .groupBy("vehicle_id", "ride_id")
         .agg(
             F.first(F.struct(*rides.columns)).alias("ride"),

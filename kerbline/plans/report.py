@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import point, ride_km
 from kerbline.operators.joins import WantedKeys
 from kerbline.operators.ranking import top_per_group
-from kerbline.operators.slices import balanced_join
-from kerbline.plans.cycles import latest_deployments, newest_first, vehicle_codes
+from kerbline.operators.slices import Slices, balanced_join
+from kerbline.plans.cycles import latest_deployments, newest_first, pickup_slices, vehicle_codes
 from kerbline.plans.holding import CYCLE_BOUNDS, in_cycle
 from kerbline.runtime.scratch import materialize_with, reusable
 from kerbline.runtime.sizes import fits_broadcast
@@ -74,8 +74,11 @@ def reportable_cycles(
     deployments and many codes has a row for every combination of them.
     """
     carriers = reusable(vehicle_codes(pickups).dropna())
-    latest = _latest_rows(latest_deployments(deployments, pickups, n), "vehicle_id", n)
-    coded = balanced_join(carriers, latest, "vehicle_id", split_by=["qr_code"])
+    slices = pickup_slices(pickups)
+    latest = _latest_rows(latest_deployments(deployments, pickups, n, slices), "vehicle_id", n)
+    # Without many pickups no vehicle has many codes, so these need not be measured.
+    like = slices if slices.cuts is None else carriers
+    coded = balanced_join(carriers, latest, "vehicle_id", split_by=["qr_code"], like=like)
     return coded.select(*CYCLE.fieldNames())
 
 
@@ -116,7 +119,7 @@ def vehicle_reports(cycles: DataFrame, rides: DataFrame, n: int = REPORT_ITEMS)
     With fewer than ``n``, ``deployments`` fills the report up with the cycles before the latest,
     newest first and at most ``n - 1`` of them.
     """
-    histories, (earliest,) = materialize_with(
+    histories, (earliest, codes) = materialize_with(
         latest_cycles(cycles, n)
         .groupBy("qr_code")
         .agg(
@@ -125,6 +128,7 @@ def vehicle_reports(cycles: DataFrame, rides: DataFrame, n: int = REPORT_ITEMS)
         )
         .select("qr_code", "current.*", "history"),
         F.min(F.unix_micros("time_deployment")),
+        F.count("*"),
     )
     is_recent = F.col("time_ride_start") >= F.timestamp_micros(F.lit(earliest).cast("long"))
     ride_lists = (
@@ -134,8 +138,8 @@ def vehicle_reports(cycles: DataFrame, rides: DataFrame, n: int = REPORT_ITEMS)
     )
     is_dated = F.isnotnull("time_deployment")
     room = n - list_size("rides")
-    both = balanced_join(histories, ride_lists, "deployment_task_id", "left", split_by=["qr_code"])
-    return both.select(
+    by_deployment = Slices.measure(histories, ["deployment_task_id"], ["qr_code"], lambda: codes)
+    return by_deployment.join(histories, ride_lists, "left").select(
         "qr_code",
         F.when(is_dated, OK).otherwise(UNDATED).alias("status"),
         "rides",
@@ -148,7 +152,7 @@ def reports_for(
 ) -> DataFrame:
     """The report table of some codes, from just the rows of the vehicles that have carried them."""
     carriers = for_codes(pickups.select("vehicle_id", "qr_code").dropna(), codes)
-    vehicles = WantedKeys(reusable(carriers.select("vehicle_id").distinct()), "vehicle_id")
+    vehicles = WantedKeys(carriers, "vehicle_id")
     tasks = (reusable(vehicles.narrow(each)) for each in (deployments, pickups))
     return vehicle_reports(for_codes(reportable_cycles(*tasks), codes), vehicles.prune(rides))
 
