@@ -56,7 +56,7 @@ def odd_rows():
         (3, ordinary),
         (3, ordinary),
         (4, "one text"),
-        (4, "another, with \x00, ​, İ, 文字 and 🙂 <|endoftext|>"),
+        (4, "another, with \x00, \u200b, İ, 文字 and 🙂 <|endoftext|>"),
         (5, spaced(prose("long", 350_000))),
         (2**63 - 1, ordinary),
     ]

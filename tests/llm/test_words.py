@@ -12,7 +12,7 @@ from kerbline.llm.arrays import portions
 from kerbline.llm.token_ids import Encoder, read_tokenizer, vocabulary_path
 from kerbline.llm.words import alphanumeric_words, gram_hashes, spaced_words
 
-FRAGMENTS = [*"ab Z9.,|!'\n\t\r\x0b\x1c\x85\xa0éß×—́ 文🙂_"]
+FRAGMENTS = [*"ab Z9.,|!'\n\t\r\x0b\x1c\x85\xa0éß×—\u0301\u2003文🙂_"]
 FRAGMENTS += ["  ", "'s", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=5)
 
