@@ -4,12 +4,12 @@ import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from kerbline.queries.catalog import sql_for
-from tests.support.tables import INPUT_SCHEMAS
 
 # Columns that hold JSON, and columns or JSON members that hold a number written as text.
 JSON_COLUMNS = {"document", "record", "start_point", "end_point"}
@@ -19,8 +19,8 @@ NUMBERS_AS_TEXT = {"revenue", "ride_distance", "latitude", "longitude"}
 def run_sql(statement, data_dir):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(statement))
 
 
