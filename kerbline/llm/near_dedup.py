@@ -7,8 +7,10 @@
 3. A task compares the texts of a canopy exactly and emits a spanning forest, never all pairs.
    A canopy too large for that is cut into blocks, each of which also gets the leader. This
    connects a large group of near copies in linear time.
-4. What then lies outside the main class of a large canopy is compared with all of that canopy,
-   two blocks at a time. So no bucket is capped, and no candidate goes unchecked.
+4. In a large canopy, a document with too many shingles of its own provably has no link. Counting
+   these disposes, in linear time too, of texts that merely share a template.
+5. What is left outside the canopy's main class is compared with all the rest, two blocks at a
+   time. So no bucket is capped, and no candidate goes unchecked.
 """
 
 from functools import partial
@@ -72,8 +74,9 @@ def near_duplicates(
     roots = smallest_connected(links, "node", "root")
     crowded = members.where(F.col("blocks") > 1)
     if not crowded.isEmpty():
-        tiles = _block_pairs(_mark_outsiders(crowded, roots), block_docs)
-        more = compare(tiles, thinned(texts, crowded))
+        judged = _with_class(_with_shared_weight(crowded, texts, shingle_words), roots)
+        linkable = _linkable(settle(judged), threshold)
+        more = compare(_block_pairs(linkable, block_docs), thinned(texts, linkable))
         roots = smallest_connected(union_all([roots, more]), "node", "root")
 
     classes = settle(_with_class(distinct, roots).select("content", "class_id"))
@@ -148,15 +151,49 @@ def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return linked.withColumn("class_id", F.coalesce("root", "doc_id"))
 
 
-def _mark_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members, with whether each lies ``outside`` the largest class of its canopy."""
-    classed = settle(_with_class(members, roots))
-    sizes = classed.groupBy("leader", "class_id").count()
-    largest = first_per_group(sizes, ["leader"], [F.desc("count"), "class_id"])
-    main = settle(largest.select("leader", F.col("class_id").alias("main")))
+def _with_shared_weight(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The members, with the weight of their shingles that some other member has, as ``shared``."""
+
+    def shingles(rows: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(rows["text"], shingle_words)
+        return {
+            "shingle": sets.elements.view(np.int64),
+            "doc_id": np.repeat(rows["doc_id"].to_numpy(), np.diff(sets.bounds)),
+            "uses": sets.weights,
+        }
+
+    own_texts = thinned(texts, members).repartition("doc_id").join(members, "doc_id", "left_semi")
+    unshared = (
+        map_portions(own_texts, shingles, "shingle long, doc_id long, uses long")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("uses").alias("uses"), F.count("*").alias("n"))
+        .where(F.col("n") == 1)
+        .groupBy("doc_id")
+        .agg(F.sum("uses").alias("unshared"))
+    )
+    shared = F.col("weight") - F.zeroifnull("unshared")
+    return members.join(unshared, "doc_id", "left").withColumn("shared", shared)
+
+
+def _linkable(members: DataFrame, threshold: float) -> DataFrame:
+    """The members that could have a link, and whether each is ``outside`` its canopy's main class.
+
+    At best, a partner has all of a member's shared weight, and is as light as any in the canopy.
+    """
+    main = F.max_by("class_id", F.struct("size", "class_id"))
+    canopies = settle(
+        members.groupBy("leader", "class_id")
+        .agg(F.count("*").alias("size"), F.min("weight").alias("lightest"))
+        .groupBy("leader")
+        .agg(main.alias("main"), F.min("lightest").alias("lightest"))
+    )
+    least_union = F.col("weight") + F.greatest("lightest", "shared") - F.col("shared")
     outside = (F.col("class_id") != F.col("main")).alias("outside")
-    joined = balanced_join(classed, main, "leader", split_by=["doc_id"])
-    return settle(joined.select("leader", "doc_id", "weight", outside))
+    return settle(
+        balanced_join(members, canopies, "leader", split_by=["doc_id"])
+        .where(F.col("shared") / least_union >= threshold)
+        .select("leader", "doc_id", "weight", outside)
+    )
 
 
 def _block_pairs(members: DataFrame, block_docs: int) -> DataFrame:

@@ -1,11 +1,13 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from kerbline.llm import near_dedup
 from kerbline.llm.dart_sketch import WeightedSets, shingle_sets, signatures
 from kerbline.llm.near_dedup import near_duplicates
 from tests.llm.corpora import by_id, corpus, prose, spaced
@@ -85,6 +87,16 @@ def test_canopies_cut_into_blocks_lose_no_link(slicing_spark, families):
     assert classes_of(found) == by_all_pairs(families)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_across_blocks(spark):
+    template, twin = prose("template", 100), prose("twin", 40)
+    rows = [(n, spaced(template, prose(n, 40))) for n in range(150)]
+    rows += [(150, spaced(template, twin)), (151, spaced(template, twin, ["more"]))]
+    with patch.object(near_dedup, "_block_pairs", side_effect=near_dedup._block_pairs) as pairing:
+        found = classes_of(near_duplicates(corpus(spark, rows), block_docs=8))
+    assert found == {n: min(n, 150) for n in range(152)}
+    assert {row.doc_id for row in pairing.call_args.args[0].collect()} == {150, 151}
+
+
 def test_a_pair_right_at_the_threshold_is_linked(spark):
     at, below = prose("at", 104), prose("below", 104)
     rows = list(enumerate(map(spaced, [at, at[:84], below, below[:83]])))
