@@ -11,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,12 +24,22 @@ Columns = Mapping[str, Any]
 # Array code takes this much text at a time, and needs some tens of times as much memory.
 PORTION_BYTES = 2 * 1024**2
 
+# Spark's default of 64 MB is buffered several times over per task, outside the executor's heap.
+_BATCH_BYTES = 5_500_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The most 64-bit words in a broadcast Bloom filter. They suffice for some twenty million ids.
 _FILTER_WORDS = 2**21
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few portions at a time, unless the session sets a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def readable(text: Column) -> Column:
     """A text that is never null, with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
@@ -37,6 +47,7 @@ def readable(text: Column) -> Column:
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The ``doc_id`` and readable ``text`` of every document, and any ``more`` columns."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"), readable(F.col("text")).alias("text"), *more
     )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.corpus import Columns, per_text
+from kerbline.llm.corpus import Columns, per_text, prefer_small_batches
 from kerbline.llm.html_layout import Layout
 from kerbline.llm.html_tree import Document
 
@@ -28,9 +28,10 @@ def render_pages(pages: DataFrame) -> DataFrame:
     """Each row with ``title`` and ``text`` in place of its ``html``.
 
     Both are empty for a null or empty page. Pages of any length are rendered whole, however
-    broken their markup. Other columns pass through, nulls and repeated rows included, but ones
-    named ``title`` or ``text`` are replaced. No rows give no rows.
+    broken their markup; of several titles the first counts. Other columns pass through, nulls and
+    repeated rows included, but ones named ``title`` or ``text`` are replaced. No rows give no rows.
     """
+    prefer_small_batches(pages.sparkSession)
     with_page = pages.withColumn("html", rendered(F.col("html")))
     fields = {name: F.col("html")[name] for name in ("title", "text")}
     return with_page.withColumns(fields).drop("html")
