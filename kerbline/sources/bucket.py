@@ -36,7 +36,7 @@ MAX_TASK_BYTES = 64 * 1024**2
 # Opening a file costs about as much as reading this many bytes of it.
 OPEN_COST_BYTES = 16 * 1024
 
-_SURVEYED = """file_name string, start long, stop long,
+_OUTLINED = """file_name string, start long, stop long,
     closes_at long, records array<long>, open_lines array<long>"""
 _RECORDS = "file_name string, record_no long, record_text binary"
 
@@ -99,8 +99,8 @@ class Bucket:
             .select("file_name", "start", F.least(F.col("start") + step, size).alias("stop"))
         )
         if (largest or 0) > step:
-            survey = partial(file_tasks.survey_ranges, framing=framing)
-            ranges = _lined_up(self._map(ranges.repartition(tasks), survey, _SURVEYED))
+            outline = partial(file_tasks.outline_ranges, framing=framing)
+            ranges = _lined_up(self._map(ranges.repartition(tasks), outline, _OUTLINED))
         else:
             ranges = ranges.withColumn("first_record_no", F.lit(1))
         read = partial(file_tasks.read_records, framing=framing)
@@ -153,7 +153,7 @@ class Bucket:
         self._map(rows, task, "file_name string").write.format("noop").mode("append").save()
 
 
-def _lined_up(surveyed: DataFrame) -> DataFrame:
+def _lined_up(outlined: DataFrame) -> DataFrame:
     """Move the ends of ranges so that they cut no record, and add their ``first_record_no``.
 
     Whether a range ends inside a record is either certain, or the same as for its start, or the
@@ -168,7 +168,7 @@ def _lined_up(surveyed: DataFrame) -> DataFrame:
 
     is_opposite = (ends_inside(0) > ends_inside(1)).cast("int")
     certain = F.when(ends_inside(0) == ends_inside(1), ends_inside(0) + F.col("opposites"))
-    ranges = running(surveyed, by_file, next_close=nearest("closes_at", Frame.AFTER))
+    ranges = running(outlined, by_file, next_close=nearest("closes_at", Frame.AFTER))
     ranges = running(ranges, by_file, opposites=sum_of(is_opposite, Frame.BEFORE))
     ranges = running(ranges, by_file, certain=nearest(certain, Frame.BEFORE))
 

@@ -64,7 +64,7 @@ class ByteRange:
         with_line_ends = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         return pc.binary_slice(with_line_ends, 0, -1).cast(pa.binary())
 
-    def survey(self) -> dict:
+    def outline(self) -> dict:
         """What is needed to line the range up with its neighbours.
 
         ``closes_at`` is where a record that comes in with an open quote ends: ``BROKEN``, or null
@@ -114,12 +114,12 @@ def list_entries(files: FileSystem, root: str, batches: Batches, deep: bool) ->
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
-def survey_ranges(files: FileSystem, root: str, batches: Batches, framing: Framing) -> Batches:
-    """The ranges, each with the columns of ``ByteRange.survey``."""
+def outline_ranges(files: FileSystem, root: str, batches: Batches, framing: Framing) -> Batches:
+    """The ranges, each with the columns of ``ByteRange.outline``."""
     counts = pa.list_(pa.int64())
     added = [("closes_at", pa.int64()), ("records", counts), ("open_lines", counts)]
     for batch in batches:
-        rows = [each | _open(files, root, each, framing).survey() for each in batch.to_pylist()]
+        rows = [each | _open(files, root, each, framing).outline() for each in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(rows, pa.schema([*batch.schema, *added]))
 
 
