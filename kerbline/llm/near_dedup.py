@@ -24,7 +24,6 @@ from kerbline.llm.arrays import cut_bytes, mix, run_sums
 from kerbline.llm.corpus import Columns, map_portions, settle, texts_of, thinned
 from kerbline.llm.dart_sketch import shingle_sets, signatures
 from kerbline.operators.components import smallest_connected
-from kerbline.operators.joins import union_all
 from kerbline.operators.ranking import first_per_group
 from kerbline.operators.slices import balanced_join
 
@@ -72,14 +71,16 @@ def near_duplicates(
     compare = partial(_links, shingle_words=shingle_words, threshold=threshold)
     links = compare(_own_blocks(members), thinned(texts, members))
     roots = smallest_connected(links, "node", "root")
+    classes = _with_class(distinct, roots)
     crowded = members.where(F.col("blocks") > 1)
     if not crowded.isEmpty():
         judged = _with_class(_with_shared_weight(crowded, texts, shingle_words), roots)
         linkable = _linkable(settle(judged), threshold)
-        more = compare(_block_pairs(linkable, block_docs), thinned(texts, linkable))
-        roots = smallest_connected(union_all([roots, more]), "node", "root")
+        # These links join whole classes, so they make a small graph of their own.
+        merges = compare(_block_pairs(linkable, block_docs), thinned(texts, linkable))
+        classes = _with_merges(classes, smallest_connected(merges, "node", "root"))
 
-    classes = settle(_with_class(distinct, roots).select("content", "class_id"))
+    classes = settle(classes.select("content", "class_id"))
     rows = sketches.select("doc_id", "content")
     return (
         balanced_join(rows, classes, "content", split_by=["doc_id"])
@@ -143,12 +144,18 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     """Tiles of one block each. The leader is in all blocks of its canopy."""
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own = F.when(F.col("doc_id") == F.col("leader"), every_block).otherwise(F.array(_own_block()))
-    return members.select("doc_id", "leader", own.alias("tiles"))
+    return members.select("doc_id", F.col("doc_id").alias("node"), "leader", own.alias("tiles"))
 
 
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
     linked = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return linked.withColumn("class_id", F.coalesce("root", "doc_id"))
+    return linked.withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")
+
+
+def _with_merges(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    lookup = roots.withColumnRenamed("node", "class_id")
+    merged = balanced_join(rows, lookup, "class_id", "left", split_by=["doc_id"])
+    return merged.withColumn("class_id", F.coalesce("root", "class_id"))
 
 
 def _with_shared_weight(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -192,7 +199,7 @@ def _linkable(members: DataFrame, threshold: float) -> DataFrame:
     return settle(
         balanced_join(members, canopies, "leader", split_by=["doc_id"])
         .where(F.col("shared") / least_union >= threshold)
-        .select("leader", "doc_id", "weight", outside)
+        .select("leader", "doc_id", "class_id", "weight", outside)
     )
 
 
@@ -214,21 +221,21 @@ def _block_pairs(members: DataFrame, block_docs: int) -> DataFrame:
     tiles = F.transform(
         others, lambda other: F.least(own, other) * F.col("all") + F.greatest(own, other)
     )
-    return placed.select("doc_id", "leader", tiles.alias("tiles"))
+    return placed.select("doc_id", F.col("class_id").alias("node"), "leader", tiles.alias("tiles"))
 
 
 def _links(placed: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Bring the texts of each tile together, and link each to the smallest id that it reaches."""
+    """Bring each tile's texts together, and link each ``node`` to the smallest that it reaches."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.group_by(["doc_id", "text"], use_threads=False).aggregate([]).sort_by("doc_id")
+        tile = tile.group_by(["node", "text"], use_threads=False).aggregate([]).sort_by("node")
         sets = shingle_sets(tile["text"].combine_chunks(), shingle_words)
-        nodes = tile["doc_id"].to_numpy()
+        nodes = tile["node"].to_numpy()
         roots = nodes[_first_reachable(sets.similarities() >= threshold)]
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
     tiles = placed.join(texts, "doc_id").select(
-        "leader", F.explode("tiles").alias("tile"), "doc_id", "text"
+        "leader", F.explode("tiles").alias("tile"), "node", "text"
     )
     return settle(tiles.groupBy("leader", "tile").applyInArrow(link_tile, "node long, root long"))
 
