@@ -14,6 +14,7 @@ under its local owner, so a text with any number of copies costs one row per inp
 
 import hashlib
 import struct
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import Literal
@@ -119,8 +120,10 @@ def _combine(
 def _owners_and_copies(spill: _Spill) -> Columns:
     rows = []
     for key, terminal in spill:
-        group = *struct.unpack_from(_BUCKET, key), terminal.smallest
-        rows.append((*group, terminal.smallest, terminal.rows, key[_BUCKET_BYTES:]))
+        (length, content_hash), text = struct.unpack_from(_BUCKET, key), key[_BUCKET_BYTES:]
+        # Spark folds the case of all letters, so its hash alone may not part one owner's texts.
+        group = length, content_hash ^ zlib.crc32(text), terminal.smallest
+        rows.append((*group, terminal.smallest, terminal.rows, text))
         terminal.holders.remove(terminal.smallest)
         rows.extend((*group, copy, 0, b"") for copy in terminal.holders)
     return _as_columns(rows, _COMBINED)

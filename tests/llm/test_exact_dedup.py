@@ -56,6 +56,12 @@ def test_case_matters_by_default(spark):
     assert exact_duplicates(corpus(spark, [(1, "a"), (2, "A")])).where("kept").count() == 2
 
 
+def test_texts_of_one_id_that_differ_in_the_case_of_other_letters_stay_apart(spark):
+    rows = [(1, "é"), (1, "É"), (2, "é"), (3, "É"), (4, "É")]
+    found = exact_duplicates(corpus(spark, rows, partitions=1), fold_ascii_case=True)
+    assert sorted(found.collect()) == by_grouping(rows)
+
+
 def test_odd_rows(odd_corpus, odd, empty_corpus):
     assert sorted(exact_duplicates(odd_corpus).collect()) == by_grouping(odd)
     assert exact_duplicates(empty_corpus).collect() == []
