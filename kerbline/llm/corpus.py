@@ -69,6 +69,15 @@ def thinned(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*texts.columns)
 
 
+def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that have a ``doc_id`` and not a rejected one.
+
+    The ids are written out first, so that Spark sees whether it can broadcast them.
+    """
+    ids = settle(rejected.select("doc_id"))
+    return docs.where(F.isnotnull("doc_id")).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def fold(folds: int) -> Column:
     """A document's fold, from 0, by a rule that any other system can reproduce."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

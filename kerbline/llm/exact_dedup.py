@@ -13,6 +13,7 @@ under its local owner, so a text with any number of copies costs one row per inp
 """
 
 import hashlib
+import string
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -24,8 +25,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.corpus import Columns, in_portions, map_partitions, texts_of
+from kerbline.llm.corpus import (
+    Columns,
+    in_portions,
+    map_partitions,
+    readable,
+    settle,
+    texts_of,
+    without_ids,
+)
 from kerbline.llm.radix_trie import RadixTrie, Terminal
+from kerbline.operators.ranking import first_per_group
 
 _BUCKET = ">iq"
 _BUCKET_BYTES = struct.calcsize(_BUCKET)
@@ -87,6 +97,38 @@ def exact_duplicates(
     )
 
 
+def without_copies(
+    docs: DataFrame,
+    *,
+    keep: Literal["smallest", "largest"] = "smallest",
+    fold_ascii_case: bool = False,
+) -> DataFrame:
+    """The rows that ``exact_duplicates`` keeps, one for each distinct text, with all their columns.
+
+    Different texts under one id are judged each by itself. Of equal ones, a hash of the text picks
+    one. Rows are dropped by id, and texts are read again only for an id that both stays and goes.
+    """
+    groups = exact_duplicates(docs, keep=keep, fold_ascii_case=fold_ascii_case)
+    key = ["doc_id", "text_sha256"]
+    verdicts = settle(groups.select(*key, "kept"))
+    copies = verdicts.where(~F.col("kept"))
+    undisputed = without_ids(docs, copies)
+    disputed = settle(verdicts.where("kept").join(copies, "doc_id", "left_semi"))
+    if disputed.isEmpty():
+        return undisputed
+
+    text = readable(F.col("row.text"))
+    if fold_ascii_case:
+        text = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    rows = (
+        docs.select("doc_id", F.struct("*").alias("row"))
+        .join(disputed, "doc_id", "left_semi")
+        .withColumn("text_sha256", F.sha2(text, 256))
+    )
+    distinct = first_per_group(rows, key, [F.xxhash64("row.text")])
+    return undisputed.union(distinct.join(disputed, key, "left_semi").select("row.*"))
+
+
 class _SpillingTrie:
     """A trie for rows that arrive bucket by bucket."""
 

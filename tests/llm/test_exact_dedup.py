@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kerbline.llm.exact_dedup import exact_duplicates
+from kerbline.llm.exact_dedup import exact_duplicates, without_copies
 from kerbline.llm.radix_trie import RadixTrie
 from tests.llm.corpora import corpus
 
@@ -67,6 +67,18 @@ def test_odd_rows(odd_corpus, odd, empty_corpus):
     assert exact_duplicates(empty_corpus).collect() == []
 
 
+def test_every_distinct_text_stays_once_when_rows_share_ids(spark):
+    pick = random.Random(2)
+    rows = [(pick.randrange(12), "".join(pick.choices("aAbéÉ", k=2))) for _ in range(120)]
+    rows += [(3, None), (3, ""), (40, "alone"), (41, "twice"), (41, "twice")]
+    docs = corpus(spark, rows)
+    kept = without_copies(docs, keep="largest", fold_ascii_case=True).collect()
+    folded = [((text or "").encode().lower(), doc_id) for doc_id, text in rows]
+    found = [((text or "").encode().lower(), doc_id) for doc_id, text in kept]
+    assert sorted(found) == list(dict(sorted(folded)).items())
+    assert set(kept) <= set(rows)
+
+
 def test_an_unknown_rule_is_refused(empty_corpus):
     with pytest.raises(ValueError, match="keep"):
         exact_duplicates(empty_corpus, keep="first")
