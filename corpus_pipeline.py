@@ -6,19 +6,18 @@ are, whatever those are named.
 
 In every stage a null text is the empty text, long texts count whole, rows without a ``doc_id`` go,
 and no rows give no rows. Repeated rows share their fate, except that ``drop_exact_copies`` leaves
-only one row for each id.
+only one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm.corpus import settle
+from kerbline.llm.corpus import settle, without_ids
 from kerbline.llm.decontamination import benchmark_overlaps
-from kerbline.llm.exact_dedup import exact_duplicates
+from kerbline.llm.exact_dedup import without_copies
 from kerbline.llm.near_dedup import near_duplicates
 from kerbline.llm.queries import DECISION_SCORE, piece_digests, read_table, training_labels
 from kerbline.llm.toxicity import fit_toxicity, toxicity_of
-from kerbline.operators.ranking import first_per_group
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +33,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in ASCII case, the one with the largest id.
 
-    Null and empty texts are equal. Of several rows with that id, a hash of the text picks one.
+    Null and empty texts are equal. Every distinct text stays once, even if several share an id.
     """
-    groups = exact_duplicates(docs, keep="largest", fold_ascii_case=True)
-    kept = settle(groups.where("kept").select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    return first_per_group(rows, ["doc_id"], [F.xxhash64("row.text")]).select("row.*")
+    return without_copies(docs, keep="largest", fold_ascii_case=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A similarity of exactly 0.8 links two texts. Null, empty and blank texts are one class.
     """
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    return without_ids(docs, near_duplicates(docs).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay, and items of fewer than five words reject nothing.
     """
-    return _without(docs, benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    return without_ids(docs, benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,9 +77,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are written out first, so that Spark sees whether it can broadcast them."""
-    ids = settle(rejected.select("doc_id"))
-    return docs.where(F.isnotnull("doc_id")).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
