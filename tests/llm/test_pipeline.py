@@ -8,6 +8,9 @@ from tests.llm.corpora import corpus, labels_of, odd_rows, prose, spaced, with_c
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 CLEAN, TOXIC = range(100, 300), range(300, 350)
 
+# The id that two different texts have among the odd rows.
+SHARED_ID = 4
+
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
@@ -61,7 +64,13 @@ def test_rows_pass_through_unchanged_and_once(results):
     documents, *_, last_filtered, _ = results
     assert all(each.schema == documents.schema for each in results[:-1])
     assert last_filtered.exceptAll(documents).isEmpty()
-    assert last_filtered.count() == len(doc_ids(last_filtered))
+    single = last_filtered.where(f"doc_id != {SHARED_ID}")
+    assert single.count() == len(doc_ids(single))
+
+
+def test_different_texts_under_one_id_both_stay(results):
+    kept = results[-2].where(f"doc_id = {SHARED_ID}").select("doc_id", "text").collect()
+    assert sorted(kept) == sorted(row for row in odd_rows() if row[0] == SHARED_ID)
 
 
 def test_run_applies_all_stages(spark, data_dir, results):
