@@ -10,7 +10,7 @@ slot is therefore cut to fill a slot of the next class, and its rest is placed i
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import accumulate, count, islice
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.corpus import Columns, in_portions, map_partitions, texts_of
-from kerbline.llm.token_ids import ID_TYPE, Encoder, read_tokenizer
+from kerbline.llm.token_ids import ID_TYPE, Encoder, worker_encoder
 
 _SEQUENCES = """sequence_id long, n_tokens int, ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
@@ -56,7 +56,7 @@ def pack_sequences(
         raise ValueError("capacity must be positive, and max_padding must not be negative")
     pack = partial(
         _pack_partition,
-        new_encoder=partial(Encoder, read_tokenizer(tokenizer_path), end_id),
+        own_encoder=worker_encoder(docs.sparkSession, tokenizer_path, end_id),
         capacity=capacity,
         max_padding=max_padding,
         pad_id=pad_id,
@@ -128,12 +128,12 @@ class HarmonicBins:
 
 def _pack_partition(
     batches: Iterator[pa.RecordBatch],
-    new_encoder: partial[Encoder],
+    own_encoder: Callable[[], Encoder],
     capacity: int,
     max_padding: float,
     pad_id: int,
 ) -> Iterator[Columns]:
-    encoder, bins = new_encoder(), HarmonicBins(capacity, max_padding)
+    encoder, bins = own_encoder(), HarmonicBins(capacity, max_padding)
     sequence_ids = count(TaskContext.get().partitionId() << 32)
     padding = np.full(capacity, pad_id, ID_TYPE)
     for rows in in_portions(batches):

@@ -20,7 +20,7 @@ import posixpath
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from kerbline.llm.arrays import cut_bytes
 from kerbline.llm.corpus import Columns, in_portions, map_partitions, texts_of
 from kerbline.llm.simple8b import Coded, decode, encode
-from kerbline.llm.token_ids import Encoder, read_tokenizer
+from kerbline.llm.token_ids import Encoder, worker_encoder
 from kerbline.runtime.folder import Folder
 
 _MAGIC = b"S8B1"
@@ -56,9 +56,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, *, end_
     target = Folder(docs.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    new_encoder = partial(Encoder, read_tokenizer(tokenizer_path), end_id)
+    own_encoder = worker_encoder(docs.sparkSession, tokenizer_path, end_id)
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    write = partial(_write_part, folder_uri=target.uri, new_encoder=new_encoder)
+    write = partial(_write_part, folder_uri=target.uri, own_encoder=own_encoder)
     map_partitions(ordered, write, _INDEX).write.parquet(f"{folder}/index")
 
 
@@ -130,7 +130,7 @@ def _layout(
 
 
 def _write_part(
-    batches: Iterator[pa.RecordBatch], folder_uri: str, new_encoder: partial[Encoder]
+    batches: Iterator[pa.RecordBatch], folder_uri: str, own_encoder: Callable[[], Encoder]
 ) -> Iterator[Columns]:
     portions = in_portions(batches)
     if (first := next(portions, None)) is None:
@@ -139,7 +139,7 @@ def _write_part(
     files.create_dir(folder)
     part = TaskContext.get().partitionId()
     name = f"tokens-{part:06d}-{uuid.uuid4().hex}.s8b"
-    encoder, start = new_encoder(), 0
+    encoder, start = own_encoder(), 0
     with files.open_output_stream(posixpath.join(folder, name)) as stream:
         for rows in chain([first], portions):
             doc_ids = rows["doc_id"].to_numpy()

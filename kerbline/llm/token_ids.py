@@ -2,12 +2,14 @@
 
 import os
 import string
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -18,7 +20,7 @@ from kerbline.llm.words import chunks
 # Token ids are held as little-endian unsigned 32-bit integers, also inside binary columns.
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers words and their ids until they take this much memory, and then starts afresh.
+# An encoder remembers words and their ids until they take this much memory, and then starts afresh.
 _MEMORY_BYTES = 24 * 1024**2
 _WORDS_PER_CALL = 32
 
@@ -40,7 +42,7 @@ class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     A byte-level BPE tokenizer never lets a token run on from a word into the white space or
-    punctuation after it. Texts can then be cut there, and only words that the task has not met
+    punctuation after it. Texts can then be cut there, and only words that it has not met
     before need the tokenizer, which is several times faster. Other tokenizers get whole texts.
     """
 
@@ -71,8 +73,8 @@ class Encoder:
         entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
         self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._word_ids.take(entries)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
@@ -92,6 +94,23 @@ class Encoder:
         return cut_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
+def worker_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker.
+
+    A worker keeps its copy of a broadcast from task to task. With the encoder held in that copy,
+    it loads the tokenizer and learns the common words once, however small the partitions are.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def encoder() -> Encoder:
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(own["definition"], end_id)
+        return own["encoder"]
+
+    return encoder
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     """Each two adjacent bytes as one number. The end of a Latin-1 letter counts as an "a"."""
     this = data[:-1].astype(np.uint16)
