@@ -1,3 +1,4 @@
+import os
 import re
 
 import numpy as np
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from kerbline.llm.arrays import portions
-from kerbline.llm.token_ids import Encoder, read_tokenizer, vocabulary_path
+from kerbline.llm.corpus import map_partitions
+from kerbline.llm.token_ids import Encoder, read_tokenizer, vocabulary_path, worker_encoder
 from kerbline.llm.words import alphanumeric_words, gram_hashes, spaced_words
 
 FRAGMENTS = [*"ab Z9.,|!'\n\t\r\x0b\x1c\x85\xa0éß×—\u0301\u2003文🙂_"]
@@ -64,6 +66,23 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(file_name, monkeypatch):
     check()
 
 
+def test_tasks_of_one_worker_share_an_encoder(spark, tokenizer_path, ids_of):
+    own_encoder = worker_encoder(spark, tokenizer_path, end_id=7)
+
+    def encode(batches):
+        encoder = own_encoder()
+        encoder.tasks = getattr(encoder, "tasks", 0) + 1
+        for rows in batches:
+            ids, _ = encoder.encode(rows["text"])
+            yield {"worker": [os.getpid()], "tasks": [encoder.tasks], "ids": [ids.tolist()]}
+
+    count = 2 * spark.sparkContext.defaultParallelism
+    texts = spark.range(0, count, 1, count).selectExpr("'a few words ' || id AS text")
+    found = map_partitions(texts, encode, "worker int, tasks int, ids array<long>").collect()
+    assert [row.ids for row in found] == [[*ids_of(f"a few words {n}"), 7] for n in range(count)]
+    assert sum(row.tasks == 1 for row in found) == len({row.worker for row in found})
+
+
 def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(RuntimeError, match="TOKENIZER_DIR"):
