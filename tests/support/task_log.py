@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 
 @dataclass
 class TaskLog:
-    """The rows read from files in all, and from the shuffle by each task of each stage."""
+    """The rows read from files in all, and those that each task got by shuffle or stored."""
 
     rows_scanned: int = 0
     rows_by_stage: dict = field(default_factory=lambda: defaultdict(list))
+    rows_written: list = field(default_factory=list)
 
     def largest_share(self, min_rows):
         """The largest part that one task has of any stage with at least so many rows."""
@@ -46,3 +47,4 @@ def logged_tasks(spark, folder):
             log.rows_scanned += metrics["Input Metrics"]["Records Read"]
             shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
             log.rows_by_stage[event["Stage ID"]].append(shuffled)
+            log.rows_written.append(metrics["Output Metrics"]["Records Written"])

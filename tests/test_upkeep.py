@@ -10,10 +10,29 @@ from pyspark.sql import functions as F
 from kerbline.jobs import upkeep
 from kerbline.jobs.cycles import rebuild_cycles
 from kerbline.jobs.fleet import load_staged
+from kerbline.jobs.warehouse import Warehouse
+from kerbline.plans.merging import as_stored
 from kerbline.queries.trial import trial_warehouse
 from kerbline.schemas import FEEDS, RIDES
 from kerbline.sources.data_folder import DataFolder
 from tests.support.compare import assert_matches, assert_same_table
+from tests.support.task_log import logged_tasks
+
+RIDE_COUNT = 20_000
+
+
+@pytest.fixture
+def staged_rides(spark):
+    """Made-up rides that compress well, half on one vehicle, in a session whose tasks are small."""
+    session, number = spark.newSession(), F.col("id")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    columns = {each.name: F.lit(None).cast(each.dataType) for each in RIDES.staged_schema} | {
+        "ride_id": F.lpad(number.cast("string"), 60, "0"),
+        "vehicle_id": F.when(number % 2 == 0, "busy").otherwise((number % 100).cast("string")),
+        "file_name": F.when(number < 100, "faulty").otherwise("sound"),
+        "record_no": number,
+    }
+    return session.range(RIDE_COUNT).withColumns(columns).drop("id")
 
 
 def assert_same_tables(warehouse, expected):
@@ -55,3 +74,17 @@ def test_compaction_leaves_few_sorted_files_and_imports_go_on(spark, sample_data
     assert len(files) == 3 and vehicles == sorted(vehicles)
     load_staged(warehouse, {RIDES: data.staged(RIDES)})
     assert_matches(table.read(), "append_new_rows", data)
+
+
+def test_retraction_shares_a_large_table_among_tasks(staged_rides, tmp_path):
+    spark, staged = staged_rides.sparkSession, {RIDES: staged_rides}
+    warehouse, is_faulty = Warehouse(spark, str(tmp_path)), F.col("file_name") == "faulty"
+    upkeep.load_retractably(warehouse, staged)
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        upkeep.retract_files(warehouse, staged, {RIDES: staged_rides.where(is_faulty)})
+
+    assert 0 < max(tasks.rows_written) < 0.2 * RIDE_COUNT
+    expected = as_stored(staged_rides.where(~is_faulty), RIDES)
+    assert_same_table(warehouse.read_rides().toArrow(), expected.toArrow())
+    upkeep.retract_files(warehouse, staged, staged)
+    assert warehouse.read_rides().isEmpty()
