@@ -54,15 +54,22 @@ def _folded(codes: DataFrame) -> DataFrame:
 
 
 def _within(forms: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
+    """The pairs of ``form`` and ``target`` that are at most so many edits apart.
+
+    Spark takes the variants to be as few as the codes, although a code has up to a thousand for
+    two edits. Left to itself, it would make them in a task or two and broadcast a whole side.
+    """
+
     def keyed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(name, F.explode(_variants(F.col(name), edits)).alias("variant"))
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, name)
+        return spread.select(name, F.explode(_variants(F.col(name), edits)).alias("variant"))
 
     return (
         keyed(forms, "form")
-        .join(keyed(targets, "target"), "variant")
+        .join(keyed(targets, "target").hint("merge"), "variant")
+        .where(F.levenshtein("form", "target", edits) >= 0)
         .select("form", "target")
         .distinct()
-        .where(F.levenshtein("form", "target", edits) >= 0)
         .withColumn("edits", F.lit(edits))
     )
 

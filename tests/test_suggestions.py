@@ -4,10 +4,12 @@ import random
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.analytics.suggestions import suggest_codes
 from kerbline.sources.data_folder import DataFolder
 from tests.support.tables import at, deployment, in_order, pickup, rows_of, write_data_folder
+from tests.support.task_log import logged_tasks
 
 LETTERS = "aABＢéÉ\U0001f6f4 "
 LONG = "https://fleet.example/a/very/long/prefix/that/all/share/"
@@ -51,3 +53,17 @@ def test_suggestions_are_the_closest_known_codes(spark, tmp_path, max_edits):
     data = DataFolder(spark, folder)
     found = suggest_codes(data.report_requests, data.deployments, data.pickups, max_edits)
     assert rows_of(found) == in_order(expected)
+
+
+def test_variants_are_shared_among_tasks_even_if_the_codes_could_be_broadcast(spark, tmp_path):
+    session, count = spark.newSession(), 2000
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    code = F.upper(F.md5(F.col("id").cast("string"))).substr(1, 12)
+    fleet = session.range(count).select(code.alias("vehicle_id"), code.alias("qr_code"))
+    requests = fleet.select(F.concat("qr_code", F.lit("??")).alias("qr_code"))
+    with logged_tasks(session, tmp_path / "log") as tasks:
+        found = rows_of(suggest_codes(requests, fleet, fleet))
+
+    assert found == in_order([(f"{code}??", code, 2) for _, code in fleet.collect()])
+    variants = max(tasks.rows_by_stage.values(), key=sum)
+    assert sum(variants) > 100 * count and max(variants) < 0.2 * sum(variants)
