@@ -21,7 +21,6 @@ from kerbline.plans.report import look_up
 from kerbline.queries.catalog import all_queries
 from kerbline.runtime.session import build_session
 from kerbline.schemas import FEEDS, Feed
-from kerbline.sources.tables import FILE_BYTES
 from kerbline.streaming.imports import import_arriving_files
 
 Options = argparse.Namespace
@@ -164,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("watch", _watch, incoming)
     option("--interval", help='like "1 minute"; without it, stop once caught up')
     option = command("compact", _compact, stored)
-    option("--file-bytes", type=int, default=FILE_BYTES, help="about how large each file gets")
+    option("--file-bytes", type=int, help="about how large each file gets; else a task's share")
     option = command("show", _show, stored)
     option("code")
     option("--stored", action="store_true", help="look it up in the report table, which is faster")

@@ -12,13 +12,17 @@ from kerbline.plans.merging import as_stored, first_rows, winning_rows
 from kerbline.runtime.scratch import materialize
 from kerbline.runtime.session import side_by_side
 from kerbline.schemas import FEEDS, TASK_FEEDS, Feed
-from kerbline.sources.tables import FILE_BYTES, IS_DELETED
+from kerbline.sources.tables import IS_DELETED
 
 
 def compact_tables(
-    warehouse: Warehouse, file_bytes: int = FILE_BYTES, feeds: Sequence[Feed] = FEEDS
+    warehouse: Warehouse, file_bytes: int | None = None, feeds: Sequence[Feed] = FEEDS
 ) -> None:
-    """Rewrite base tables into files of about this size, each with one range of vehicles."""
+    """Rewrite base tables into files of about this size, each with one range of vehicles.
+
+    One task sorts each file. Without a size, a file holds one task's usual share of the
+    uncompressed rows: ``spark.sql.files.maxPartitionBytes``.
+    """
 
     def compact(feed: Feed) -> None:
         table = warehouse.base(feed)

@@ -88,3 +88,18 @@ def test_retraction_shares_a_large_table_among_tasks(staged_rides, tmp_path):
     assert_same_table(warehouse.read_rides().toArrow(), expected.toArrow())
     upkeep.retract_files(warehouse, staged, staged)
     assert warehouse.read_rides().isEmpty()
+
+
+def test_compaction_shares_a_large_table_among_tasks_unless_given_a_size(staged_rides, tmp_path):
+    warehouse = Warehouse(staged_rides.sparkSession, str(tmp_path))
+    table, rides = warehouse.base(RIDES), as_stored(staged_rides, RIDES)
+    table.append(rides.repartition(30))
+    upkeep.compact_tables(warehouse, feeds=[RIDES])
+
+    files = sorted(Path(table.data_path()).glob("*.parquet"))
+    assert max(pq.read_metadata(file).num_rows for file in files) < 0.2 * RIDE_COUNT
+    vehicles = pq.read_table(files)["vehicle_id"].to_pylist()
+    assert len(files) == 11 and vehicles == sorted(vehicles)
+    upkeep.compact_tables(warehouse, file_bytes=1024**3, feeds=[RIDES])
+    assert len(table.read().inputFiles()) == 1
+    assert_same_table(table.read().toArrow(), rides.toArrow())
